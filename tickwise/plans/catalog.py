@@ -265,3 +265,141 @@ def news_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     rows = backfill.backfill_news(_table(spark, folder, "daily_bars"), BACKFILL_AS_OF)
     rows.write.mode("overwrite").parquet(f"{run_dir}/history_news")
     return spark.read.parquet(f"{run_dir}/history_news")
+
+
+# --- streaming ------------------------------------------------------------------
+
+
+def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    return Lexicon(_table(spark, folder, "sentiment_lexicon"))
+
+
+def live_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the price topic in a stream price layer; returns the layer."""
+    from tickwise.streaming.ingest import start_price_ingest
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_price_ingest")
+    query = start_price_ingest(
+        spark, _topic(folder, "quote_messages"), f"{run_dir}/stream_prices", f"{run_dir}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/stream_prices")
+
+
+def live_news_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the headline topic, scored, in a stream news layer; returns the layer."""
+    from tickwise.streaming.ingest import start_news_ingest
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_news_ingest")
+    query = start_news_ingest(
+        spark,
+        _topic(folder, "headline_messages"),
+        _lexicon(spark, folder),
+        f"{run_dir}/stream_news",
+        f"{run_dir}/checkpoint",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run_dir}/stream_news")
+
+
+def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Both feeds side by side, run twice from their checkpoints; landed vs sent.
+
+    The second run finds every message already landed and adds nothing.
+    """
+    from tickwise.streaming.ingest import run_feeds
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_ingest_restart")
+    prices, news = _topic(folder, "quote_messages"), _topic(folder, "headline_messages")
+    lexicon = _lexicon(spark, folder)
+    layers = {"prices": f"{run_dir}/stream_prices", "news": f"{run_dir}/stream_news"}
+    for _ in range(2):
+        run_feeds(spark, prices, news, lexicon, layers["prices"], layers["news"], f"{run_dir}/checkpoints")
+    counts = []
+    for feed, topic in (("prices", prices), ("news", news)):
+        sent = read_topic(spark, topic).agg(F.count(F.lit(1)).alias("messages"))
+        landed = spark.read.parquet(layers[feed]).agg(
+            F.count(F.lit(1)).alias("landed_rows"),
+            F.count(F.when(F.col("asset").isNull(), 1)).alias("null_asset_rows"),
+        )
+        counts.append(sent.crossJoin(landed).select(F.lit(feed).alias("feed"), "*"))
+    return counts[0].unionByName(counts[1])
+
+
+def live_daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day price statistics kept current from the price topic."""
+    from tickwise.streaming.ingest import DAY_KEYS, start_daily_price_stats
+    from tickwise.streaming.keyed_table import KeyedTable
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_daily_price_stats")
+    table = KeyedTable(f"{run_dir}/table", DAY_KEYS)
+    start_daily_price_stats(spark, _topic(folder, "quote_messages"), table, f"{run_dir}/checkpoint").awaitTermination()
+    return table.read(spark)
+
+
+def live_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day lexicon sentiment kept current from the headline topic."""
+    from tickwise.streaming.ingest import DAY_KEYS, start_daily_sentiment
+    from tickwise.streaming.keyed_table import KeyedTable
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_daily_sentiment")
+    table = KeyedTable(f"{run_dir}/table", DAY_KEYS)
+    start_daily_sentiment(
+        spark, _topic(folder, "headline_messages"), _lexicon(spark, folder), table, f"{run_dir}/checkpoint"
+    ).awaitTermination()
+    return table.read(spark)
+
+
+def live_headline_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct headline landed once from the headline topic."""
+    from tickwise.streaming.ingest import start_headline_dedup
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_headline_dedup")
+    start_headline_dedup(
+        spark,
+        _topic(folder, "headline_messages"),
+        _lexicon(spark, folder),
+        f"{run_dir}/stream_news",
+        f"{run_dir}/checkpoint",
+    ).awaitTermination()
+    return spark.read.parquet(f"{run_dir}/stream_news")
+
+
+def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary maintained incrementally, after applying all landed rows."""
+    from tickwise.plans.incremental import IncrementalSummary
+
+    run_dir = new_run_dir(spark, "incremental_daily_summary")
+    job = IncrementalSummary(spark, LakeLayers.in_folder(folder), f"{run_dir}/summary", f"{run_dir}/state")
+    return job.run()
+
+
+def end_to_end_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both topics, rebuild and publish the summary, add rolling correlation."""
+    from tickwise.plans.refresh import run_daily_refresh
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "end_to_end_daily_refresh")
+    url, props = _derby(run_dir)
+    sinks = SummarySinks(
+        parquet_path=f"{run_dir}/summary",
+        jdbc_url=url,
+        jdbc_properties=props,
+        search_endpoint=f"file://{_local_path(run_dir)}/search",
+    )
+    return run_daily_refresh(
+        spark,
+        _topic(folder, "quote_messages"),
+        _topic(folder, "headline_messages"),
+        _lexicon(spark, folder),
+        LakeLayers.in_folder(folder),
+        f"{run_dir}/lake",
+        f"{run_dir}/checkpoints",
+        sinks,
+    )
