@@ -13,20 +13,39 @@ def clamp(x: Column, low: float, high: float) -> Column:
     )
 
 
+# A side whose squared deviations are below this fraction of n * mean^2 (a
+# coefficient of variation under 1e-10) is treated as constant: its spread is
+# floating-point noise from averaging equal values, not variation.
+FLAT_RELATIVE_VARIANCE = 1e-20
+
+
 def pearson(x: Column | str, y: Column | str, window: WindowSpec | None = None) -> Column:
     """Pearson correlation that never throws.
 
     Only pairs where both values are non-NULL count.  Fewer than two pairs or
     zero variance on either side give NULL (a plain ``corr`` raises a division
-    by zero under ANSI mode).  The result is clamped to [-1, 1] to absorb
-    rounding.  With ``window`` it is evaluated over that window frame.
+    by zero under ANSI mode); a spread that is only rounding noise counts as
+    zero variance.  The result is clamped to [-1, 1] to absorb rounding.  With
+    ``window`` it is evaluated over that window frame.
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
-    sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
+    parts = {
+        "sxy": F.regr_sxy(y, x),
+        "sxx": F.regr_sxx(y, x),
+        "syy": F.regr_syy(y, x),
+        "n": F.regr_count(y, x),
+        "mx": F.regr_avgx(y, x),
+        "my": F.regr_avgy(y, x),
+    }
     if window is not None:
-        sxy, sxx, syy = sxy.over(window), sxx.over(window), syy.over(window)
-    raw = F.try_divide(sxy, F.sqrt(sxx * syy))
+        parts = {k: v.over(window) for k, v in parts.items()}
+    eps = F.lit(FLAT_RELATIVE_VARIANCE)
+    varies_x = parts["sxx"] > parts["n"] * parts["mx"] * parts["mx"] * eps
+    varies_y = parts["syy"] > parts["n"] * parts["my"] * parts["my"] * eps
+    raw = F.when(
+        varies_x & varies_y, F.try_divide(parts["sxy"], F.sqrt(parts["sxx"] * parts["syy"]))
+    )
     return clamp(raw, -1.0, 1.0)
 
 

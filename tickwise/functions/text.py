@@ -70,6 +70,6 @@ def lexicon_score(
     values = F.zip_with(tokens, previous, hit_value)
     hits = F.filter(values, lambda v: v.isNotNull())
     total = F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v)
-    mean = F.try_divide(total, F.size(hits))
+    mean = total / F.size(hits)
     clamped = F.greatest(F.least(mean, F.lit(1.0)), F.lit(-1.0))
-    return F.coalesce(clamped, F.lit(0.0))
+    return F.when(F.coalesce(F.size(hits), F.lit(0)) > 0, clamped).otherwise(F.lit(0.0))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.numeric import clamp
 from tickwise.functions.text import NEGATED_WEIGHT, lexicon_score, tokenize
 
 # Above this many terms the lexicon is joined instead of inlined.
@@ -91,7 +92,7 @@ def _score_by_join(news: DataFrame, lexicon: Lexicon, title_col: str, out_col: s
         F.when(after_negator, hit * F.lit(NEGATED_WEIGHT)).otherwise(hit).alias("v"),
     )
     scores = valued.groupBy("_title").agg(F.avg("v").alias("_score"))
-    clamped = F.greatest(F.least("_score", F.lit(1.0)), F.lit(-1.0))
+    clamped = clamp(F.col("_score"), -1.0, 1.0)
     scored = news.join(scores, news[title_col].eqNullSafe(scores["_title"]), "left")
     return scored.withColumn(out_col, F.coalesce(clamped, F.lit(0.0))).drop("_title", "_score")
 
@@ -129,7 +130,7 @@ def fit_lexicon(
     weight = F.col("mean") * F.col("support") / (F.col("support") + F.lit(prior))
     learned = stats.select(
         "term",
-        F.greatest(F.least(weight, F.lit(1.0)), F.lit(-1.0)).alias("polarity"),
+        clamp(weight, -1.0, 1.0).alias("polarity"),
         F.lit(False).alias("is_negator"),
         F.col("support").cast("long").alias("support"),
     )
