@@ -58,18 +58,28 @@ def lexicon_score(
         weights = F.create_map().cast("map<string,double>")
     negator_set = _string_array(sorted(set(negators)))
 
-    # Pair every token with the token before it (NULL for the first one).
-    previous = F.concat(F.array(F.lit(None).cast("string")), tokens)
-
-    def hit_value(token: Column, before: Column) -> Column:
-        weight = F.try_element_at(weights, token)
-        return F.when(
-            F.array_contains(negator_set, before), weight * F.lit(NEGATED_WEIGHT)
-        ).otherwise(weight)
-
-    values = F.zip_with(tokens, previous, hit_value)
-    hits = F.filter(values, lambda v: v.isNotNull())
-    total = F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v)
-    mean = total / F.size(hits)
-    clamped = F.greatest(F.least(mean, F.lit(1.0)), F.lit(-1.0))
-    return F.when(F.coalesce(F.size(hits), F.lit(0)) > 0, clamped).otherwise(F.lit(0.0))
+    # One left-to-right pass over the tokens.  The accumulator carries the
+    # running sum and count of hit values and whether the previous token was
+    # a negator, so the token array is built once and each token is looked up
+    # once.
+    start = F.struct(
+        F.lit(0.0).alias("total"),
+        F.lit(0).alias("hits"),
+        F.lit(False).alias("negated"),
+    )
+
+    def step(acc: Column, token: Column) -> Column:
+        factor = F.when(acc["negated"], F.lit(NEGATED_WEIGHT)).otherwise(F.lit(1.0))
+        hit = F.try_element_at(weights, token) * factor
+        return F.struct(
+            (acc["total"] + F.coalesce(hit, F.lit(0.0))).alias("total"),
+            (acc["hits"] + F.when(hit.isNotNull(), 1).otherwise(0)).alias("hits"),
+            F.array_contains(negator_set, token).alias("negated"),
+        )
+
+    def finish(acc: Column) -> Column:
+        mean = acc["total"] / acc["hits"]
+        clamped = F.greatest(F.least(mean, F.lit(1.0)), F.lit(-1.0))
+        return F.when(acc["hits"] > 0, clamped).otherwise(F.lit(0.0))
+
+    return F.coalesce(F.aggregate(tokens, start, step, finish), F.lit(0.0))

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tickwise.functions.numeric import clamp
 from tickwise.functions.text import NEGATED_WEIGHT, lexicon_score, tokenize
 
-# Above this many terms the lexicon is joined instead of inlined.
-INLINE_TERM_LIMIT = 20_000
+# Above this many terms the lexicon is joined instead of inlined: a lookup in
+# an inlined map compares the token with the keys one by one, which stays
+# cheap only for a short word list.
+INLINE_TERM_LIMIT = 1_000
 
 
 class Lexicon:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import analytics, backfill, feeds, monitoring, summary
 from tickwise.operators.sentiment import Lexicon, fit_lexicon, score_headlines
 from tickwise.plans.daily_batch import SummarySinks, compute_summary, run_daily_summary
-from tickwise.session import ensure_utc, new_run_dir
+from tickwise.session import ensure_utc, new_run_dir, spread
 from tickwise.sinks.search import deliver_bulk, search_documents
 from tickwise.sinks.topics import publish_messages
 from tickwise.sources.lake import LakeLayers, read_layer
@@ -33,6 +33,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spread(read_topic(spark, _topic(folder, name)))
+
+
 def _topic(folder: str, name: str) -> TopicSource:
     return TopicSource(path=folder.rstrip("/"), glob=f"{name}.parquet")
 
@@ -173,7 +177,7 @@ def approx_daily_distinct_headlines(spark: SparkSession, folder: str) -> DataFra
 
 def headline_score(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed headline rescored with the lexicon, beside its old score."""
-    news = _table(spark, folder, "stream_news").withColumn(
+    news = spread(_table(spark, folder, "stream_news")).withColumn(
         "landed_polarity", F.col("sentiment_polarity").cast("double")
     )
     lexicon = Lexicon(_table(spark, folder, "sentiment_lexicon"))
@@ -192,14 +196,14 @@ def sentiment_lexicon_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct headlines on the topic with sighting counts and arrival span."""
-    messages = read_topic(spark, _topic(folder, "headline_messages"))
+    messages = _messages(spark, folder, "headline_messages")
     return monitoring.headline_sightings(feeds.decode_news(messages, keep=["arrived_at"]))
 
 
 def late_arrival_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days and assets whose price messages arrived after the day ended."""
     ensure_utc(spark)
-    messages = read_topic(spark, _topic(folder, "quote_messages"))
+    messages = _messages(spark, folder, "quote_messages")
     return monitoring.late_arrivals(feeds.decode_prices(messages, keep=["arrived_at"]))
 
 
@@ -208,7 +212,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from tickwise.plans.quarantine import run_quarantine
 
     run_dir = new_run_dir(spark, "message_quarantine")
-    messages = read_topic(spark, _topic(folder, "quote_messages"))
+    messages = _messages(spark, folder, "quote_messages")
     return run_quarantine(spark, messages, f"{run_dir}/stream_prices", f"{run_dir}/quarantine")
 
 
