@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from tickwise.session import ensure_checkpoint_dir
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -28,6 +30,5 @@ def spark(scratch):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
     yield session

@@ -16,18 +16,23 @@ def late_arrivals(decoded_prices: DataFrame) -> DataFrame:
     A message is late when the UTC date of ``arrived_at`` is after its written
     event day.  Per day and asset: the number of late messages, the longest
     delay in whole seconds from event time (where known), and the last arrival.
+
+    Lateness is applied inside the aggregates rather than as a filter: a
+    filter on decoded fields would be pushed below the decoding and repeat
+    the JSON parsing for every reference.
     """
-    day = event_date("timestamp")
-    late = decoded_prices.select(
-        day.alias("execution_date"), "asset", "arrived_at", "event_time"
-    ).where(F.col("execution_date").isNotNull() & (F.to_date("arrived_at") > F.col("execution_date")))
+    rows = decoded_prices.select(
+        event_date("timestamp").alias("execution_date"), "asset", "arrived_at", "event_time"
+    )
+    late = F.col("execution_date").isNotNull() & (F.to_date("arrived_at") > F.col("execution_date"))
     delay_micros = F.unix_micros("arrived_at") - F.unix_micros("event_time")
     delay = F.floor(delay_micros / F.lit(1_000_000))
-    return late.groupBy("execution_date", "asset").agg(
-        F.count(F.lit(1)).alias("late_messages"),
-        F.max(delay).cast("long").alias("max_delay_seconds"),
-        F.max("arrived_at").alias("last_arrived_at"),
+    per_day = rows.groupBy("execution_date", "asset").agg(
+        F.count(F.when(late, 1)).alias("late_messages"),
+        F.max(F.when(late, delay)).cast("long").alias("max_delay_seconds"),
+        F.max(F.when(late, F.col("arrived_at"))).alias("last_arrived_at"),
     )
+    return per_day.where(F.col("late_messages") > 0)
 
 
 def headline_sightings(decoded_news: DataFrame) -> DataFrame:
@@ -36,16 +41,15 @@ def headline_sightings(decoded_news: DataFrame) -> DataFrame:
     A headline is the exact (asset, title, publisher, timestamp); messages
     without a title are ignored.  The count is a hash aggregate, so a
     headline re-sent by every poll is combined map-side before the shuffle.
+    Untitled messages are dropped after grouping (their group counts no
+    titles), which keeps the filter from being pushed below the decoding.
     """
-    return (
-        decoded_news.where(F.col("title").isNotNull())
-        .groupBy(*HEADLINE_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("sightings"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
-        )
+    grouped = decoded_news.groupBy(*HEADLINE_KEY).agg(
+        F.count("title").alias("sightings"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
     )
+    return grouped.where(F.col("sightings") > 0)
 
 
 def approx_distinct_headlines(news: DataFrame, lg_config_k: int = 14) -> DataFrame:
