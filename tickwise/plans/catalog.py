@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import analytics, backfill, feeds, monitoring, summary
 from tickwise.operators.sentiment import Lexicon, fit_lexicon, score_headlines
 from tickwise.plans.daily_batch import SummarySinks, compute_summary, run_daily_summary
+from tickwise.schemas import DAILY_SUMMARY
 from tickwise.session import ensure_utc, new_run_dir, spread
 from tickwise.sinks.search import deliver_bulk, search_documents
 from tickwise.sinks.topics import publish_messages
@@ -73,7 +74,7 @@ def daily_summary_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
     published = run_daily_summary(spark, LakeLayers.in_folder(folder), sinks)
     if published is None:
-        raise RuntimeError(f"no price rows in {folder}")
+        return spark.createDataFrame([], DAILY_SUMMARY)
     return published
 
 
@@ -90,7 +91,7 @@ def summary_without_news(spark: SparkSession, folder: str) -> DataFrame:
     sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
     published = run_daily_summary(spark, layers, sinks)
     if published is None:
-        return spark.createDataFrame([], schema=spark.read.parquet(f"{folder}/history_prices.parquet").schema)
+        return spark.createDataFrame([], DAILY_SUMMARY)
     return published
 
 

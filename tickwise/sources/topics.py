@@ -22,7 +22,9 @@ class TopicSource:
 
     For Kafka, ``topic`` and ``bootstrap_servers`` are set.  For an archived
     topic, ``path`` is a folder of Parquet files, optionally narrowed with
-    ``glob`` (a file-name pattern).
+    ``glob`` (a file-name pattern).  ``min_partitions`` splits Kafka offset
+    ranges over at least that many tasks, so a topic with few partitions
+    still decodes in parallel.
     """
 
     topic: str | None = None
@@ -30,6 +32,7 @@ class TopicSource:
     path: str | None = None
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    min_partitions: int | None = None
 
     @property
     def is_kafka(self) -> bool:
@@ -53,9 +56,10 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             .option("kafka.bootstrap.servers", source.bootstrap_servers)
             .option("subscribe", source.topic)
             .option("startingOffsets", "earliest")
-            .load()
         )
-        return _from_kafka(raw)
+        if source.min_partitions:
+            raw = raw.option("minPartitions", source.min_partitions)
+        return _from_kafka(raw.load())
     reader = spark.readStream.schema(TOPIC_ENVELOPE)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
@@ -73,9 +77,10 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
             .option("subscribe", source.topic)
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
-            .load()
         )
-        return _from_kafka(raw)
+        if source.min_partitions:
+            raw = raw.option("minPartitions", source.min_partitions)
+        return _from_kafka(raw.load())
     reader = spark.read.schema(TOPIC_ENVELOPE)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
