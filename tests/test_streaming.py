@@ -133,3 +133,35 @@ def test_headline_dedup_lands_each_headline_once(spark, data_dir, run_dir):
     )
     assert landed.count() == landed.select(keys).distinct().count()
     assert _bag(landed.select(keys)) == _bag(sightings.select(keys))
+
+
+def test_keyed_table_latest_row_and_compaction(spark, run_dir):
+    table = KeyedTable(f"{run_dir}/keyed", ["k"])
+    schema = "k string, v long"
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted((r.k or "", r.v) for r in table.read(spark).collect())
+    assert before == [("", 1), ("a", 2), ("b", 1)]
+    assert table.compact(spark) is True
+    assert table.compact(spark) is False
+    table.write_batch(spark.createDataFrame([("b", 5)], schema), 2)
+    after = sorted((r.k or "", r.v) for r in table.read(spark).collect())
+    assert after == [("", 1), ("a", 2), ("b", 5)]
+
+
+def test_quarantine_routes_each_message_once(spark, data_dir, run_dir):
+    from tickwise.plans.quarantine import run_quarantine
+
+    tables = f"{data_dir}/odd"
+    parts = _split(f"{tables}/quote_messages.parquet", f"{run_dir}/topic", 2)
+    topic = TopicSource(path=f"{run_dir}/topic")
+    args = (f"{run_dir}/layer", f"{run_dir}/quarantine", f"{run_dir}/ck")
+    for upto in (1, 2, 2):
+        _deliver(parts, upto)
+        checked = run_quarantine(spark, topic, *args)
+    assert checked.count() == 16000
+    assert checked.select("kafka_partition", "msg_offset").distinct().count() == 16000
+    ok = checked.where("status = 'ok'").count()
+    assert spark.read.parquet(f"{run_dir}/layer").count() == ok
+    assert spark.read.parquet(f"{run_dir}/quarantine/rejected").count() == 16000 - ok

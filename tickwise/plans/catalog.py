@@ -212,9 +212,15 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Price messages with their validation status; good ones land, bad ones go aside."""
     from tickwise.plans.quarantine import run_quarantine
 
+    ensure_utc(spark)
     run_dir = new_run_dir(spark, "message_quarantine")
-    messages = _messages(spark, folder, "quote_messages")
-    return run_quarantine(spark, messages, f"{run_dir}/stream_prices", f"{run_dir}/quarantine")
+    return run_quarantine(
+        spark,
+        _topic(folder, "quote_messages"),
+        f"{run_dir}/stream_prices",
+        f"{run_dir}/quarantine",
+        f"{run_dir}/checkpoint",
+    )
 
 
 # --- vendor polls ----------------------------------------------------------------

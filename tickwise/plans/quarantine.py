@@ -1,4 +1,12 @@
-"""Validating price messages: good ones land, bad ones go to quarantine."""
+"""Validating price messages: good ones land, bad ones go to quarantine.
+
+The topic is read as a stream with its own checkpoint, so a rerun or a
+restart validates every message exactly once.  Each micro-batch is checked
+once and written, with status and raw text, under its epoch in the checked
+table (a replayed batch overwrites its own folder); the ``ok`` rows are then
+copied from that written copy into the price layer and the rest into the
+quarantine table, again under the epoch.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.feeds import quarantine_status
+from tickwise.sources.topics import TopicSource, read_topic_stream
+
+LAYER_COLUMNS = ["asset", "price", "timestamp", "event_time"]
 
 
 def run_quarantine(
-    spark: SparkSession, messages: DataFrame, layer_path: str, quarantine_path: str
+    spark: SparkSession,
+    source: TopicSource,
+    layer_path: str,
+    quarantine_path: str,
+    checkpoint: str,
 ) -> DataFrame:
-    """Append ``ok`` messages to the price layer and the rest to quarantine.
+    """Route every message of the topic; returns all messages with their status.
 
-    The statuses are computed once and written to the quarantine folder (all
-    rows, with status and raw text); the layer then takes the ``ok`` rows from
-    that copy.  Returns every message with its status.
+    ``layer_path`` receives the ``ok`` rows (``batch=<epoch>`` folders),
+    ``quarantine_path`` keeps ``checked`` (every message) and ``rejected``.
     """
-    checked = quarantine_status(messages)
-    checked.write.mode("append").parquet(f"{quarantine_path}/_all")
-    everything = spark.read.parquet(f"{quarantine_path}/_all")
-    good = everything.where(F.col("status") == "ok").select("asset", "price", "timestamp", "event_time")
-    good.write.mode("append").parquet(layer_path)
-    everything.where(F.col("status") != "ok").write.mode("append").parquet(f"{quarantine_path}/rejected")
-    return everything
+    checked_root = f"{quarantine_path.rstrip('/')}/checked"
+
+    def route(batch: DataFrame, epoch_id: int) -> None:
+        checked_path = f"{checked_root}/batch={epoch_id}"
+        quarantine_status(batch).write.mode("overwrite").parquet(checked_path)
+        checked = spark.read.parquet(checked_path)
+        good = checked.where(F.col("status") == "ok").select(*LAYER_COLUMNS)
+        good.write.mode("overwrite").parquet(f"{layer_path.rstrip('/')}/batch={epoch_id}")
+        rejected = checked.where(F.col("status") != "ok")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/rejected/batch={epoch_id}")
+
+    query = (
+        read_topic_stream(spark, source)
+        .writeStream.foreachBatch(route)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(checked_root).drop("batch")

@@ -2,9 +2,14 @@
 
 A streaming aggregation in ``update`` mode emits, per micro-batch, the full
 current value of every key it changed.  Each batch is written to its own
-``epoch=<id>`` folder (a replayed batch overwrites its own folder, so replays
-are harmless), and the table is the newest row of each key across epochs.
-Only the keys a batch touched are written, whatever the size of the table.
+``epoch=<id>/kind=batch`` folder (a replayed batch overwrites its own
+folder, so replays are harmless), and the table is the newest row of each
+key across epochs.  Only the keys a batch touched are written, whatever the
+size of the table.
+
+:meth:`KeyedTable.compact` folds everything up to the newest epoch into a
+``kind=snapshot`` partition; reads then take that snapshot plus the later
+batches, and partition pruning skips every older folder without opening it.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 
 class KeyedTable:
     def __init__(self, path: str, keys: Sequence[str]):
@@ -23,18 +30,55 @@ class KeyedTable:
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` sink: store this batch's rows under its epoch."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id:012d}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}/kind=batch")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The current table: for every key, the row of the latest epoch."""
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
         try:
-            stored = spark.read.parquet(self.path)
+            return spark.read.parquet(self.path)
         except AnalysisException as err:
-            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if err.getCondition() in _ABSENT:
                 return None
             raise
-        values = [c for c in stored.columns if c not in self.keys and c != "epoch"]
+
+    @staticmethod
+    def _epochs(stored: DataFrame) -> tuple[int | None, int | None]:
+        """(newest snapshot epoch, newest epoch), from partition values only."""
+        row = stored.select("epoch", "kind").distinct().agg(
+            F.max(F.when(F.col("kind") == "snapshot", F.col("epoch"))).alias("snap"),
+            F.max("epoch").alias("last"),
+        ).first()
+        return row.snap, row.last
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current table: for every key, the row of the latest epoch."""
+        stored = self._stored(spark)
+        if stored is None:
+            return None
+        snapshot, _ = self._epochs(stored)
+        if snapshot is not None:
+            stored = stored.where(
+                ((F.col("kind") == "snapshot") & (F.col("epoch") == snapshot))
+                | ((F.col("kind") == "batch") & (F.col("epoch") > snapshot))
+            )
+        values = [c for c in stored.columns if c not in self.keys and c not in ("epoch", "kind")]
         latest = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("epoch")).alias("_row")
         )
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession) -> bool:
+        """Fold all epochs into a snapshot at the newest epoch; False if nothing to do.
+
+        Run it between micro-batches (for example from the same scheduler
+        that runs the query); the snapshot is written next to the batches, and
+        nothing is deleted.
+        """
+        stored = self._stored(spark)
+        if stored is None:
+            return False
+        snapshot, last = self._epochs(stored)
+        if snapshot is not None and snapshot >= last:
+            return False
+        current = self.read(spark)
+        current.write.mode("overwrite").parquet(f"{self.path}/epoch={last}/kind=snapshot")
+        return True
