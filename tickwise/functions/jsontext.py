@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 _NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
+# Whitespace JSON allows around a value.
+_JSON_SPACE = " \t\n\r"
+
+
 def parse_object(text: Column) -> Column:
     """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
     parsed = F.try_parse_json(text)
     is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     whole = trimmed.startswith("{") & trimmed.endswith("}")

@@ -13,16 +13,28 @@ def _event_day(col: str) -> str:
     return _EVENT_DAY.format(col=col)
 
 
-# The daily summary without ``created_at``, as a CTE named ``summary``.
-DAILY_SUMMARY_CTE = f"""
-WITH prices AS (
+def _summary_cte(prefix: str = "WITH ", extra_prices: str = "", extra_news: str = "") -> str:
+    """The daily summary without ``created_at`` as a CTE named ``summary``.
+
+    ``extra_prices`` and ``extra_news`` name further relations (with the
+    layer columns) to union into the price and news sides.
+    """
+    more_prices = f"UNION ALL SELECT asset, price, timestamp FROM {extra_prices}" if extra_prices else ""
+    more_news = (
+        f"UNION ALL SELECT asset, timestamp, CAST(sentiment_polarity AS DOUBLE) FROM {extra_news}"
+        if extra_news
+        else ""
+    )
+    return f"""{prefix}prices AS (
     SELECT asset, price, timestamp FROM history_prices
     UNION ALL
     SELECT asset, price, timestamp FROM stream_prices
+    {more_prices}
 ), news AS (
     SELECT asset, timestamp, CAST(sentiment_polarity AS DOUBLE) AS score FROM history_news
     UNION ALL
     SELECT asset, timestamp, CAST(sentiment_polarity AS DOUBLE) AS score FROM stream_news
+    {more_news}
 ), price_side AS (
     SELECT {_event_day('timestamp')} AS execution_date, asset,
            count(price) AS total_price_records, avg(price) AS avg_price,
@@ -41,6 +53,9 @@ WITH prices AS (
 """
 
 
+DAILY_SUMMARY_CTE = _summary_cte()
+
+
 def _safe_corr(x: str, y: str, over: str = "") -> str:
     """Pearson correlation, NULL when a side is constant up to 1e-10 relative spread."""
     sxy, sxx, syy, n, mx, my = (
@@ -189,8 +204,14 @@ WHERE close IS NOT NULL AND NOT isnan(close)
   AND bar_date >= DATE '2024-04-01' - INTERVAL 90 DAY AND bar_date < DATE '2024-04-01'
 """
 
-HEADLINE_SCORE_SQL = """
-WITH lex AS (
+def _scored(source: str, columns: str) -> str:
+    """CTEs ``lex``, ``neg``, ``tok``, ``hits``, ``scored``: rows with a lexicon ``score``.
+
+    ``source`` is a relation with a ``title`` column; ``columns`` lists the
+    columns of it to keep.
+    """
+    return f"""
+lex AS (
     SELECT map(list(lower(term)), list(polarity)) AS weights
     FROM sentiment_lexicon
     WHERE NOT is_negator AND polarity IS NOT NULL
@@ -198,9 +219,9 @@ WITH lex AS (
 ), neg AS (
     SELECT list(lower(term)) AS negators FROM sentiment_lexicon WHERE is_negator
 ), tok AS (
-    SELECT asset, title, timestamp, CAST(sentiment_polarity AS DOUBLE) AS landed_polarity,
-           regexp_extract_all(replace(lower(title), '’', ''''), '[\\p{L}\\p{M}\\p{N}'']+') AS t
-    FROM stream_news
+    SELECT {columns},
+           regexp_extract_all(replace(lower(title), '’', ''''), '{_TOKEN}') AS t
+    FROM {source}
 ), hits AS (
     SELECT tok.*, list_filter(
         list_transform(range(1, len(t) + 1), lambda i:
@@ -208,13 +229,170 @@ WITH lex AS (
                  THEN -0.5 * weights[t[i]] ELSE weights[t[i]] END),
         lambda v: v IS NOT NULL) AS h
     FROM tok, lex, neg
+), scored AS (
+    SELECT * EXCLUDE (t, h),
+           CASE WHEN len(h) > 0 THEN greatest(least(list_sum(h) / len(h), 1.0), -1.0) ELSE 0.0 END
+             AS score
+    FROM hits
+)
+"""
+
+
+# Tokens: maximal runs of Unicode letters, marks, digits and apostrophes.
+_TOKEN = r"[\p{L}\p{M}\p{N}'']+"
+
+HEADLINE_SCORE_SQL = (
+    "WITH src AS (SELECT asset, title, timestamp, "
+    "CAST(sentiment_polarity AS DOUBLE) AS landed_polarity FROM stream_news),"
+    + _scored("src", "asset, title, timestamp, landed_polarity")
+    + "SELECT asset, title, timestamp, score AS sentiment_polarity, landed_polarity FROM scored"
+)
+
+
+# Topic messages decoded: one complete JSON object, typed fields, strict time.
+_STRICT_TIME = (
+    r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?:\.\d+)?"
+    r"|T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)$"
+)
+
+
+def _decoded(table: str, strings: list[str], numbers: list[str], keep: str) -> str:
+    def string_field(name: str) -> str:
+        return (
+            f"CASE WHEN json_type(j, '$.{name}') = 'VARCHAR' "
+            f"THEN json_extract_string(j, '$.{name}') END AS {name}"
+        )
+
+    def number_field(name: str) -> str:
+        return (
+            f"CASE WHEN json_type(j, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(j, '$.{name}') AS DOUBLE) END AS {name}"
+        )
+
+    fields = ", ".join([string_field(n) for n in strings] + [number_field(n) for n in numbers])
+    return f"""
+    SELECT {keep}, ok, txt, {fields} FROM (
+        SELECT *, CAST(CASE WHEN ok THEN txt END AS JSON) AS j FROM (
+            SELECT {keep}, txt,
+                   coalesce(json_valid(txt), false)
+                   AND coalesce(json_type(CASE WHEN json_valid(txt) THEN txt END) = 'OBJECT', false) AS ok
+            FROM (SELECT {keep}, TRY(decode(value)) AS txt FROM {table})))
+"""
+
+
+def _event_time(col: str) -> str:
+    zoned = rf"CASE WHEN regexp_matches({col}, '(Z|[+-]\d{{2}}:\d{{2}})$') THEN {col} ELSE {col} || 'Z' END"
+    return (
+        f"CASE WHEN regexp_matches({col}, '{_STRICT_TIME}') "
+        f"THEN TRY_CAST({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END"
+    )
+
+
+_PRICE_MESSAGES = f"""
+WITH decoded AS ({_decoded('quote_messages', ['asset', 'timestamp'], ['price'], 'kafka_partition, msg_offset, arrived_at')}),
+prices AS (
+    SELECT kafka_partition, msg_offset, arrived_at AT TIME ZONE 'UTC' AS arrived_at, ok, txt,
+           asset, price, timestamp, {_event_time('timestamp')} AS event_time
+    FROM decoded
+)
+"""
+
+_NEWS_MESSAGES = f"""
+WITH decoded AS ({_decoded('headline_messages', ['asset', 'title', 'publisher', 'timestamp'], [], 'kafka_partition, msg_offset, arrived_at')}),
+news AS (
+    SELECT arrived_at AT TIME ZONE 'UTC' AS arrived_at, asset, title, publisher, timestamp
+    FROM decoded
+)
+"""
+
+LIVE_PRICE_INGEST_SQL = _PRICE_MESSAGES + "SELECT asset, price, timestamp, event_time FROM prices"
+
+MESSAGE_QUARANTINE_SQL = (
+    _PRICE_MESSAGES
+    + """
+SELECT kafka_partition, msg_offset,
+       CASE WHEN NOT ok THEN 'malformed'
+            WHEN asset IS NULL OR asset = '' THEN 'missing_asset'
+            WHEN price IS NULL THEN 'bad_price'
+            WHEN event_time IS NULL THEN 'bad_timestamp'
+            ELSE 'ok' END AS status,
+       asset, price, timestamp, event_time, txt AS raw
+FROM prices
+"""
 )
-SELECT asset, title, timestamp,
-       CASE WHEN len(h) > 0 THEN greatest(least(list_sum(h) / len(h), 1.0), -1.0) ELSE 0.0 END
-         AS sentiment_polarity,
-       landed_polarity
-FROM hits
+
+LATE_ARRIVAL_DAYS_SQL = (
+    _PRICE_MESSAGES
+    + f"""
+, late AS (
+    SELECT {_event_day('timestamp')} AS execution_date, asset, arrived_at, event_time
+    FROM prices
+)
+SELECT execution_date, asset, count(*) AS late_messages,
+       CAST(max(floor((epoch_us(arrived_at) - epoch_us(event_time)) / 1000000)) AS BIGINT) AS max_delay_seconds,
+       max(arrived_at) AS last_arrived_at
+FROM late
+WHERE execution_date IS NOT NULL AND CAST(arrived_at AS DATE) > execution_date
+GROUP BY ALL
+"""
+)
+
+LIVE_DAILY_PRICE_STATS_SQL = (
+    _PRICE_MESSAGES
+    + f"""
+SELECT {_event_day('timestamp')} AS execution_date, asset, count(*) AS messages,
+       count(price) AS total_price_records, avg(price) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price
+FROM prices GROUP BY ALL
 """
+)
+
+HEADLINE_SIGHTINGS_SQL = (
+    _NEWS_MESSAGES
+    + """
+SELECT asset, title, publisher, timestamp, count(*) AS sightings,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM news WHERE title IS NOT NULL
+GROUP BY ALL
+"""
+)
+
+_LANDED_NEWS = f"""
+WITH decoded AS ({_decoded('headline_messages', ['asset', 'title', 'publisher', 'timestamp'], [], 'kafka_partition, msg_offset')}),
+src AS (SELECT asset, title, publisher, timestamp, {_event_time('timestamp')} AS event_time FROM decoded),
+{_scored('src', 'asset, title, publisher, timestamp, event_time')}
+, landed_news AS (
+    SELECT asset, title, publisher, timestamp, event_time, score AS sentiment_polarity FROM scored
+)
+"""
+
+LIVE_NEWS_INGEST_SQL = _LANDED_NEWS + "SELECT * FROM landed_news"
+
+LIVE_HEADLINE_DEDUP_SQL = _LANDED_NEWS + "SELECT DISTINCT * FROM landed_news WHERE title IS NOT NULL"
+
+LIVE_DAILY_SENTIMENT_SQL = (
+    _LANDED_NEWS
+    + f"""
+SELECT {_event_day('timestamp')} AS execution_date, asset,
+       avg(sentiment_polarity) AS avg_sentiment, count(*) AS total_news_records
+FROM landed_news GROUP BY ALL
+"""
+)
+
+END_TO_END_DAILY_REFRESH_SQL = (
+    _LANDED_NEWS
+    + ", landed_prices AS ("
+    + _decoded("quote_messages", ["asset", "timestamp"], ["price"], "kafka_partition")
+    + ")"
+    + _summary_cte(", ", "landed_prices", "landed_news")
+    + f"""
+SELECT execution_date, asset, total_price_records, avg_price, avg_sentiment, total_news_records,
+       {_safe_corr('avg_price', 'avg_sentiment', ' OVER w')} AS rolling_7d_corr
+FROM summary
+WINDOW w AS (PARTITION BY asset ORDER BY execution_date ASC NULLS LAST
+             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+)
 
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
@@ -229,4 +407,13 @@ REFERENCE_SQL = {
     "daily_bar_returns": DAILY_BAR_RETURNS_SQL,
     "price_history_backfill": PRICE_HISTORY_BACKFILL_SQL,
     "headline_score": HEADLINE_SCORE_SQL,
+    "live_price_ingest": LIVE_PRICE_INGEST_SQL,
+    "message_quarantine": MESSAGE_QUARANTINE_SQL,
+    "late_arrival_days": LATE_ARRIVAL_DAYS_SQL,
+    "live_daily_price_stats": LIVE_DAILY_PRICE_STATS_SQL,
+    "headline_sightings": HEADLINE_SIGHTINGS_SQL,
+    "live_news_ingest": LIVE_NEWS_INGEST_SQL,
+    "live_headline_dedup": LIVE_HEADLINE_DEDUP_SQL,
+    "live_daily_sentiment": LIVE_DAILY_SENTIMENT_SQL,
+    "end_to_end_daily_refresh": END_TO_END_DAILY_REFRESH_SQL,
 }
