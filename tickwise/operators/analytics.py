@@ -54,6 +54,22 @@ def asset_report(summary: DataFrame, asset: str, rows: int = ROLLING_ROWS) -> Da
     ).orderBy(F.col("execution_date").desc_nulls_first())
 
 
+def price_sentiment_trend(summary: DataFrame, asset: str) -> DataFrame:
+    """One asset's daily price and sentiment, newest day first (NULL day first).
+
+    The data behind a dual-axis price/sentiment chart.
+    """
+    return (
+        summary.where(F.col("asset") == F.lit(asset))
+        .select(
+            "execution_date",
+            F.col("avg_price").alias("price"),
+            F.col("avg_sentiment").alias("sentiment"),
+        )
+        .orderBy(F.col("execution_date").desc_nulls_first())
+    )
+
+
 def cross_asset_correlation(
     summary: DataFrame,
     metric: str = "avg_price",

@@ -77,6 +77,14 @@ def quarantine_status(messages: DataFrame) -> DataFrame:
     )
 
 
+def select_assets(df: DataFrame, assets: list[str] | tuple[str, ...]) -> DataFrame:
+    """Rows whose ``asset`` is one of ``assets``, compared exactly (case included).
+
+    The list becomes an ``IN`` predicate, which Parquet scans push down.
+    """
+    return df.where(F.col("asset").isin(list(assets)))
+
+
 def _unusable(price: Column) -> Column:
     return price.isNull() | F.isnan(price) | (price == 0)
 

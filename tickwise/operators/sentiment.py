@@ -9,6 +9,9 @@ once and the scores are joined back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +84,30 @@ def score_headlines(
     return _score_by_join(news, lexicon, title_col, out_col)
 
 
+def score_with(
+    news: DataFrame,
+    scorer: Callable[[pd.Series], pd.Series],
+    title_col: str = "title",
+    out_col: str = "sentiment_polarity",
+) -> DataFrame:
+    """Score titles with a caller's own vectorised scorer.
+
+    ``scorer`` takes a pandas Series of titles (None for NULL) and returns a
+    Series of floats; it runs on executors over Arrow batches.  NULL or empty
+    titles score 0.0 without calling it, and results are clamped to [-1, 1].
+    Prefer :func:`score_headlines` when a lexicon expresses the rule: it stays
+    in the JVM.
+    """
+
+    @F.pandas_udf("double")
+    def _score(titles: pd.Series) -> pd.Series:
+        return pd.Series(scorer(titles), index=titles.index, dtype="float64")
+
+    title = F.col(title_col)
+    raw = F.when(title.isNull() | (title == ""), F.lit(0.0)).otherwise(_score(title))
+    return news.withColumn(out_col, F.coalesce(clamp(raw, -1.0, 1.0), F.lit(0.0)))
+
+
 def _score_by_join(news: DataFrame, lexicon: Lexicon, title_col: str, out_col: str) -> DataFrame:
     """Score a large lexicon by joining tokens of each distinct title to it."""
     titles = news.select(F.col(title_col).alias("_title")).where(F.col("_title").isNotNull()).distinct()

@@ -19,3 +19,20 @@ def read_warehouse_table(
     """
     options = {"url": url, "dbtable": table, **(properties or {})}
     return spark.read.format("jdbc").options(**options).load()
+
+
+def query_warehouse_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    sql: str,
+    properties: dict | None = None,
+    view: str | None = None,
+) -> DataFrame:
+    """Run Spark SQL over a warehouse table registered as a temporary view.
+
+    The view is named ``view`` (default: the table name), so ad-hoc queries
+    written against the warehouse run unchanged on Spark.
+    """
+    read_warehouse_table(spark, url, table, properties).createOrReplaceTempView(view or table)
+    return spark.sql(sql)

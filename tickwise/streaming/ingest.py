@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickwise.functions.timefmt import event_date
 from tickwise.operators.feeds import decode_news, decode_prices
 from tickwise.operators.monitoring import HEADLINE_KEY
-from tickwise.operators.sentiment import Lexicon
+from tickwise.operators.sentiment import Lexicon, score_headlines
 from tickwise.sources.topics import TopicSource, read_topic_stream
 from tickwise.streaming.keyed_table import KeyedTable
 from tickwise.streaming.runner import append_parquet, await_all, with_trigger
@@ -57,8 +57,41 @@ def start_news_ingest(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    rows = news_rows(read_topic_stream(spark, source), lexicon)
-    return append_parquet(rows, layer_path, checkpoint, available_now, interval)
+    if lexicon.can_inline:
+        rows = news_rows(read_topic_stream(spark, source), lexicon)
+        return append_parquet(rows, layer_path, checkpoint, available_now, interval)
+    return _start_news_ingest_joined(
+        spark, source, lexicon, layer_path, checkpoint, available_now, interval
+    )
+
+
+def _start_news_ingest_joined(
+    spark: SparkSession,
+    source: TopicSource,
+    lexicon: Lexicon,
+    layer_path: str,
+    checkpoint: str,
+    available_now: bool,
+    interval: str | None,
+) -> StreamingQuery:
+    """News ingest for a lexicon too large to inline.
+
+    Each micro-batch is decoded and scored as a batch (distinct titles joined
+    to the lexicon) and written under its epoch; a replayed batch overwrites
+    its own folder, so the layer still holds every message once.
+    """
+    root = layer_path.rstrip("/")
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        scored = score_headlines(decode_news(batch), lexicon)
+        scored.write.mode("overwrite").parquet(f"{root}/batch={epoch_id}")
+
+    writer = (
+        read_topic_stream(spark, source)
+        .writeStream.foreachBatch(land)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, available_now, interval).start()
 
 
 def run_feeds(
