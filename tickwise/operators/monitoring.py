@@ -75,3 +75,17 @@ def approx_distinct_headlines(news: DataFrame, lg_config_k: int = 14) -> DataFra
         F.count(F.lit(1)).alias("sightings"),
         F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).alias("est_distinct_headlines"),
     )
+
+
+def quarantine_counts(checked: DataFrame) -> DataFrame:
+    """Daily counts of price messages per validation status and asset.
+
+    ``checked`` is the output of validation (a ``status`` per message).  The
+    day is the written event day (NULL when unreadable), so a feed that starts
+    sending junk shows up on the day it claims.
+    """
+    return (
+        checked.select(event_date("timestamp").alias("execution_date"), "asset", "status")
+        .groupBy("execution_date", "asset", "status")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )

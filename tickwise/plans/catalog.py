@@ -147,6 +147,11 @@ def daily_market_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_kpis(_summary(spark, folder))
 
 
+def price_sentiment_trend(spark: SparkSession, folder: str, asset: str = REPORT_ASSET) -> DataFrame:
+    """One asset's daily price and sentiment, newest first."""
+    return analytics.price_sentiment_trend(_summary(spark, folder), asset)
+
+
 def asset_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Daily average price with one column per named symbol."""
     return analytics.asset_pivot(_summary(spark, folder), "avg_price", ["AUX=F", "OLX=F", "QVX-USD"])
@@ -223,6 +228,12 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily counts of price messages per validation status and asset."""
+    checked = feeds.quarantine_status(_messages(spark, folder, "quote_messages"))
+    return monitoring.quarantine_counts(checked)
+
+
 # --- vendor polls ----------------------------------------------------------------
 
 

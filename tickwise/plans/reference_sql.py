@@ -307,17 +307,29 @@ news AS (
 
 LIVE_PRICE_INGEST_SQL = _PRICE_MESSAGES + "SELECT asset, price, timestamp, event_time FROM prices"
 
-MESSAGE_QUARANTINE_SQL = (
+_CHECKED_MESSAGES = (
     _PRICE_MESSAGES
     + """
-SELECT kafka_partition, msg_offset,
-       CASE WHEN NOT ok THEN 'malformed'
-            WHEN asset IS NULL OR asset = '' THEN 'missing_asset'
-            WHEN price IS NULL THEN 'bad_price'
-            WHEN event_time IS NULL THEN 'bad_timestamp'
-            ELSE 'ok' END AS status,
-       asset, price, timestamp, event_time, txt AS raw
-FROM prices
+, checked AS (
+    SELECT kafka_partition, msg_offset,
+           CASE WHEN NOT ok THEN 'malformed'
+                WHEN asset IS NULL OR asset = '' THEN 'missing_asset'
+                WHEN price IS NULL THEN 'bad_price'
+                WHEN event_time IS NULL THEN 'bad_timestamp'
+                ELSE 'ok' END AS status,
+           asset, price, timestamp, event_time, txt AS raw
+    FROM prices
+)
+"""
+)
+
+MESSAGE_QUARANTINE_SQL = _CHECKED_MESSAGES + "SELECT * FROM checked"
+
+QUARANTINE_BY_REASON_SQL = (
+    _CHECKED_MESSAGES
+    + f"""
+SELECT {_event_day('timestamp')} AS execution_date, asset, status, count(*) AS messages
+FROM checked GROUP BY ALL
 """
 )
 
@@ -394,6 +406,15 @@ WINDOW w AS (PARTITION BY asset ORDER BY execution_date ASC NULLS LAST
 """
 )
 
+PRICE_SENTIMENT_TREND_SQL = (
+    DAILY_SUMMARY_CTE
+    + """
+SELECT execution_date, avg_price AS price, avg_sentiment AS sentiment
+FROM summary WHERE asset = 'QVX-USD'
+ORDER BY execution_date DESC NULLS FIRST
+"""
+)
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "rolling_price_sentiment_corr": ROLLING_PRICE_SENTIMENT_CORR_SQL,
@@ -416,4 +437,6 @@ REFERENCE_SQL = {
     "live_headline_dedup": LIVE_HEADLINE_DEDUP_SQL,
     "live_daily_sentiment": LIVE_DAILY_SENTIMENT_SQL,
     "end_to_end_daily_refresh": END_TO_END_DAILY_REFRESH_SQL,
+    "price_sentiment_trend": PRICE_SENTIMENT_TREND_SQL,
+    "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
 }
