@@ -38,8 +38,10 @@ def _messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_topic(spark, _topic(folder, name)))
 
 
-def _topic(folder: str, name: str) -> TopicSource:
-    return TopicSource(path=folder.rstrip("/"), glob=f"{name}.parquet")
+def _topic(folder: str, name: str, spark: SparkSession | None = None) -> TopicSource:
+    """The archived topic ``<folder>/<name>.parquet``; with ``spark``, spread over its slots."""
+    slots = spark.sparkContext.defaultParallelism if spark is not None else None
+    return TopicSource(path=folder.rstrip("/"), glob=f"{name}.parquet", min_partitions=slots)
 
 
 def _local_path(uri: str) -> str:
@@ -221,7 +223,7 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "message_quarantine")
     return run_quarantine(
         spark,
-        _topic(folder, "quote_messages"),
+        _topic(folder, "quote_messages", spark),
         f"{run_dir}/stream_prices",
         f"{run_dir}/quarantine",
         f"{run_dir}/checkpoint",
@@ -303,7 +305,7 @@ def live_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run_dir = new_run_dir(spark, "live_price_ingest")
     query = start_price_ingest(
-        spark, _topic(folder, "quote_messages"), f"{run_dir}/stream_prices", f"{run_dir}/checkpoint"
+        spark, _topic(folder, "quote_messages", spark), f"{run_dir}/stream_prices", f"{run_dir}/checkpoint"
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run_dir}/stream_prices")
@@ -317,7 +319,7 @@ def live_news_ingest(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "live_news_ingest")
     query = start_news_ingest(
         spark,
-        _topic(folder, "headline_messages"),
+        _topic(folder, "headline_messages", spark),
         _lexicon(spark, folder),
         f"{run_dir}/stream_news",
         f"{run_dir}/checkpoint",
@@ -335,7 +337,7 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     ensure_utc(spark)
     run_dir = new_run_dir(spark, "live_ingest_restart")
-    prices, news = _topic(folder, "quote_messages"), _topic(folder, "headline_messages")
+    prices, news = _topic(folder, "quote_messages", spark), _topic(folder, "headline_messages", spark)
     lexicon = _lexicon(spark, folder)
     layers = {"prices": f"{run_dir}/stream_prices", "news": f"{run_dir}/stream_news"}
     for _ in range(2):
@@ -359,7 +361,7 @@ def live_daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     run_dir = new_run_dir(spark, "live_daily_price_stats")
     table = KeyedTable(f"{run_dir}/table", DAY_KEYS)
-    start_daily_price_stats(spark, _topic(folder, "quote_messages"), table, f"{run_dir}/checkpoint").awaitTermination()
+    start_daily_price_stats(spark, _topic(folder, "quote_messages", spark), table, f"{run_dir}/checkpoint").awaitTermination()
     return table.read(spark)
 
 
@@ -372,7 +374,7 @@ def live_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "live_daily_sentiment")
     table = KeyedTable(f"{run_dir}/table", DAY_KEYS)
     start_daily_sentiment(
-        spark, _topic(folder, "headline_messages"), _lexicon(spark, folder), table, f"{run_dir}/checkpoint"
+        spark, _topic(folder, "headline_messages", spark), _lexicon(spark, folder), table, f"{run_dir}/checkpoint"
     ).awaitTermination()
     return table.read(spark)
 
@@ -385,7 +387,7 @@ def live_headline_dedup(spark: SparkSession, folder: str) -> DataFrame:
     run_dir = new_run_dir(spark, "live_headline_dedup")
     start_headline_dedup(
         spark,
-        _topic(folder, "headline_messages"),
+        _topic(folder, "headline_messages", spark),
         _lexicon(spark, folder),
         f"{run_dir}/stream_news",
         f"{run_dir}/checkpoint",
@@ -417,8 +419,8 @@ def end_to_end_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
     return run_daily_refresh(
         spark,
-        _topic(folder, "quote_messages"),
-        _topic(folder, "headline_messages"),
+        _topic(folder, "quote_messages", spark),
+        _topic(folder, "headline_messages", spark),
         _lexicon(spark, folder),
         LakeLayers.in_folder(folder),
         f"{run_dir}/lake",

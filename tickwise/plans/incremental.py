@@ -217,8 +217,12 @@ class IncrementalSummary:
 
         pending = self._pending()
         rows = self._summary_rows(score, run_ts)
+        # One task per day writes that day's partition: one file per day
+        # instead of one per task and day.
         if full:
-            rows.write.mode("overwrite").partitionBy("execution_date").parquet(self.table_path)
+            rows.repartition("execution_date").write.mode("overwrite").partitionBy(
+                "execution_date"
+            ).parquet(self.table_path)
         elif pending is not None:
             touched = [r.execution_date for r in pending.select("execution_date").distinct().collect()]
             if touched:
@@ -228,6 +232,7 @@ class IncrementalSummary:
                     selector = selector | F.col("execution_date").isNull()
                 (
                     rows.where(selector)
+                    .repartition("execution_date")
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy("execution_date")

@@ -22,9 +22,11 @@ class TopicSource:
 
     For Kafka, ``topic`` and ``bootstrap_servers`` are set.  For an archived
     topic, ``path`` is a folder of Parquet files, optionally narrowed with
-    ``glob`` (a file-name pattern).  ``min_partitions`` splits Kafka offset
-    ranges over at least that many tasks, so a topic with few partitions
-    still decodes in parallel.
+    ``glob`` (a file-name pattern).  ``min_partitions`` spreads the messages
+    over at least that many tasks, so a topic with few partitions (or an
+    archive of few files) still decodes in parallel: Kafka splits offset
+    ranges, an archive is repartitioned round-robin (a replayed micro-batch
+    reads the same files, so it is spread the same way).
     """
 
     topic: str | None = None
@@ -65,7 +67,10 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    return reader.parquet(source.path)
+    stream = reader.parquet(source.path)
+    if source.min_partitions:
+        stream = stream.repartition(source.min_partitions)
+    return stream
 
 
 def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
