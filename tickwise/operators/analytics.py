@@ -81,7 +81,8 @@ def cross_asset_correlation(
     One row per pair ``asset_a <= asset_b`` (code point order) sharing at least
     one day, the pair of an asset with itself included.
 
-    The pairs of one day are produced blockwise: assets are hashed into
+    The daily points are checkpointed once, so the summary behind them is
+    computed a single time.  The pairs of one day are produced blockwise: assets are hashed into
     ``ceil(n / block_size)`` blocks and every day-row is sent to the block
     pairs it belongs to, so the join key is (day, block, block) rather than
     the day alone, and no single task holds all the pairs of a day.  Each pair
@@ -95,7 +96,11 @@ def cross_asset_correlation(
     )
     if assets is not None:
         points = points.where(F.col("asset").isin(list(assets)))
-    points = points.select("execution_date", "asset", F.col(metric).alias("v"))
+    # Both sides of the self-join and the asset count read the same points;
+    # checkpointing them (to the shared checkpoint folder) computes the
+    # summary once instead of three times.  The points hold one row per day
+    # and asset, small next to the layers they come from.
+    points = points.select("execution_date", "asset", F.col(metric).alias("v")).checkpoint()
 
     n_assets = points.select("asset").distinct().count()
     blocks = max(1, math.ceil(n_assets / block_size))
