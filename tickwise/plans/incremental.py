@@ -32,7 +32,7 @@ from tickwise.functions.timefmt import event_date
 from tickwise.operators.summary import KEYS, SCORE_COLUMNS, stamp, union_layers, without_news
 from tickwise.plans.daily_batch import now_utc
 from tickwise.session import ensure_utc
-from tickwise.sources.lake import LakeLayers, _as_list, read_layer
+from tickwise.sources.lake import LakeLayers, as_paths, read_layer
 
 _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -130,7 +130,7 @@ class IncrementalSummary:
 
     def _history_fingerprint(self) -> str:
         names = []
-        for path in _as_list(self.layers.history_prices) + _as_list(self.layers.history_news):
+        for path in as_paths(self.layers.history_prices) + as_paths(self.layers.history_news):
             df = _read_or_none(self.spark, path)
             names.extend(sorted(df.inputFiles()) if df is not None else [f"absent:{path}"])
         return hashlib.sha256("\n".join(names).encode()).hexdigest()
@@ -207,7 +207,7 @@ class IncrementalSummary:
         run_ts = run_ts or now_utc()
         score = self._score_column()
         for kind, paths in (("price", self.layers.stream_prices), ("news", self.layers.stream_news)):
-            for index, path in enumerate(_as_list(paths)):
+            for index, path in enumerate(as_paths(paths)):
                 self._consume_stream(kind, index, path, score)
 
         fingerprint = self._history_fingerprint()

@@ -17,7 +17,7 @@ from tickwise.functions.numeric import pearson
 from tickwise.operators.analytics import ROLLING_ROWS
 from tickwise.operators.sentiment import Lexicon
 from tickwise.plans.daily_batch import SummarySinks, run_daily_summary
-from tickwise.sources.lake import LakeLayers, _as_list
+from tickwise.sources.lake import LakeLayers, as_paths
 from tickwise.sources.topics import TopicSource
 from tickwise.streaming.ingest import run_feeds
 
@@ -53,9 +53,9 @@ def run_daily_refresh(
     run_feeds(spark, price_topic, news_topic, lexicon, price_layer, news_layer, checkpoint_root)
     enlarged = LakeLayers(
         history_prices=layers.history_prices,
-        stream_prices=_as_list(layers.stream_prices) + [price_layer],
+        stream_prices=as_paths(layers.stream_prices) + [price_layer],
         history_news=layers.history_news,
-        stream_news=_as_list(layers.stream_news) + [news_layer],
+        stream_news=as_paths(layers.stream_news) + [news_layer],
     )
     published = run_daily_summary(spark, enlarged, sinks, run_ts)
     if published is None:

@@ -7,7 +7,7 @@ not exist yet is skipped; a layer that exists but cannot be read fails the job.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,8 @@ _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 LayerPaths = str | Sequence[str] | None
 
 
-def _as_list(paths: LayerPaths) -> list[str]:
+def as_paths(paths: LayerPaths) -> list[str]:
+    """A layer's paths as a list (empty for an absent layer)."""
     if paths is None:
         return []
     if isinstance(paths, str):
@@ -33,7 +34,7 @@ def read_layer(spark: SparkSession, paths: LayerPaths) -> DataFrame | None:
     a streaming sink folder is read through its own commit log.
     """
     parts = []
-    for path in _as_list(paths):
+    for path in as_paths(paths):
         try:
             parts.append(spark.read.parquet(path))
         except AnalysisException as err:
@@ -60,7 +61,6 @@ class LakeLayers:
     stream_prices: LayerPaths = None
     history_news: LayerPaths = None
     stream_news: LayerPaths = None
-    extra: dict = field(default_factory=dict)
 
     @classmethod
     def in_folder(cls, folder: str, suffix: str = ".parquet") -> "LakeLayers":
