@@ -12,15 +12,23 @@ from tickwise.plans.reference_sql import REFERENCE_SQL
 JOBS = {name: getattr(catalog, name) for name in REFERENCE_SQL}
 
 
-def _norm(value):
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 9) + 0.0
-    return value
+def _key(row):
+    """Sort key that ignores the last digits of floats (summation order varies)."""
+    return tuple(
+        (v is None, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row
+    )
 
 
 def _sorted(rows):
-    normed = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(normed, key=lambda r: tuple((v is None, str(v)) for v in r))
+    return sorted((tuple(r) for r in rows), key=_key)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def _duckdb(folder):
@@ -40,7 +48,7 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     got = [tuple(r) for r in JOBS[name](spark, folder).collect()]
     assert len(got) == len(expected)
     for g, e in zip(_sorted(got), _sorted(expected)):
-        assert g == e
+        assert len(g) == len(e) and all(_same(x, y) for x, y in zip(g, e)), (g, e)
 
 
 def test_report_order_is_part_of_the_result(spark, data_dir):
