@@ -70,11 +70,24 @@ def price_sentiment_trend(summary: DataFrame, asset: str) -> DataFrame:
     )
 
 
+MAX_BLOCK_ASSETS = 2_000
+
+
+def _block_count(n_assets: int, n_days: int, slots: int) -> int:
+    """Blocks for the pair join: ~2 keys per slot, at most MAX_BLOCK_ASSETS per block."""
+    if n_assets == 0:
+        return 1
+    block_pairs_needed = 2 * slots / max(n_days, 1)
+    for_parallelism = math.ceil(math.sqrt(2 * block_pairs_needed)) if block_pairs_needed > 1 else 1
+    for_size = math.ceil(n_assets / MAX_BLOCK_ASSETS)
+    return max(1, min(n_assets, max(for_parallelism, for_size)))
+
+
 def cross_asset_correlation(
     summary: DataFrame,
     metric: str = "avg_price",
     assets: Sequence[str] | None = None,
-    block_size: int = 64,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Pearson correlation of a daily metric for every pair of assets.
 
@@ -82,12 +95,16 @@ def cross_asset_correlation(
     one day, the pair of an asset with itself included.
 
     The daily points are checkpointed once, so the summary behind them is
-    computed a single time.  The pairs of one day are produced blockwise: assets are hashed into
-    ``ceil(n / block_size)`` blocks and every day-row is sent to the block
+    computed a single time.  The pairs of one day are produced blockwise:
+    assets are hashed into blocks and every day-row is sent to the block
     pairs it belongs to, so the join key is (day, block, block) rather than
-    the day alone, and no single task holds all the pairs of a day.  Each pair
-    is emitted once per shared day and reduced with a map-side partial
+    the day alone, and no single task holds all the pairs of a day.  Each
+    pair is emitted once per shared day and reduced with a map-side partial
     aggregate.
+
+    Without ``block_size`` the number of blocks is chosen so that there are
+    about two join keys per task slot (more blocks replicate more rows, so
+    no more than needed) and no block holds more than ``MAX_BLOCK_ASSETS``.
     """
     if metric not in ("avg_price", "avg_sentiment"):
         raise ValueError(f"metric must be avg_price or avg_sentiment, not {metric!r}")
@@ -96,14 +113,21 @@ def cross_asset_correlation(
     )
     if assets is not None:
         points = points.where(F.col("asset").isin(list(assets)))
-    # Both sides of the self-join and the asset count read the same points;
+    # Both sides of the self-join and the size count read the same points;
     # checkpointing them (to the shared checkpoint folder) computes the
     # summary once instead of three times.  The points hold one row per day
     # and asset, small next to the layers they come from.
     points = points.select("execution_date", "asset", F.col(metric).alias("v")).checkpoint()
 
-    n_assets = points.select("asset").distinct().count()
-    blocks = max(1, math.ceil(n_assets / block_size))
+    sizes = points.agg(
+        F.count_distinct("asset").alias("assets"),
+        F.count_distinct("execution_date").alias("days"),
+    ).first()
+    if block_size is not None:
+        blocks = max(1, math.ceil(sizes.assets / block_size))
+    else:
+        slots = summary.sparkSession.sparkContext.defaultParallelism
+        blocks = _block_count(sizes.assets, sizes.days, slots)
     points = points.withColumn("blk", F.pmod(F.xxhash64("asset"), F.lit(blocks)).cast("int"))
 
     left = points.select(
