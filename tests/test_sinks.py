@@ -76,3 +76,19 @@ def test_warehouse_overwrite_round_trip(spark, scratch):
     back = read_warehouse_table(spark, url, "summary_t", props)
     assert back.count() == 3
     assert back.where("asset = 'AAA'").first().total_news_records == 3
+
+
+def test_publish_to_archive_keeps_message_identity(spark, scratch):
+    import uuid
+
+    from tickwise.sinks.topics import publish_messages
+    from tickwise.sources.topics import TopicSource, read_topic
+
+    topic = TopicSource(path=os.path.join(scratch, uuid.uuid4().hex))
+    values = spark.createDataFrame([(f'{{"n": {i}}}',) for i in range(50)], "value string").repartition(3)
+    publish_messages(values, topic)
+    publish_messages(values, topic)
+    archived = read_topic(spark, topic)
+    assert archived.count() == 100
+    assert archived.select("kafka_partition", "msg_offset").distinct().count() == 100
+    assert sorted(r.value.decode() for r in archived.collect()) == sorted([f'{{"n": {i}}}' for i in range(50)] * 2)

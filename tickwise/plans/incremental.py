@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.timefmt import event_date
 from tickwise.operators.summary import KEYS, SCORE_COLUMNS, stamp, union_layers, without_news
 from tickwise.plans.daily_batch import now_utc
+from tickwise.schemas import DAILY_SUMMARY, SUMMARY_COLUMNS
 from tickwise.session import ensure_utc
 from tickwise.sources.lake import LakeLayers, as_paths, read_layer
 
@@ -249,11 +249,6 @@ class IncrementalSummary:
         return self.read()
 
     def read(self) -> DataFrame:
-        """The summary table with its columns in the usual order."""
-        from tickwise.schemas import SUMMARY_COLUMNS
-
-        return self.spark.read.parquet(self.table_path).select(*SUMMARY_COLUMNS)
-
-
-def new_state_dir(root: str) -> str:
-    return f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+        """The summary table, with the day partition read as a date column."""
+        stored = self.spark.read.schema(DAILY_SUMMARY).parquet(self.table_path)
+        return stored.select(*SUMMARY_COLUMNS)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.schemas import TOPIC_ENVELOPE
 from tickwise.sources.topics import TopicSource
 
 
@@ -13,7 +15,8 @@ def publish_messages(messages: DataFrame, target: TopicSource, value_col: str =
 
     For Kafka the broker assigns partitions and offsets.  For an archived
     topic folder the rows are appended with the writing task as partition and
-    the row's position as offset.
+    offsets that continue after the highest offset already in the folder, so
+    (partition, offset) keeps identifying one message across publishes.
     """
     values = messages.select(F.col(value_col).cast("binary").alias("value"))
     if target.is_kafka:
@@ -24,9 +27,15 @@ def publish_messages(messages: DataFrame, target: TopicSource, value_col: str =
             .save()
         )
         return
+    try:
+        existing = messages.sparkSession.read.schema(TOPIC_ENVELOPE).parquet(target.path)
+        last = existing.agg(F.max("msg_offset")).first()[0]
+    except AnalysisException:
+        last = None
+    base = 0 if last is None else last + 1
     archived = values.select(
         F.spark_partition_id().alias("kafka_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        (F.monotonically_increasing_id() + F.lit(base)).alias("msg_offset"),
         F.current_timestamp().alias("arrived_at"),
         "value",
     )
