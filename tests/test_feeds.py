@@ -20,6 +20,7 @@ def _messages(spark, values):
 
 
 def test_decode_prices_keeps_bad_messages_as_nulls(spark):
+    # Made-up messages for the test, several deliberately malformed.
     values = [
         '{"asset":"AAA","price":101.5,"timestamp":"2024-01-02 09:30:00"}',
         '{"asset":"AAA","price":1.0,"timestamp":"2024-01-01T23:30:00-05:00"}',
@@ -46,6 +47,7 @@ def test_decode_prices_keeps_bad_messages_as_nulls(spark):
 
 
 def test_decode_news_fields(spark):
+    # Made-up messages for the test; the second is deliberately truncated.
     values = ['{"asset":"AAA","title":"  Good  ","publisher":"Desk","timestamp":"2024-01-02 09:30:00"}', "{"]
     got = [tuple(r) for r in decode_news(_messages(spark, values)).collect()]
     assert got[0] == ("AAA", "  Good  ", "Desk", "2024-01-02 09:30:00", dt.datetime(2024, 1, 2, 9, 30))
@@ -53,6 +55,7 @@ def test_decode_news_fields(spark):
 
 
 def test_quarantine_status_order(spark):
+    # Made-up messages for the test, one per validation outcome.
     values = [
         "{bad",
         '{"asset":"","price":1.0,"timestamp":"2024-01-02 09:30:00"}',

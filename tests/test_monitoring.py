@@ -14,6 +14,7 @@ def _messages(spark, rows):
 
 
 def test_late_arrivals(spark):
+    # Made-up price messages for the test, including junk timestamps.
     rows = [
         (dt.datetime(2024, 3, 2, 0, 0, 30), '{"asset":"A","price":1,"timestamp":"2024-03-01 23:59:59"}'),
         (dt.datetime(2024, 3, 4, 1, 0, 0), '{"asset":"A","price":1,"timestamp":"2024-03-01 12:00:00.5"}'),
@@ -33,6 +34,7 @@ def test_late_arrivals(spark):
 
 
 def test_headline_sightings(spark):
+    # Made-up headline messages for the test; the last is deliberately broken.
     rows = [
         (dt.datetime(2024, 3, 2, 1), '{"asset":"A","title":"Up","publisher":"W","timestamp":"t1"}'),
         (dt.datetime(2024, 3, 2, 3), '{"asset":"A","title":"Up","publisher":"W","timestamp":"t1"}'),
