@@ -60,11 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
     """Use ``fallback`` as the checkpoint folder only when none is configured."""
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return
-    spark.sparkContext.setCheckpointDir(fallback)
+    if not has_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
