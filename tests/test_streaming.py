@@ -165,3 +165,26 @@ def test_quarantine_routes_each_message_once(spark, data_dir, run_dir):
     ok = checked.where("status = 'ok'").count()
     assert spark.read.parquet(f"{run_dir}/layer").count() == ok
     assert spark.read.parquet(f"{run_dir}/quarantine/rejected").count() == 16000 - ok
+
+
+def test_feeds_stop_together_when_one_fails(spark, data_dir, run_dir):
+    tables = f"{data_dir}/sf0.001"
+    os.makedirs(f"{run_dir}/prices_topic")
+    with open(f"{run_dir}/prices_topic/part-000.parquet", "wb") as out:
+        out.write(b"not parquet at all")  # made-up corrupted file for the test
+    news = _split(f"{tables}/headline_messages.parquet", f"{run_dir}/news_topic", 1)
+    _deliver(news, 1)
+    lexicon = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
+    with pytest.raises(RuntimeError, match="failed"):
+        run_feeds(
+            spark,
+            TopicSource(path=f"{run_dir}/prices_topic"),
+            TopicSource(path=f"{run_dir}/news_topic", max_files_per_trigger=1),
+            lexicon,
+            f"{run_dir}/stream_prices",
+            f"{run_dir}/stream_news",
+            f"{run_dir}/checkpoints",
+            available_now=False,
+            interval="1 second",
+        )
+    assert not [q for q in spark.streams.active]

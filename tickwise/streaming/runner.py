@@ -45,7 +45,11 @@ def await_all(spark: SparkSession, running: Sequence[StreamingQuery]) -> None:
     """
     pending = list(running)
     while pending:
-        spark.streams.awaitAnyTermination()
+        try:
+            spark.streams.awaitAnyTermination()
+        except Exception as failure:
+            _stop(pending)
+            raise RuntimeError(f"a streaming query failed: {failure}") from failure
         spark.streams.resetTerminated()
         for query in list(pending):
             if query.isActive:
@@ -53,6 +57,11 @@ def await_all(spark: SparkSession, running: Sequence[StreamingQuery]) -> None:
             pending.remove(query)
             error = query.exception()
             if error is not None:
-                for other in pending:
-                    other.stop()
+                _stop(pending)
                 raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+
+
+def _stop(queries: Sequence[StreamingQuery]) -> None:
+    for query in queries:
+        if query.isActive:
+            query.stop()
