@@ -188,3 +188,16 @@ def test_feeds_stop_together_when_one_fails(spark, data_dir, run_dir):
             interval="1 second",
         )
     assert not [q for q in spark.streams.active]
+
+
+def test_headline_dedup_with_bounded_state(spark, data_dir, run_dir):
+    tables = f"{data_dir}/sf0.001"
+    lexicon = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
+    source = TopicSource(path=tables, glob="headline_messages.parquet")
+    start_headline_dedup(
+        spark, source, lexicon, f"{run_dir}/dedup", f"{run_dir}/ck", forget_after="3650 days"
+    ).awaitTermination()
+    landed = spark.read.parquet(f"{run_dir}/dedup")
+    keys = ["asset", "title", "publisher", "timestamp"]
+    assert landed.count() == landed.select(keys).distinct().count()
+    assert "arrived_at" not in landed.columns

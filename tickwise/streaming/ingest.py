@@ -126,17 +126,31 @@ def start_headline_dedup(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
+    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Land each distinct headline once, however far apart its sightings arrive.
 
-    A headline is the exact (asset, title, publisher, timestamp).  The keys
-    seen so far live in the query's state store, with no watermark, because
-    a headline may be re-sent at any later time; use the RocksDB state store
-    provider so that state can exceed memory.
+    A headline is the exact (asset, title, publisher, timestamp).  By default
+    the keys seen so far live in the query's state store with no watermark,
+    because a headline may be re-sent at any later time; use the RocksDB state
+    store provider so that state can exceed memory.
+
+    ``forget_after`` (for example ``"7 days"``) bounds that state instead: the
+    watermark is put on arrival time and a key is forgotten once no sighting
+    of it has arrived for that long, so a headline re-sent after a longer
+    silence lands again.
     """
-    rows = news_rows(read_topic_stream(spark, source), lexicon).where(F.col("title").isNotNull())
-    distinct = rows.dropDuplicates(HEADLINE_KEY)
-    return append_parquet(distinct, layer_path, checkpoint, available_now, interval)
+    decoded = decode_news(read_topic_stream(spark, source), keep=["arrived_at"])
+    rows = decoded.withColumn("sentiment_polarity", lexicon.expression("title")).where(
+        F.col("title").isNotNull()
+    )
+    if forget_after:
+        distinct = rows.withWatermark("arrived_at", forget_after).dropDuplicatesWithinWatermark(
+            HEADLINE_KEY
+        )
+    else:
+        distinct = rows.dropDuplicates(HEADLINE_KEY)
+    return append_parquet(distinct.drop("arrived_at"), layer_path, checkpoint, available_now, interval)
 
 
 def _start_keyed(
