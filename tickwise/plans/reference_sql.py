@@ -182,6 +182,43 @@ SELECT snapshot_id, asset, chosen_price, source,
 FROM p
 """
 
+QUOTE_POLL_PUBLISH_SQL = f"""
+WITH resolved AS ({QUOTE_PRICE_SOURCE_SQL}),
+ticks AS (
+    SELECT r.snapshot_id, r.asset,
+           CAST(round(CAST(r.chosen_price AS DECIMAL(38, 6)), 2) AS DOUBLE) AS price,
+           strftime(q.polled_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS timestamp
+    FROM resolved r JOIN quote_snapshots q USING (snapshot_id)
+    WHERE r.usable
+)
+SELECT snapshot_id, asset, price, timestamp,
+       CAST(to_json(struct_pack(asset := asset, price := price, timestamp := timestamp)) AS VARCHAR) AS value
+FROM ticks
+"""
+
+NEWS_POLL_PUBLISH_SQL = """
+WITH items AS (
+    SELECT response_id, asset, polled_at, pos, items[pos] AS item
+    FROM (SELECT response_id, asset, polled_at, items,
+                 unnest(range(1, least(len(items), 5) + 1)) AS pos
+          FROM feed_responses)
+), fields AS (
+    SELECT response_id, CAST(pos AS INTEGER) AS position, asset,
+           coalesce(nullif(item.content.title, ''), item.title) AS title,
+           coalesce(nullif(item.content.provider.displayName, ''), item.publisher, 'Unknown') AS publisher,
+           coalesce(
+               nullif(item.content.pubDate, ''),
+               CASE WHEN item.providerPublishTime <> 0
+                    THEN strftime(to_timestamp(item.providerPublishTime) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') END,
+               strftime(polled_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S')) AS timestamp
+    FROM items
+)
+SELECT response_id, position, asset, title, publisher, timestamp,
+       CAST(to_json(struct_pack(asset := asset, title := title, publisher := publisher, timestamp := timestamp))
+            AS VARCHAR) AS value
+FROM fields WHERE title IS NOT NULL AND title <> ''
+"""
+
 DAILY_BAR_RETURNS_SQL = """
 WITH b AS (
     SELECT asset, bar_date, close,
@@ -439,4 +476,6 @@ REFERENCE_SQL = {
     "end_to_end_daily_refresh": END_TO_END_DAILY_REFRESH_SQL,
     "price_sentiment_trend": PRICE_SENTIMENT_TREND_SQL,
     "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
+    "quote_poll_publish": QUOTE_POLL_PUBLISH_SQL,
+    "news_poll_publish": NEWS_POLL_PUBLISH_SQL,
 }
