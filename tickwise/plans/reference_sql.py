@@ -278,6 +278,28 @@ lex AS (
 # Tokens: maximal runs of Unicode letters, marks, digits and apostrophes.
 _TOKEN = r"[\p{L}\p{M}\p{N}'']+"
 
+NEWS_HISTORY_BACKFILL_SQL = """
+WITH kept AS (
+    SELECT asset, bar_date, close,
+           lag(close) OVER (PARTITION BY asset ORDER BY bar_date, close) AS prev
+    FROM daily_bars
+    WHERE close IS NOT NULL AND NOT isnan(close)
+      AND bar_date >= DATE '2024-04-01' - INTERVAL 90 DAY AND bar_date < DATE '2024-04-01'
+), scored AS (
+    SELECT asset, bar_date,
+           greatest(least(15 * CASE WHEN prev IS NULL OR prev = 0 THEN 0.0 ELSE close / prev - 1 END,
+                          0.95), -0.95) AS base,
+           (CAST(('0x' || substr(md5(concat_ws('|', '0', asset, CAST(bar_date AS VARCHAR))), 1, 8)) AS BIGINT)
+              / 4294967296.0 * 2 - 1) * 0.1 AS noise
+    FROM kept
+)
+SELECT asset, 'Market report for ' || asset || ' - Daily trend analysis' AS title,
+       'Financial Market News' AS publisher,
+       strftime(bar_date, '%Y-%m-%d') || ' 00:00:00' AS timestamp,
+       greatest(least(round(base + noise, 2), 1.0), -1.0) AS sentiment_polarity
+FROM scored
+"""
+
 HEADLINE_SCORE_SQL = (
     "WITH src AS (SELECT asset, title, timestamp, "
     "CAST(sentiment_polarity AS DOUBLE) AS landed_polarity FROM stream_news),"
@@ -478,4 +500,5 @@ REFERENCE_SQL = {
     "quarantine_by_reason": QUARANTINE_BY_REASON_SQL,
     "quote_poll_publish": QUOTE_POLL_PUBLISH_SQL,
     "news_poll_publish": NEWS_POLL_PUBLISH_SQL,
+    "news_history_backfill": NEWS_HISTORY_BACKFILL_SQL,
 }
