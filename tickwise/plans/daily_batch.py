@@ -47,7 +47,10 @@ def compute_summary(
 ) -> DataFrame | None:
     """The stamped summary over the four layers (lazy), or None without prices."""
     ensure_utc(spark)
-    parts = read_layers(spark, layers)
+    return _summary_of(read_layers(spark, layers), run_ts)
+
+
+def _summary_of(parts: dict, run_ts: dt.datetime | None) -> DataFrame | None:
     return summary_of_layers(
         parts["history_prices"],
         parts["stream_prices"],
@@ -57,12 +60,6 @@ def compute_summary(
     )
 
 
-def has_prices(spark: SparkSession, layers: LakeLayers) -> bool:
-    parts = read_layers(spark, layers)
-    prices = union_layers(parts["history_prices"], parts["stream_prices"])
-    return prices is not None and not prices.isEmpty()
-
-
 def publish_summary(spark: SparkSession, summary: DataFrame, sinks: SummarySinks) -> DataFrame:
     """Write ``summary`` to the lake, then the warehouse and index from that copy."""
     overwrite_parquet(summary, sinks.parquet_path)
@@ -88,9 +85,11 @@ def run_daily_summary(
     """Rebuild and publish the daily summary; None (nothing written) without prices.
 
     An absent layer is skipped; a layer that exists but cannot be read fails
-    the job before anything is written.
+    the job before anything is written.  Each layer is listed once.
     """
-    if not has_prices(spark, layers):
+    ensure_utc(spark)
+    parts = read_layers(spark, layers)
+    prices = union_layers(parts["history_prices"], parts["stream_prices"])
+    if prices is None or prices.isEmpty():
         return None
-    summary = compute_summary(spark, layers, run_ts)
-    return publish_summary(spark, summary, sinks)
+    return publish_summary(spark, _summary_of(parts, run_ts), sinks)

@@ -13,12 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC rendering of times, adaptive execution for
-# partition coalescing and skewed joins, and a state store that can spill to
+# partition coalescing and skewed joins (set spark.sql.shuffle.partitions for
+# the largest shuffle, about its bytes / 128 MB; adaptive execution merges the
+# small ones down to the advisory size), and a state store that can spill to
 # disk (headline dedup keeps every headline it has seen).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
