@@ -15,7 +15,7 @@ JOBS = {name: getattr(catalog, name) for name in REFERENCE_SQL}
 def _key(row):
     """Sort key that ignores the last digits of floats (summation order varies)."""
     return tuple(
-        (v is None, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row
+        (v is None, f"{v + 0.0:.6g}" if isinstance(v, float) else str(v)) for v in row
     )
 
 

@@ -296,7 +296,7 @@ WITH kept AS (
 SELECT asset, 'Market report for ' || asset || ' - Daily trend analysis' AS title,
        'Financial Market News' AS publisher,
        strftime(bar_date, '%Y-%m-%d') || ' 00:00:00' AS timestamp,
-       greatest(least(round(base + noise, 2), 1.0), -1.0) AS sentiment_polarity
+       greatest(least(round(base + noise, 2) + 0.0, 1.0), -1.0) AS sentiment_polarity
 FROM scored
 """
 
