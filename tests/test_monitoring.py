@@ -82,9 +82,14 @@ def test_lexicon_fit_generalises_to_held_out_headlines(spark, data_dir):
     test = news.join(held_out, "title", "left_semi").withColumn("landed", F.col("sentiment_polarity").cast("double"))
     lexicon = Lexicon(spark.read.parquet(f"{data_dir}/sf0.01/sentiment_lexicon.parquet"))
     learned = Lexicon(fit_lexicon(train, lexicon))
-    scored = score_headlines(test, learned, out_col="fitted")
-    fitted_corr = scored.select(F.corr("fitted", "landed")).first()[0]
-    assert fitted_corr > 0.5
-    abs_err = scored.select(F.avg(F.abs(F.col("fitted") - F.col("landed")))).first()[0]
-    baseline = test.select(F.avg(F.abs(F.col("landed")))).first()[0]
-    assert abs_err < baseline
+
+    def quality(lex):
+        scored = score_headlines(test, lex, out_col="fitted")
+        return scored.agg(
+            F.corr("fitted", "landed"), F.avg(F.abs(F.col("fitted") - F.col("landed")))
+        ).first()
+
+    fitted_corr, fitted_error = quality(learned)
+    _, hand_error = quality(lexicon)
+    assert fitted_corr > 0.9
+    assert fitted_error < hand_error

@@ -131,37 +131,89 @@ def fit_lexicon(
     lexicon: Lexicon,
     score_col: str = "sentiment_polarity",
     min_support: int = 5,
-    prior: float = 5.0,
+    min_shift: float = 0.2,
+    iterations: int = 10,
+    step: float = 0.5,
 ) -> DataFrame:
-    """Learn a polarity per token from headlines and their existing scores.
-
-    Each distinct (title, score) pair counts once, so a headline seen in many
-    polls does not outweigh the rest.  A token's weight is the mean score of
-    the headlines containing it, shrunk towards 0 by ``prior`` pseudo-counts
-    (``n / (n + prior) * mean``); tokens in fewer than ``min_support``
-    headlines are left out.  Negators of the given lexicon are kept as
-    negators and never get a weight.  Returns ``term, polarity, is_negator,
-    support`` in the lexicon's own layout.
+    """Learn term polarities so that lexicon scoring reproduces existing scores.
+
+    Each distinct (title, score) headline counts once, so a headline seen in
+    many polls does not outweigh the rest.  The vocabulary is the lexicon's
+    scored terms plus every token found in at least ``min_support`` headlines
+    whose mean score differs from the overall mean by ``min_shift`` or more.
+    Starting from the lexicon's polarities (new tokens from their mean
+    score), each iteration scores every headline with the current weights
+    under the scoring rule (mean of hits, ``-0.5`` after a negator) and moves
+    each weight against the mean error of the headlines it occurs in, damped
+    by ``step``.  The weights are checkpointed every iteration, which keeps
+    the plan short.  Negators stay negators.  Returns ``term, polarity,
+    is_negator, support`` in the lexicon's own layout.
     """
     pairs = (
-        headlines.select(F.col("title"), F.col(score_col).cast("double").alias("y"))
+        headlines.select("title", F.col(score_col).cast("double").alias("y"))
         .where(F.col("title").isNotNull() & F.col("y").isNotNull() & ~F.isnan("y"))
         .dropDuplicates(["title", "y"])
+        .withColumn("headline", F.xxhash64("title", "y"))
     )
-    tokens = pairs.select(F.explode(F.array_distinct(tokenize("title"))).alias("term"), "y")
-    negators = lexicon.table.where("is_negator").select("term")
-    stats = (
-        tokens.join(negators, on="term", how="left_anti")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("support"), F.avg("y").alias("mean"))
-        .where(F.col("support") >= min_support)
+    negators = lexicon.table.where("is_negator").select("term", F.lit(True).alias("negator"))
+    order = Window.partitionBy("headline").orderBy("pos")
+    tokens = (
+        pairs.select("headline", "y", F.posexplode(tokenize("title")).alias("pos", "term"))
+        .join(negators, on="term", how="left")
+        .withColumn("after_negator", F.coalesce(F.lag("negator").over(order), F.lit(False)))
+        .where(F.col("negator").isNull())
+        .drop("negator")
+        .checkpoint()
     )
-    weight = F.col("mean") * F.col("support") / (F.col("support") + F.lit(prior))
-    learned = stats.select(
+
+    support = tokens.groupBy("term").agg(
+        F.count_distinct("headline").alias("support"), F.avg("y").alias("mean")
+    )
+    overall = pairs.agg(F.avg("y")).first()[0] or 0.0
+    known = lexicon.table.where(~F.col("is_negator") & F.col("polarity").isNotNull()).select(
+        "term", F.col("polarity").alias("w")
+    )
+    candidates = support.where(
+        (F.col("support") >= min_support) & (F.abs(F.col("mean") - F.lit(overall)) >= min_shift)
+    ).select("term", F.col("mean").alias("w"))
+    weights = known.unionByName(candidates.join(known, on="term", how="left_anti")).checkpoint()
+
+    # Hash-partition the hits by headline once: the checkpoint keeps that
+    # partitioning, so the per-headline sums below need no shuffle and each
+    # iteration exchanges only the per-term aggregates.
+    by_headline = Window.partitionBy("headline")
+    hits = (
+        tokens.join(weights.select("term"), on="term")
+        .select(
+            "headline",
+            "y",
+            "term",
+            F.when(F.col("after_negator"), F.lit(NEGATED_WEIGHT)).otherwise(F.lit(1.0)).alias("c"),
+        )
+        .repartition("headline")
+        .withColumn("k", F.count(F.lit(1)).over(by_headline))
+        .checkpoint()
+    )
+
+    for _ in range(iterations):
+        valued = hits.join(weights, on="term").withColumn(
+            "total", F.sum(F.col("c") * F.col("w")).over(by_headline)
+        )
+        error = F.col("total") / F.col("k") - F.col("y")
+        moved = valued.groupBy("term").agg(
+            (F.first("w") - F.lit(step) * F.avg(error / F.col("c"))).alias("w")
+        )
+        weights = (
+            moved.select("term", clamp(F.col("w"), -1.0, 1.0).alias("w"))
+            .unionByName(weights.join(moved, on="term", how="left_anti"))
+            .checkpoint()
+        )
+
+    learned = weights.join(support.select("term", "support"), on="term", how="left").select(
         "term",
-        clamp(weight, -1.0, 1.0).alias("polarity"),
+        F.col("w").alias("polarity"),
         F.lit(False).alias("is_negator"),
-        F.col("support").cast("long").alias("support"),
+        F.coalesce("support", F.lit(0)).cast("long").alias("support"),
     )
     kept_negators = negators.select(
         "term",
