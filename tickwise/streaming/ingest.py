@@ -44,6 +44,7 @@ def start_price_ingest(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
+    """Land the price topic in ``layer_path``, one row per message, exactly once."""
     rows = price_rows(read_topic_stream(spark, source))
     return append_parquet(rows, layer_path, checkpoint, available_now, interval)
 
@@ -57,6 +58,7 @@ def start_news_ingest(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
+    """Land the headline topic, scored, in ``layer_path``, one row per message."""
     if lexicon.can_inline:
         rows = news_rows(read_topic_stream(spark, source), lexicon)
         return append_parquet(rows, layer_path, checkpoint, available_now, interval)
