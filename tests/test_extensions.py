@@ -69,3 +69,43 @@ def test_news_ingest_with_a_large_lexicon(spark, data_dir, scratch, monkeypatch)
     a = sorted((r.title or "", round(r.sentiment_polarity, 12)) for r in landed.collect())
     b = sorted((r.title or "", round(r.sentiment_polarity, 12)) for r in expected.collect())
     assert a == b
+
+
+def test_live_daily_sentiment_with_a_large_lexicon(spark, data_dir, scratch, monkeypatch):
+    import os
+    import uuid
+
+    from tickwise.streaming.ingest import DAY_KEYS, start_daily_sentiment
+    from tickwise.streaming.keyed_table import KeyedTable
+
+    tables = f"{data_dir}/odd"
+    run = os.path.join(scratch, uuid.uuid4().hex)
+    source = TopicSource(path=tables, glob="headline_messages.parquet")
+    small = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
+    inline_table = KeyedTable(f"{run}/inline", DAY_KEYS)
+    start_daily_sentiment(spark, source, small, inline_table, f"{run}/ck-inline").awaitTermination()
+
+    monkeypatch.setattr(sentiment, "INLINE_TERM_LIMIT", 10)
+    big = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
+    merged_table = KeyedTable(f"{run}/merged", DAY_KEYS)
+    import pyarrow.parquet as pq
+
+    messages = pq.read_table(f"{tables}/headline_messages.parquet")
+    os.makedirs(f"{run}/topic")
+    step = -(-messages.num_rows // 3)
+    for part in range(3):
+        pq.write_table(messages.slice(part * step, step), f"{run}/topic/part-{part}.parquet")
+        start_daily_sentiment(
+            spark, TopicSource(path=f"{run}/topic"), big, merged_table, f"{run}/ck-merged"
+        ).awaitTermination()
+    merged_table.compact(spark)
+    start_daily_sentiment(spark, TopicSource(path=f"{run}/topic"), big, merged_table, f"{run}/ck-merged").awaitTermination()
+
+    def rows(table):
+        return {(r.execution_date, r.asset): (r.avg_sentiment, r.total_news_records) for r in table.read(spark).collect()}
+
+    expected, got = rows(inline_table), rows(merged_table)
+    assert got.keys() == expected.keys()
+    for key, (avg, n) in expected.items():
+        assert got[key][1] == n
+        assert math.isclose(got[key][0], avg, abs_tol=1e-9)

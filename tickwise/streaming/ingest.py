@@ -200,7 +200,16 @@ def start_daily_sentiment(
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep per-day lexicon sentiment per asset current; every sighting counts."""
+    """Keep per-day lexicon sentiment per asset current; every sighting counts.
+
+    An inline-size lexicon scores inside a stateful streaming aggregate.  A
+    larger one is applied per micro-batch with a join, and each batch's sums
+    are merged with the table as it stood before that batch.
+    """
+    if not lexicon.can_inline:
+        return _start_daily_sentiment_merged(
+            spark, source, lexicon, table, checkpoint, available_now, interval
+        )
     rows = news_rows(read_topic_stream(spark, source), lexicon)
     daily = rows.select(
         event_date("timestamp").alias("execution_date"), "asset", "sentiment_polarity"
@@ -212,6 +221,54 @@ def start_daily_sentiment(
     return _start_keyed(aggregate, table, checkpoint, available_now, interval)
 
 
+def _start_daily_sentiment_merged(
+    spark: SparkSession,
+    source: TopicSource,
+    lexicon: Lexicon,
+    table: KeyedTable,
+    checkpoint: str,
+    available_now: bool,
+    interval: str | None,
+) -> StreamingQuery:
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        scored = score_headlines(decode_news(batch), lexicon)
+        part = (
+            scored.select(event_date("timestamp").alias("execution_date"), "asset", "sentiment_polarity")
+            .groupBy(*DAY_KEYS)
+            .agg(F.sum("sentiment_polarity").alias("s"), F.count(F.lit(1)).alias("n"))
+        )
+        before = table.read(spark, before_epoch=epoch_id)
+        if before is None:
+            merged = part.select(*DAY_KEYS, F.col("s"), F.col("n"))
+        else:
+            old = before.select(
+                *[F.col(k).alias(f"old_{k}") for k in DAY_KEYS],
+                (F.col("avg_sentiment") * F.col("total_news_records")).alias("old_s"),
+                F.col("total_news_records").alias("old_n"),
+            )
+            on = [part[k].eqNullSafe(old[f"old_{k}"]) for k in DAY_KEYS]
+            merged = part.join(old, on=on, how="left").select(
+                *DAY_KEYS,
+                (F.col("s") + F.coalesce("old_s", F.lit(0.0))).alias("s"),
+                (F.col("n") + F.coalesce("old_n", F.lit(0))).alias("n"),
+            )
+        table.write_batch(
+            merged.select(
+                *DAY_KEYS,
+                (F.col("s") / F.col("n")).alias("avg_sentiment"),
+                F.col("n").alias("total_news_records"),
+            ),
+            epoch_id,
+        )
+
+    writer = (
+        read_topic_stream(spark, source)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, available_now, interval).start()
+
+
 __all__ = [
     "await_all",
     "news_rows",

@@ -49,11 +49,17 @@ class KeyedTable:
         ).first()
         return row.snap, row.last
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """The current table: for every key, the row of the latest epoch."""
+    def read(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame | None:
+        """The current table: for every key, the row of the latest epoch.
+
+        With ``before_epoch``, the table as it stood before that epoch (a
+        replayed micro-batch merges with this, so it never counts itself).
+        """
         stored = self._stored(spark)
         if stored is None:
             return None
+        if before_epoch is not None:
+            stored = stored.where(F.col("epoch") < before_epoch)
         snapshot, _ = self._epochs(stored)
         if snapshot is not None:
             stored = stored.where(
