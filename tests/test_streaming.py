@@ -201,3 +201,18 @@ def test_headline_dedup_with_bounded_state(spark, data_dir, run_dir):
     keys = ["asset", "title", "publisher", "timestamp"]
     assert landed.count() == landed.select(keys).distinct().count()
     assert "arrived_at" not in landed.columns
+
+
+def test_feeds_run_again_after_a_failure(spark, data_dir, run_dir):
+    tables = f"{data_dir}/sf0.001"
+    os.makedirs(f"{run_dir}/bad_topic")
+    with open(f"{run_dir}/bad_topic/part-000.parquet", "wb") as out:
+        out.write(b"not parquet at all")  # made-up corrupted file for the test
+    lexicon = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
+    good_news = TopicSource(path=tables, glob="headline_messages.parquet")
+    with pytest.raises(RuntimeError):
+        run_feeds(spark, TopicSource(path=f"{run_dir}/bad_topic"), good_news, lexicon,
+                  f"{run_dir}/p1", f"{run_dir}/n1", f"{run_dir}/ck1")
+    run_feeds(spark, TopicSource(path=tables, glob="quote_messages.parquet"), good_news, lexicon,
+              f"{run_dir}/p2", f"{run_dir}/n2", f"{run_dir}/ck2")
+    assert spark.read.parquet(f"{run_dir}/p2").count() == 1600

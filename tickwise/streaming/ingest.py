@@ -117,7 +117,7 @@ def run_feeds(
         start_price_ingest(spark, price_source, price_layer, f"{root}/prices", available_now, interval),
         start_news_ingest(spark, news_source, lexicon, news_layer, f"{root}/news", available_now, interval),
     ]
-    await_all(spark, queries)
+    await_all(queries)
 
 
 def start_headline_dedup(

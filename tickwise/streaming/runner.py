@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -37,28 +37,25 @@ def append_parquet(
     return with_trigger(writer, available_now, interval).start()
 
 
-def await_all(spark: SparkSession, running: Sequence[StreamingQuery]) -> None:
+def await_all(running: Sequence[StreamingQuery], poll_seconds: int = 1) -> None:
     """Wait until every query has stopped; when one fails, stop the rest and raise.
 
     Drained (``availableNow``) queries stop on their own; continuous ones run
-    until one of them fails or is stopped.
+    until one of them fails or is stopped.  Only these queries are watched,
+    so other queries of the session (and their past failures) do not matter.
     """
     pending = list(running)
     while pending:
-        try:
-            spark.streams.awaitAnyTermination()
-        except Exception as failure:
-            _stop(pending)
-            raise RuntimeError(f"a streaming query failed: {failure}") from failure
-        spark.streams.resetTerminated()
         for query in list(pending):
-            if query.isActive:
-                continue
-            pending.remove(query)
-            error = query.exception()
-            if error is not None:
+            try:
+                stopped = query.awaitTermination(poll_seconds)
+            except Exception as failure:
                 _stop(pending)
-                raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+                raise RuntimeError(
+                    f"streaming query {query.name or query.id} failed: {failure}"
+                ) from failure
+            if stopped or not query.isActive:
+                pending.remove(query)
 
 
 def _stop(queries: Sequence[StreamingQuery]) -> None:
