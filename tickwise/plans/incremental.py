@@ -129,11 +129,22 @@ class IncrementalSummary:
         query.awaitTermination()
 
     def _history_fingerprint(self) -> str:
-        names = []
+        """Path, size and modification time of every history file.
+
+        A backfill that rewrites a file under the same name still changes its
+        size or time, so a replaced layer is always noticed.
+        """
+        entries = []
         for path in as_paths(self.layers.history_prices) + as_paths(self.layers.history_news):
             df = _read_or_none(self.spark, path)
-            names.extend(sorted(df.inputFiles()) if df is not None else [f"absent:{path}"])
-        return hashlib.sha256("\n".join(names).encode()).hexdigest()
+            if df is None:
+                entries.append(f"absent:{path}")
+                continue
+            files = df.select(
+                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
+            ).distinct()
+            entries.extend(sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files.collect()))
+        return hashlib.sha256("\n".join(entries).encode()).hexdigest()
 
     def _stored_fingerprint(self) -> str | None:
         try:
