@@ -9,6 +9,7 @@ its previous content, so a rerun or a retry never adds rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,18 +62,30 @@ def _summary_of(parts: dict, run_ts: dt.datetime | None) -> DataFrame | None:
 
 
 def publish_summary(spark: SparkSession, summary: DataFrame, sinks: SummarySinks) -> DataFrame:
-    """Write ``summary`` to the lake, then the warehouse and index from that copy."""
+    """Write ``summary`` to the lake, then the warehouse and index from that copy.
+
+    The warehouse write and the index delivery read the same written copy and
+    do not depend on each other, so they run as two concurrent Spark jobs; if
+    either fails, the job fails.
+    """
     overwrite_parquet(summary, sinks.parquet_path)
     published = spark.read.parquet(sinks.parquet_path)
-    if sinks.jdbc_url:
+
+    def to_warehouse() -> None:
         overwrite_warehouse_table(published, sinks.jdbc_url, sinks.jdbc_table, sinks.jdbc_properties)
-    if sinks.search_endpoint:
+
+    def to_index() -> None:
         documents = search_documents(published, sinks.search_index)
         delivered = deliver_bulk(documents, sinks.search_endpoint, sinks.search_batch_documents)
         total = delivered.agg(F.sum("documents")).first()[0] or 0
         expected = published.count()
         if total != expected:
             raise RuntimeError(f"indexed {total} documents, expected {expected}")
+
+    steps = [step for step, wanted in ((to_warehouse, sinks.jdbc_url), (to_index, sinks.search_endpoint)) if wanted]
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
     return published
 
 
