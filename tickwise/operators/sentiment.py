@@ -132,8 +132,8 @@ def fit_lexicon(
     score_col: str = "sentiment_polarity",
     min_support: int = 5,
     min_shift: float = 0.2,
-    iterations: int = 10,
-    step: float = 0.5,
+    iterations: int = 6,
+    step: float = 0.7,
 ) -> DataFrame:
     """Learn term polarities so that lexicon scoring reproduces existing scores.
 
