@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 import tickwise.operators.sentiment as sentiment
