@@ -97,3 +97,27 @@ def test_daily_kpis(spark):
     got = {r.execution_date: tuple(r)[1:] for r in daily_kpis(_summary(spark, rows)).collect()}
     assert got[D] == (2, 6, 4, 0.75)
     assert got[D + dt.timedelta(days=1)] == (1, 1, 0, None)
+
+
+def test_asset_pivot_matches_the_summary_cell_by_cell(spark):
+    from tickwise.operators.analytics import asset_pivot
+
+    rows = [
+        (D, "A", 1, 10.0, None, None),
+        (D, "B", 1, 20.0, None, None),
+        (D + dt.timedelta(days=1), "A", 1, 11.0, None, None),
+        (D + dt.timedelta(days=1), "C", 1, 99.0, None, None),
+        (None, "A", 1, 5.0, None, None),
+        (D, None, 1, 7.0, None, None),
+    ]
+    summary = _summary(spark, rows)
+    pivot = asset_pivot(summary, "avg_price", ["A", "B", "Z"])
+    assert pivot.columns == ["execution_date", "A", "B", "Z"]
+    got = {r.execution_date: (r.A, r.B, r.Z) for r in pivot.collect()}
+    expected = {}
+    for day, asset, _, price, _, _ in rows:
+        if day is None or asset not in ("A", "B", "Z"):
+            expected.setdefault(day, {}) if day is not None else None
+            continue
+        expected.setdefault(day, {})[asset] = price
+    assert got == {day: (cells.get("A"), cells.get("B"), cells.get("Z")) for day, cells in expected.items()}
