@@ -116,8 +116,9 @@ def test_asset_pivot_matches_the_summary_cell_by_cell(spark):
     got = {r.execution_date: (r.A, r.B, r.Z) for r in pivot.collect()}
     expected = {}
     for day, asset, _, price, _, _ in rows:
-        if day is None or asset not in ("A", "B", "Z"):
-            expected.setdefault(day, {}) if day is not None else None
+        if day is None:
             continue
-        expected.setdefault(day, {})[asset] = price
+        cells = expected.setdefault(day, {})
+        if asset in ("A", "B", "Z"):
+            cells[asset] = price
     assert got == {day: (cells.get("A"), cells.get("B"), cells.get("Z")) for day, cells in expected.items()}
