@@ -89,3 +89,30 @@ def quarantine_counts(checked: DataFrame) -> DataFrame:
         .groupBy("execution_date", "asset", "status")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
+
+
+def symbol_case_variants(history_prices: DataFrame, stream_prices: DataFrame) -> DataFrame:
+    """Symbols written in more than one letter case, with price rows per spelling.
+
+    Assets compare exactly, so ``qvx-usd`` and ``QVX-USD`` form separate
+    summary groups; this lists every spelling of each symbol that has more
+    than one (``canonical`` is the upper-cased symbol), per layer, with its
+    number of rows.  The counting is a partial aggregate, and the variants
+    are found among the aggregated rows, so a symbol with most of the rows
+    costs no more than any other.
+    """
+    layers = history_prices.select("asset", F.lit("history").alias("layer")).unionByName(
+        stream_prices.select("asset", F.lit("stream").alias("layer"))
+    )
+    counts = (
+        layers.where(F.col("asset").isNotNull())
+        .groupBy(F.upper("asset").alias("canonical"), "asset", "layer")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    spellings = (
+        counts.groupBy("canonical")
+        .agg(F.count_distinct("asset").alias("spellings"))
+        .where(F.col("spellings") > 1)
+        .select("canonical")
+    )
+    return counts.join(spellings, on="canonical", how="left_semi")

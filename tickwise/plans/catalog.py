@@ -230,6 +230,13 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def symbol_case_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols landed in more than one letter case, with rows per spelling and layer."""
+    return monitoring.symbol_case_variants(
+        _table(spark, folder, "history_prices"), _table(spark, folder, "stream_prices")
+    )
+
+
 def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of price messages per validation status and asset."""
     checked = feeds.quarantine_status(_messages(spark, folder, "quote_messages"))

@@ -474,6 +474,21 @@ ORDER BY execution_date DESC NULLS FIRST
 """
 )
 
+SYMBOL_CASE_VARIANTS_SQL = """
+WITH counts AS (
+    SELECT upper(asset) AS canonical, asset, layer, count(*) AS rows
+    FROM (
+        SELECT asset, 'history' AS layer FROM history_prices
+        UNION ALL
+        SELECT asset, 'stream' AS layer FROM stream_prices
+    )
+    WHERE asset IS NOT NULL
+    GROUP BY ALL
+)
+SELECT * FROM counts
+WHERE canonical IN (SELECT canonical FROM counts GROUP BY canonical HAVING count(DISTINCT asset) > 1)
+"""
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "rolling_price_sentiment_corr": ROLLING_PRICE_SENTIMENT_CORR_SQL,
@@ -501,4 +516,5 @@ REFERENCE_SQL = {
     "quote_poll_publish": QUOTE_POLL_PUBLISH_SQL,
     "news_poll_publish": NEWS_POLL_PUBLISH_SQL,
     "news_history_backfill": NEWS_HISTORY_BACKFILL_SQL,
+    "symbol_case_variants": SYMBOL_CASE_VARIANTS_SQL,
 }
