@@ -1,9 +1,10 @@
 """Command-line entry points for scheduled runs.
 
 Each sub-command runs one job on the active (or a new) Spark session, so a
-scheduler can call, for example::
+scheduler can call ``python -m tickwise <command> ...`` or submit this file
+with the package shipped alongside, for example::
 
-    spark-submit -m tickwise daily-summary \\
+    spark-submit --py-files tickwise.zip tickwise/cli.py daily-summary \\
         --history-prices s3a://lake/market_prices/ --stream-prices s3a://lake/raw_stream_prices/ \\
         --history-news s3a://lake/market_news/ --stream-news s3a://lake/raw_stream_news/ \\
         --summary s3a://lake/batch_summary/ --search-endpoint http://search:9200
