@@ -29,7 +29,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
@@ -45,7 +45,9 @@ BAND_RATIO = 1.25
 #: Lists up to this length give all their pairs; longer ones join one cluster.
 PAIRED_LIST = 32
 #: Hash buckets of the profile that rules out candidates.
-BUCKETS = 64
+BUCKETS = 256
+#: Documents in one block when profiles of a cluster are compared.
+BLOCK_PROFILES = 1024
 #: Shingles in one block of a cluster; two blocks meet in one task.
 BLOCK_SHINGLES = 500_000
 
@@ -165,11 +167,13 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(len(keys)) - np.repeat(starts, spans)
         span = np.repeat(spans, spans)
         left, right, sure = [], [], []
-        for back in range(1, min(PAIRED_LIST, int(spans.max(initial=1)))):
-            at = np.flatnonzero((place >= back) & (span <= PAIRED_LIST))
+        at, back = np.flatnonzero((place > 0) & (span <= PAIRED_LIST)), 1
+        while len(at):
             left.append(docs[at - back])
             right.append(docs[at])
             sure.append(np.zeros(len(at), dtype=bool))
+            back += 1
+            at = at[place[at] >= back]
         at = np.flatnonzero((place > 0) & (span > PAIRED_LIST))
         left.append(docs[at - place[at]])
         right.append(docs[at])
@@ -225,7 +229,7 @@ def _sets(width: int):
         for batch in batches:
             found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(x) for x in ("cluster", "blocks", "doc_id")] + [found], names=["cluster", "blocks", "doc_id", "found"]
+                [batch.column(x) for x in ("cluster", "n", "doc_id")] + [found], names=["cluster", "n", "doc_id", "found"]
             )
 
     return run
@@ -250,15 +254,41 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         both += holds @ holds.T
     both = both.astype(np.int64)
     link = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    label = np.arange(len(sets))
+    return _first_reached(link)
+
+
+def _first_reached(link: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row it is connected to."""
+    label = np.arange(len(link))
     while True:
-        least = np.where(link, label[None, :], len(sets)).min(axis=1)
+        least = np.where(link, label[None, :], len(link)).min(axis=1)
         least = np.minimum(least, label)
         if (least == label).all():
             return label
         label = least
 
 
+def _plausible(percent: int):
+    """Edges that connect what sizes and bucket counts allow to be linked in a group."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("n", "ascending"), ("doc_id", "ascending")])
+        docs, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint8).reshape(-1, BUCKETS)
+        link = np.zeros((len(docs), len(docs)), dtype=bool)
+        for at in range(0, len(docs), 32):
+            own = slice(at, at + 32)
+            to = int(np.searchsorted(sizes, 100 * sizes[own][-1] // percent, side="right"))
+            gap = counts[own, None, :] - counts[None, at:to, :]
+            apart = np.minimum(gap, -gap).sum(axis=2, dtype=np.int64)
+            link[own, at:to] = apart <= (100 - percent) * (sizes[own, None] + sizes[None, at:to]) // (100 + percent)
+        root = _first_reached(link | link.T)
+        tied = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": docs[tied], "b": docs[root[tied]]})
+
+    return run
+
+
 def _verified(percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -297,8 +327,14 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     pairs = pairs.where("rep_a <> rep_b").select(
         F.col("rep_a").alias("a"), F.col("rep_b").alias("b"), "kept", "n_a", "n_b", "counts_a", "counts_b"
     )
-    clusters = connected_components(pairs.mapInArrow(_possible(percent), "a long, b long"))
-    links = _links(texts, members, clusters, percent, width)
+    clusters = _clusters(pairs.mapInArrow(_possible(percent), "a long, b long"))
+    # Long lists tied members that were not compared: compare their profiles
+    # before any whole set is sent.
+    profiled = clusters.join(members.select("doc_id", "n", "counts"), "doc_id")
+    clusters = _clusters(_met_in_blocks(profiled, F.count("*") / BLOCK_PROFILES).applyInArrow(_plausible(percent), "a long, b long"))
+    sets = clusters.join(members.select("doc_id", "n"), "doc_id").join(texts, "doc_id")
+    sets = sets.mapInArrow(_sets(width), "cluster long, n long, doc_id long, found binary")
+    links = _met_in_blocks(sets, F.sum("n") / BLOCK_SHINGLES, clusters.join(members, "doc_id")).applyInArrow(_verified(percent), "a long, b long")
     roots = connected_components(links)
 
     found = (
@@ -313,23 +349,28 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     )
 
 
-def _links(texts: DataFrame, members: DataFrame, clusters: DataFrame, percent: int, width: int) -> DataFrame:
-    """Edges ``a, b`` that connect exactly what links connect within each cluster."""
-    # The root is in no row as a node: add it.
-    clusters = clusters.union(clusters.select("root", "root").distinct()).toDF("doc_id", "cluster")
-    sized = clusters.join(members.select("doc_id", "n"), "doc_id")
-    blocks = sized.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    chosen = clusters.join(blocks, "cluster")
-    sets = texts.join(chosen, "doc_id").mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, found binary")
-    # Each two blocks of a cluster meet once; a single block meets itself.
+def _clusters(edges: DataFrame) -> DataFrame:
+    """``doc_id, cluster`` of every document that an edge connects to another."""
+    found = connected_components(edges)
+    return written(found.union(found.select("root", "root").distinct()).toDF("doc_id", "cluster"), "shingle-clusters")
+
+
+def _met_in_blocks(rows: DataFrame, blocks: Column, sizes: DataFrame | None = None) -> GroupedData:
+    """Rows of each cluster grouped so that every two of its blocks meet once.
+
+    ``blocks`` is an aggregate over the cluster's rows in ``sizes`` (default:
+    ``rows``) that says how many blocks it is cut into; one block meets itself.
+    """
+    counted = (rows if sizes is None else sizes).groupBy("cluster").agg(F.ceil(blocks).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     met = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own"))
     )
     return (
-        sets.withColumn("own", own)
+        rows.join(counted, "cluster")
+        .withColumn("own", own)
         .withColumn("met", F.explode(met))
-        .select("cluster", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"), "doc_id", "found")
+        .withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")})
+        .drop("own", "met", "blocks")
         .groupBy("cluster", "i", "j")
-        .applyInArrow(_verified(percent), "a long, b long")
     )
