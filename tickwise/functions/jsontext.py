@@ -19,17 +19,21 @@ from pyspark.sql import functions as F
 _NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
-# Whitespace JSON allows around a value.
-_JSON_SPACE = " \t\n\r"
+# The text is parsed as a field of a larger object with a second field after it.
+# Whatever follows the text's own value would break that object.
+_TEXT, _END = "tickwise message text", "tickwise message end"
 
 
 def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is exactly one JSON object, else NULL."""
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    parsed = F.try_parse_json(text)
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole & is_object, parsed)
+    """VARIANT of ``text`` when it is exactly one JSON object, else NULL.
+
+    Of repeated keys the last counts, if the session has
+    ``spark.sql.variant.allowDuplicateKeys`` on, as the jobs here set it.
+    """
+    held = F.try_parse_json(F.concat(F.lit(f'{{"{_TEXT}":'), text, F.lit(f',"{_END}":1}}')))
+    parsed = F.variant_get(held, f"$['{_TEXT}']", "variant")
+    whole = F.try_variant_get(held, f"$['{_END}']", "int") == 1
+    return F.when(whole & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 
 def _path(name: str) -> str:

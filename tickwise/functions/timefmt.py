@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 # A date written at the very start of the text, followed by the end of the
 # text, a space or a ``T``.
-_DAY_PREFIX = r"^(\d{4}-\d{2}-\d{2})(?:$|[ T])"
+_DAY_PREFIX = r"^(\d{4}-\d{2}-\d{2})(?:\z|[ T])"
 
 # ``yyyy-MM-dd HH:mm:ss[.fraction]`` or ISO-8601 ``yyyy-MM-ddTHH:mm:ss[.fraction]``
 # with an optional ``Z`` or ``+HH:mm`` / ``-HH:mm`` offset.
 _STRICT_TIMESTAMP = (
     r"^\d{4}-\d{2}-\d{2}"
     r"(?: \d{2}:\d{2}:\d{2}(?:\.\d+)?"
-    r"|T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)$"
+    r"|T\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)\z"
 )
-_HAS_ZONE = r"(?:Z|[+-]\d{2}:\d{2})$"
+_HAS_ZONE = r"(?:Z|[+-]\d{2}:\d{2})\z"
 
 _SECONDS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MICROS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"

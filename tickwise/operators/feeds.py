@@ -132,6 +132,10 @@ def quote_ticks(snapshots: DataFrame) -> DataFrame:
     return ticks.withColumn("value", value)
 
 
+# Epoch seconds of the years 1 to 9999; others are no publish time.
+_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def _non_empty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -142,8 +146,8 @@ def normalize_headlines(responses: DataFrame, limit: int = HEADLINE_LIMIT) -> Da
     Only the first ``limit`` items of each response count, by array position,
     before untitled items are dropped.  The nested layout wins over the flat
     one; the publisher defaults to ``Unknown``; the publish time is the nested
-    text as written, else the flat epoch seconds as UTC text, else the poll
-    time.  A NULL ``content`` or ``provider`` reads as absent, so one bad item
+    text as written, else the flat epoch seconds as UTC text if they
+    are a date, else the poll time.  A NULL ``content`` or ``provider`` reads as absent, so one bad item
     never affects another.
     """
     items = responses.select(
@@ -162,7 +166,7 @@ def normalize_headlines(responses: DataFrame, limit: int = HEADLINE_LIMIT) -> Da
     )
     published = F.coalesce(
         _non_empty(content.getField("pubDate")),
-        F.when(epoch != 0, format_timestamp(F.timestamp_seconds(epoch))),
+        F.when((epoch != 0) & epoch.between(*_EPOCH_RANGE), format_timestamp(F.timestamp_seconds(epoch))),
         format_timestamp("polled_at"),
     )
     rows = items.select(

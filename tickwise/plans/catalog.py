@@ -10,6 +10,7 @@ run folder inside the cluster's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,9 +155,11 @@ def price_sentiment_trend(spark: SparkSession, folder: str, asset: str = REPORT_
     return analytics.price_sentiment_trend(_summary(spark, folder), asset)
 
 
-def asset_price_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily average price with one column per named symbol."""
-    return analytics.asset_pivot(_summary(spark, folder), "avg_price", ["AUX=F", "OLX=F", "QVX-USD"])
+def asset_price_pivot(
+    spark: SparkSession, folder: str, assets: Sequence[str] = ("AUX=F", "OLX=F", "QVX-USD")
+) -> DataFrame:
+    """Daily average price with one column for each of ``assets``."""
+    return analytics.asset_pivot(_summary(spark, folder), "avg_price", list(assets))
 
 
 # --- news quality ----------------------------------------------------------------

@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.sources.topics import KEEP_ALL_FILES
 from tickwise.functions.timefmt import event_date
 from tickwise.operators.summary import KEYS, SCORE_COLUMNS, stamp, union_layers, without_news
 from tickwise.plans.daily_batch import now_utc
@@ -106,7 +107,7 @@ class IncrementalSummary:
         if _read_or_none(self.spark, path) is None:
             return
         schema = self.spark.read.parquet(path).schema
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", KEEP_ALL_FILES)
         if _is_file(self.spark, path):
             reader = reader.option("pathGlobFilter", os.path.basename(path))
             path = os.path.dirname(path)

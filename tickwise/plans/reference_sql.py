@@ -293,8 +293,8 @@ WITH kept AS (
               / 4294967296.0 * 2 - 1) * 0.1 AS noise
     FROM kept
 )
-SELECT asset, 'Market report for ' || asset || ' - Daily trend analysis' AS title,
-       'Financial Market News' AS publisher,
+SELECT asset, asset || ': closing price and change on the day' AS title,
+       'History desk' AS publisher,
        strftime(bar_date, '%Y-%m-%d') || ' 00:00:00' AS timestamp,
        greatest(least(round(base + noise, 2) + 0.0, 1.0), -1.0) AS sentiment_polarity
 FROM scored

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 # disk (headline dedup keeps every headline it has seen).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
@@ -40,7 +41,8 @@ def build_session(app_name: str = "tickwise", master: str | None = None, **conf:
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Render and parse zone-less times in UTC, as every job here expects."""
+    """Session settings every job expects: times in UTC, and JSON objects may repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -50,6 +50,10 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
+#: File streams skip files much older than the newest one; copies keep old times.
+KEEP_ALL_FILES = "36500d"
+
+
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The topic as a stream from the earliest retained message."""
     if source.is_kafka:
@@ -62,7 +66,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
         if source.min_partitions:
             raw = raw.option("minPartitions", source.min_partitions)
         return _from_kafka(raw.load())
-    reader = spark.readStream.schema(TOPIC_ENVELOPE)
+    reader = spark.readStream.schema(TOPIC_ENVELOPE).option("maxFileAge", KEEP_ALL_FILES)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
