@@ -34,6 +34,7 @@ class TopicSource:
     path: str | None = None
     glob: str | None = None
     max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = 5_000_000
     min_partitions: int | None = None
 
     @property
@@ -63,6 +64,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             .option("subscribe", source.topic)
             .option("startingOffsets", "earliest")
         )
+        if source.max_offsets_per_trigger:  # else a first run takes the whole topic at once
+            raw = raw.option("maxOffsetsPerTrigger", source.max_offsets_per_trigger)
         if source.min_partitions:
             raw = raw.option("minPartitions", source.min_partitions)
         return _from_kafka(raw.load())
