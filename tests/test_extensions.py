@@ -1,15 +1,10 @@
 import datetime as dt
-import math
 
 import pandas as pd
-from pyspark.sql import functions as F
 
-import tickwise.operators.sentiment as sentiment
 from tickwise.operators.analytics import price_sentiment_trend
-from tickwise.operators.feeds import decode_news, select_assets
-from tickwise.operators.sentiment import Lexicon, score_headlines, score_with
-from tickwise.sources.topics import TopicSource
-from tickwise.streaming.ingest import start_news_ingest
+from tickwise.operators.feeds import select_assets
+from tickwise.operators.sentiment import score_with
 
 
 def test_select_assets_is_exact(spark):
@@ -33,78 +28,3 @@ def test_score_with_a_vectorised_scorer(spark):
 
     got = [r.sentiment_polarity for r in score_with(df, scorer).collect()]
     assert got == [0.8, 0.0, 0.0, -0.5, 1.0]
-
-
-def test_join_scoring_equals_inline_scoring(spark, data_dir, monkeypatch):
-    tables = f"{data_dir}/odd"
-    news = spark.read.parquet(f"{tables}/stream_news.parquet")
-    lexicon = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    inline = {(r.title, r.n): r.sentiment_polarity for r in score_headlines(news.withColumn("n", F.monotonically_increasing_id()), lexicon).collect()}
-    monkeypatch.setattr(sentiment, "INLINE_TERM_LIMIT", 10)
-    big = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    assert not big.can_inline
-    joined = {(r.title, r.n): r.sentiment_polarity for r in score_headlines(news.withColumn("n", F.monotonically_increasing_id()), big).collect()}
-    assert inline.keys() == joined.keys()
-    for key, value in inline.items():
-        assert math.isclose(value, joined[key], abs_tol=1e-12), key
-
-
-def test_news_ingest_with_a_large_lexicon(spark, data_dir, scratch, monkeypatch):
-    import os
-    import uuid
-
-    tables = f"{data_dir}/sf0.001"
-    monkeypatch.setattr(sentiment, "INLINE_TERM_LIMIT", 10)
-    big = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    run = os.path.join(scratch, uuid.uuid4().hex)
-    source = TopicSource(path=tables, glob="headline_messages.parquet")
-    for _ in range(2):
-        start_news_ingest(spark, source, big, f"{run}/layer", f"{run}/ck").awaitTermination()
-    landed = spark.read.parquet(f"{run}/layer").drop("batch")
-    assert landed.count() == 650
-    monkeypatch.setattr(sentiment, "INLINE_TERM_LIMIT", 1000)
-    small = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    expected = score_headlines(decode_news(spark.read.parquet(f"{tables}/headline_messages.parquet")), small)
-    a = sorted((r.title or "", round(r.sentiment_polarity, 12)) for r in landed.collect())
-    b = sorted((r.title or "", round(r.sentiment_polarity, 12)) for r in expected.collect())
-    assert a == b
-
-
-def test_live_daily_sentiment_with_a_large_lexicon(spark, data_dir, scratch, monkeypatch):
-    import os
-    import uuid
-
-    from tickwise.streaming.ingest import DAY_KEYS, start_daily_sentiment
-    from tickwise.streaming.keyed_table import KeyedTable
-
-    tables = f"{data_dir}/odd"
-    run = os.path.join(scratch, uuid.uuid4().hex)
-    source = TopicSource(path=tables, glob="headline_messages.parquet")
-    small = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    inline_table = KeyedTable(f"{run}/inline", DAY_KEYS)
-    start_daily_sentiment(spark, source, small, inline_table, f"{run}/ck-inline").awaitTermination()
-
-    monkeypatch.setattr(sentiment, "INLINE_TERM_LIMIT", 10)
-    big = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    merged_table = KeyedTable(f"{run}/merged", DAY_KEYS)
-    import pyarrow.parquet as pq
-
-    messages = pq.read_table(f"{tables}/headline_messages.parquet")
-    os.makedirs(f"{run}/topic")
-    step = -(-messages.num_rows // 3)
-    for part in range(3):
-        pq.write_table(messages.slice(part * step, step), f"{run}/topic/part-{part}.parquet")
-        start_daily_sentiment(
-            spark, TopicSource(path=f"{run}/topic"), big, merged_table, f"{run}/ck-merged"
-        ).awaitTermination()
-    merged_table.compact(spark)
-    start_daily_sentiment(spark, TopicSource(path=f"{run}/topic"), big, merged_table, f"{run}/ck-merged").awaitTermination()
-
-    def rows(table):
-        return {(r.execution_date, r.asset): (r.avg_sentiment, r.total_news_records) for r in table.read(spark).collect()}
-
-    expected, got = rows(inline_table), rows(merged_table)
-    assert got.keys() == expected.keys()
-    for key, (avg, n) in expected.items():
-        assert got[key][1] == n
-        assert math.isclose(got[key][0], avg, abs_tol=1e-9)

@@ -1,14 +1,12 @@
 import datetime as dt
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickwise.functions import (
     event_date,
     event_time,
     keyed_noise,
-    lexicon_score,
     pearson,
     round_half_up,
 )
@@ -90,35 +88,6 @@ def test_keyed_noise_is_bounded_and_depends_only_on_keys(spark):
     assert sorted(r.n for r in other_seed) != sorted(first.values())
 
 
-LEXICON = {"good": 0.7, "bad": -0.7}
-NEGATORS = ["not", "isn't"]
-
-
-@pytest.mark.parametrize(
-    "title, score",
-    [
-        ("Good day", 0.7),
-        ("not good", -0.35),
-        ("good, bad", 0.0),
-        ("gold", 0.0),
-        ("", 0.0),
-        (None, 0.0),
-        ("GOOD!!!", 0.7),
-        ("isn’t good", -0.35),
-        ("not", 0.0),
-        ("bad bad not bad", (-0.7 - 0.7 + 0.35) / 3),
-    ],
-)
-def test_lexicon_score(spark, title, score):
-    got = _one(spark, [title], lexicon_score(F.col("s"), LEXICON, NEGATORS))[0]
-    assert math.isclose(got, score, abs_tol=1e-12)
-
-
-def test_lexicon_score_clamps_to_unit_range(spark):
-    got = _one(spark, ["huge"], lexicon_score(F.col("s"), {"huge": 3.0}, []))[0]
-    assert got == 1.0
-
-
 def test_pearson_rolling_frame_matches_hand_values(spark):
     prices = [100, 102, 101, 105, 107, 104, 108, 110, 109]
     sentiment = [0.1, 0.1, -0.2, None, 0.5, -0.1, 0.4, 0.6, 0.0]

@@ -6,9 +6,9 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from tickwise.functions import event_date, lexicon_score
+from tickwise.functions import event_date
+from tickwise.operators.sentiment import Lexicon, score_headlines
 
 POLARITY = {"good": 0.7, "bad": -0.7, "déjà": 0.36, "急落": -0.12, "won't": -0.2, "up2": 0.5}
 NEGATORS = {"not", "isn't", "never"}
@@ -47,7 +47,9 @@ def _python_score(title):
 def test_lexicon_score_matches_python(spark, parts):
     titles = [sep.join(words) for words, sep in parts]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(titles)], "i int, title string")
-    scored = df.select("i", lexicon_score(F.col("title"), POLARITY, NEGATORS).alias("s")).collect()
+    terms = [(term, value, False) for term, value in POLARITY.items()] + [(term, None, True) for term in NEGATORS]
+    lexicon = Lexicon(spark.createDataFrame(terms, "term string, polarity double, is_negator boolean"))
+    scored = score_headlines(df, lexicon, out_col="s").collect()
     for row in scored:
         assert math.isclose(row.s, _python_score(titles[row.i]), abs_tol=1e-12), titles[row.i]
 

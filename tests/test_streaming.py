@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once landing across restarts, and stream == batch."""
 
 import os
+import shutil
 import uuid
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tickwise.operators.feeds import decode_news, decode_prices
 from tickwise.operators.monitoring import headline_sightings
 from tickwise.operators.sentiment import Lexicon, score_headlines
+from tickwise.plans.quarantine import run_quarantine
+from tickwise.sources.lake import read_layer
 from tickwise.sources.topics import TopicSource, read_topic
 from tickwise.streaming.ingest import (
     DAY_KEYS,
@@ -17,8 +20,11 @@ from tickwise.streaming.ingest import (
     start_daily_price_stats,
     start_daily_sentiment,
     start_headline_dedup,
+    start_news_ingest,
+    start_price_ingest,
 )
 from tickwise.streaming.keyed_table import KeyedTable
+from tickwise.streaming.landing import land_batch
 from tickwise.functions.timefmt import event_date
 
 
@@ -64,8 +70,8 @@ def test_feeds_land_every_message_once_across_restarts(spark, data_dir, run_dir)
         _deliver(news, upto)
         run_feeds(spark, price_topic, news_topic, lexicon, *layers, f"{run_dir}/checkpoints")
 
-    landed_prices = spark.read.parquet(layers[0])
-    landed_news = spark.read.parquet(layers[1])
+    landed_prices = read_layer(spark, layers[0])
+    landed_news = read_layer(spark, layers[1])
     batch_prices = decode_prices(spark.read.parquet(f"{tables}/quote_messages.parquet"))
     batch_news = score_headlines(decode_news(spark.read.parquet(f"{tables}/headline_messages.parquet")), lexicon)
     assert landed_prices.count() == 1600
@@ -151,8 +157,6 @@ def test_keyed_table_latest_row_and_compaction(spark, run_dir):
 
 
 def test_quarantine_routes_each_message_once(spark, data_dir, run_dir):
-    from tickwise.plans.quarantine import run_quarantine
-
     tables = f"{data_dir}/odd"
     parts = _split(f"{tables}/quote_messages.parquet", f"{run_dir}/topic", 2)
     topic = TopicSource(path=f"{run_dir}/topic")
@@ -190,17 +194,42 @@ def test_feeds_stop_together_when_one_fails(spark, data_dir, run_dir):
     assert not [q for q in spark.streams.active]
 
 
-def test_headline_dedup_with_bounded_state(spark, data_dir, run_dir):
+def test_growing_lexicon_keeps_scores_and_rows(spark, data_dir, run_dir):
     tables = f"{data_dir}/sf0.001"
-    lexicon = Lexicon(spark.read.parquet(f"{tables}/sentiment_lexicon.parquet"))
-    source = TopicSource(path=tables, glob="headline_messages.parquet")
-    start_headline_dedup(
-        spark, source, lexicon, f"{run_dir}/dedup", f"{run_dir}/ck", forget_after="3650 days"
-    ).awaitTermination()
-    landed = spark.read.parquet(f"{run_dir}/dedup")
-    keys = ["asset", "title", "publisher", "timestamp"]
-    assert landed.count() == landed.select(keys).distinct().count()
-    assert "arrived_at" not in landed.columns
+    news = _split(f"{tables}/headline_messages.parquet", f"{run_dir}/news_topic", 2)
+    terms = spark.read.parquet(f"{tables}/sentiment_lexicon.parquet")
+    small = Lexicon(terms)
+    more = spark.range(1100).selectExpr("concat('zzunused', id) AS term", "0.5D AS polarity", "false AS is_negator")
+    large = Lexicon(terms.unionByName(more))
+    for upto, lexicon in ((1, small), (2, large)):
+        _deliver(news, upto)
+        topic = TopicSource(path=f"{run_dir}/news_topic")
+        start_news_ingest(spark, topic, lexicon, f"{run_dir}/layer", f"{run_dir}/ck").awaitTermination()
+    expected = score_headlines(decode_news(spark.read.parquet(f"{tables}/headline_messages.parquet")), small)
+    landed = read_layer(spark, f"{run_dir}/layer")
+    assert landed.columns == expected.columns
+    assert landed.count() == 650
+    rounded = F.round("sentiment_polarity", 9).alias("score")
+    assert _bag(landed.select("asset", "title", "timestamp", rounded)) == _bag(expected.select("asset", "title", "timestamp", rounded))
+
+
+def test_replayed_batch_lands_once_beside_other_writers(spark, data_dir, run_dir):
+    tables = f"{data_dir}/sf0.001"
+    topic = TopicSource(path=tables, glob="quote_messages.parquet")
+    layer = f"{run_dir}/layer"
+    start_price_ingest(spark, topic, layer, f"{run_dir}/ck").awaitTermination()
+    # Without its commit, the batch counts as unfinished and is replayed.
+    shutil.copytree(f"{run_dir}/ck", f"{run_dir}/ck-replayed", ignore=shutil.ignore_patterns("commits"))
+    start_price_ingest(spark, topic, layer, f"{run_dir}/ck-replayed").awaitTermination()
+    assert read_layer(spark, layer).count() == 1600
+    checked = run_quarantine(spark, topic, layer, f"{run_dir}/quarantine", f"{run_dir}/ck-quarantine")
+    assert read_layer(spark, layer).count() == 1600 + checked.where("status = 'ok'").count()
+
+
+def test_layer_with_a_sink_log_is_refused(spark, run_dir):
+    os.makedirs(f"{run_dir}/layer/_spark_metadata")
+    with pytest.raises(ValueError, match="new folder"):
+        land_batch(spark.range(1), f"{run_dir}/layer", "writer-0")
 
 
 def test_feeds_run_again_after_a_failure(spark, data_dir, run_dir):

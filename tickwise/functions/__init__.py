@@ -11,7 +11,7 @@ from tickwise.functions.numeric import (
     pearson,
     round_half_up,
 )
-from tickwise.functions.text import lexicon_score, tokenize
+from tickwise.functions.text import tokenize
 from tickwise.functions.timefmt import (
     event_date,
     event_time,
@@ -27,7 +27,6 @@ __all__ = [
     "format_timestamp_micros",
     "implied_sentiment",
     "keyed_noise",
-    "lexicon_score",
     "pearson",
     "round_half_up",
     "tokenize",

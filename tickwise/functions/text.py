@@ -1,27 +1,12 @@
-"""Headline tokenising and lexicon scoring as native column expressions.
-
-The score of a title: lower-case it, read the typographic apostrophe as ``'``,
-and split it into tokens, the maximal runs of Unicode letters, marks, digits
-and apostrophes.  A token equal to a lexicon term is a *hit* with that term's
-polarity, unless the term is a negator.  A hit directly after a negator token
-counts ``-0.5`` times its polarity.  The score is the mean of the hit values
-clamped to [-1, 1]; no hits, or a NULL or empty title, score 0.0.
-
-The lexicon is inlined into the expression as a constant map, so scoring needs
-no join and no shuffle and also runs inside streaming queries.  The caller
-bounds the lexicon size (see :mod:`tickwise.operators.sentiment`).
-"""
+"""Headline tokens as a native column expression."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TOKEN = r"[\p{L}\p{M}\p{N}']+"
 _TYPOGRAPHIC_APOSTROPHE = "’"
-NEGATED_WEIGHT = -0.5
 
 
 def tokenize(title: Column | str) -> Column:
@@ -29,57 +14,3 @@ def tokenize(title: Column | str) -> Column:
     title = F.col(title) if isinstance(title, str) else title
     text = F.replace(F.lower(title), F.lit(_TYPOGRAPHIC_APOSTROPHE), F.lit("'"))
     return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
-
-
-def _string_array(values: list[str]) -> Column:
-    if not values:
-        return F.array().cast("array<string>")
-    return F.array(*[F.lit(v) for v in values])
-
-
-def lexicon_score(
-    title: Column | str,
-    polarities: Mapping[str, float],
-    negators: Iterable[str],
-) -> Column:
-    """Score ``title`` with an inlined lexicon.
-
-    ``polarities`` maps lower-case non-negator terms to their polarity;
-    ``negators`` lists lower-case negator terms.
-    """
-    tokens = tokenize(title)
-    terms = sorted(polarities)
-    if terms:
-        weights = F.map_from_arrays(
-            _string_array(terms),
-            F.array(*[F.lit(float(polarities[t])) for t in terms]),
-        )
-    else:
-        weights = F.create_map().cast("map<string,double>")
-    negator_set = _string_array(sorted(set(negators)))
-
-    # One left-to-right pass over the tokens.  The accumulator carries the
-    # running sum and count of hit values and whether the previous token was
-    # a negator, so the token array is built once and each token is looked up
-    # once.
-    start = F.struct(
-        F.lit(0.0).alias("total"),
-        F.lit(0).alias("hits"),
-        F.lit(False).alias("negated"),
-    )
-
-    def step(acc: Column, token: Column) -> Column:
-        factor = F.when(acc["negated"], F.lit(NEGATED_WEIGHT)).otherwise(F.lit(1.0))
-        hit = F.try_element_at(weights, token) * factor
-        return F.struct(
-            (acc["total"] + F.coalesce(hit, F.lit(0.0))).alias("total"),
-            (acc["hits"] + F.when(hit.isNotNull(), 1).otherwise(0)).alias("hits"),
-            F.array_contains(negator_set, token).alias("negated"),
-        )
-
-    def finish(acc: Column) -> Column:
-        mean = acc["total"] / acc["hits"]
-        clamped = F.greatest(F.least(mean, F.lit(1.0)), F.lit(-1.0))
-        return F.when(acc["hits"] > 0, clamped).otherwise(F.lit(0.0))
-
-    return F.coalesce(F.aggregate(tokens, start, step, finish), F.lit(0.0))

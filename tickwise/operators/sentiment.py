@@ -1,10 +1,14 @@
 """Headline sentiment with a lexicon, and learning a lexicon from scored news.
 
-Scoring inlines the lexicon into a column expression when the lexicon is
-small enough (the usual case: a hand-written word list), so no join or
-shuffle is needed and the same code scores streams.  A lexicon above the
-inline limit is applied with a join instead: each distinct title is scored
-once and the scores are joined back.
+The score of a title: lower-case it, read the typographic apostrophe as ``'``,
+and split it into tokens, the maximal runs of Unicode letters, marks, digits
+and apostrophes.  A token equal to a lexicon term is a *hit* with that term's
+polarity, unless the term is a negator.  A hit directly after a negator token
+counts ``-0.5`` times its polarity.  The score is the mean of the hit values
+clamped to [-1, 1]; no hits, or a NULL or empty title, score 0.0.
+
+Each distinct title is scored once, by joining its tokens to the lexicon, so
+the lexicon may have any size; Spark broadcasts a small one.
 """
 
 from __future__ import annotations
@@ -16,60 +20,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import clamp
-from tickwise.functions.text import NEGATED_WEIGHT, lexicon_score, tokenize
+from tickwise.functions.text import tokenize
 
-# Above this many terms the lexicon is joined instead of inlined: a lookup in
-# an inlined map compares the token with the keys one by one, which stays
-# cheap only for a short word list.
-INLINE_TERM_LIMIT = 1_000
+NEGATED_WEIGHT = -0.5
 
 
 class Lexicon:
-    """Lower-cased polarities and negators of a lexicon table.
+    """Polarities and negators of a lexicon table (``term, polarity, is_negator``).
 
-    The table has ``term``, ``polarity`` and ``is_negator``; terms are compared
-    lower-cased, negators never score, and a non-negator without polarity is
-    ignored.
+    Terms are compared lower-cased.  Terms that are then equal count once: as
+    a negator if any of them is one, else with their mean polarity.  Negators
+    never score, and a non-negator without polarity is ignored.
     """
 
     def __init__(self, table: DataFrame):
-        self.table = table.select(
-            F.lower("term").alias("term"),
-            F.col("polarity").cast("double").alias("polarity"),
-            F.coalesce("is_negator", F.lit(False)).alias("is_negator"),
-        ).where(F.col("term").isNotNull())
-        self._inline: tuple[dict, list] | None = None
-        self._size: int | None = None
+        self.table = (
+            table.where(F.col("term").isNotNull())
+            .groupBy(F.lower("term").alias("term"))
+            .agg(
+                F.avg(F.col("polarity").cast("double")).alias("polarity"),
+                F.bool_or(F.coalesce("is_negator", F.lit(False))).alias("is_negator"),
+            )
+        )
 
     @property
-    def size(self) -> int:
-        if self._size is None:
-            self._size = self.table.count()
-        return self._size
+    def scored(self) -> DataFrame:
+        """``term, polarity`` of the terms that score."""
+        return self.table.where(~F.col("is_negator") & F.col("polarity").isNotNull()).select("term", "polarity")
 
     @property
-    def can_inline(self) -> bool:
-        return self.size <= INLINE_TERM_LIMIT
-
-    def inline(self) -> tuple[dict[str, float], list[str]]:
-        """(polarities, negators); only for a lexicon within the inline limit."""
-        if not self.can_inline:
-            raise ValueError(f"lexicon has {self.size} terms, above {INLINE_TERM_LIMIT}")
-        if self._inline is None:
-            rows = self.table.collect()
-            negators = sorted({r.term for r in rows if r.is_negator})
-            polarities = {
-                r.term: r.polarity
-                for r in rows
-                if not r.is_negator and r.polarity is not None and r.term not in negators
-            }
-            self._inline = (polarities, negators)
-        return self._inline
-
-    def expression(self, title_col: str = "title"):
-        """The score of ``title_col`` as a column expression (inline lexicons)."""
-        polarities, negators = self.inline()
-        return lexicon_score(F.col(title_col), polarities, negators)
+    def negators(self) -> DataFrame:
+        """``term`` of the negators."""
+        return self.table.where("is_negator").select("term")
 
 
 def score_headlines(
@@ -79,9 +61,21 @@ def score_headlines(
     out_col: str = "sentiment_polarity",
 ) -> DataFrame:
     """``news`` with ``out_col`` set to the lexicon score of ``title_col``."""
-    if lexicon.can_inline:
-        return news.withColumn(out_col, lexicon.expression(title_col))
-    return _score_by_join(news, lexicon, title_col, out_col)
+    titles = news.select(F.col(title_col).alias("_title")).where("_title <> ''").distinct()
+    tokens = titles.withColumn("_tokens", tokenize("_title"))
+    with_previous = F.transform(
+        "_tokens", lambda token, i: F.struct(token.alias("term"), F.get(F.col("_tokens"), i - 1).alias("previous"))
+    )
+    negators = lexicon.negators.select(F.col("term").alias("previous"), F.lit(NEGATED_WEIGHT).alias("factor"))
+    hits = (
+        tokens.select("_title", F.inline(with_previous))
+        .join(lexicon.scored, "term")
+        .join(negators, "previous", "left")
+        .withColumn("value", F.col("polarity") * F.coalesce("factor", F.lit(1.0)))
+    )
+    scores = hits.groupBy("_title").agg(clamp(F.avg("value"), -1.0, 1.0).alias("_score"))
+    scored = news.join(scores, F.col(title_col) == F.col("_title"), "left")
+    return scored.withColumn(out_col, F.coalesce("_score", F.lit(0.0))).drop("_title", "_score")
 
 
 def score_with(
@@ -108,24 +102,6 @@ def score_with(
     return news.withColumn(out_col, F.coalesce(clamp(raw, -1.0, 1.0), F.lit(0.0)))
 
 
-def _score_by_join(news: DataFrame, lexicon: Lexicon, title_col: str, out_col: str) -> DataFrame:
-    """Score a large lexicon by joining tokens of each distinct title to it."""
-    titles = news.select(F.col(title_col).alias("_title")).where(F.col("_title").isNotNull()).distinct()
-    tokens = titles.select("_title", F.posexplode(tokenize(F.col("_title"))).alias("pos", "term"))
-    tagged = tokens.join(lexicon.table, on="term", how="left")
-    order = Window.partitionBy("_title").orderBy("pos")
-    after_negator = F.coalesce(F.lag("is_negator").over(order), F.lit(False))
-    hit = F.when(~F.coalesce("is_negator", F.lit(False)), F.col("polarity"))
-    valued = tagged.select(
-        "_title",
-        F.when(after_negator, hit * F.lit(NEGATED_WEIGHT)).otherwise(hit).alias("v"),
-    )
-    scores = valued.groupBy("_title").agg(F.avg("v").alias("_score"))
-    clamped = clamp(F.col("_score"), -1.0, 1.0)
-    scored = news.join(scores, news[title_col].eqNullSafe(scores["_title"]), "left")
-    return scored.withColumn(out_col, F.coalesce(clamped, F.lit(0.0))).drop("_title", "_score")
-
-
 def fit_lexicon(
     headlines: DataFrame,
     lexicon: Lexicon,
@@ -155,7 +131,7 @@ def fit_lexicon(
         .dropDuplicates(["title", "y"])
         .withColumn("headline", F.xxhash64("title", "y"))
     )
-    negators = lexicon.table.where("is_negator").select("term", F.lit(True).alias("negator"))
+    negators = lexicon.negators.withColumn("negator", F.lit(True))
     order = Window.partitionBy("headline").orderBy("pos")
     tokens = (
         pairs.select("headline", "y", F.posexplode(tokenize("title")).alias("pos", "term"))
@@ -170,9 +146,7 @@ def fit_lexicon(
         F.count_distinct("headline").alias("support"), F.avg("y").alias("mean")
     )
     overall = pairs.agg(F.avg("y")).first()[0] or 0.0
-    known = lexicon.table.where(~F.col("is_negator") & F.col("polarity").isNotNull()).select(
-        "term", F.col("polarity").alias("w")
-    )
+    known = lexicon.scored.withColumnRenamed("polarity", "w")
     candidates = support.where(
         (F.col("support") >= min_support) & (F.abs(F.col("mean") - F.lit(overall)) >= min_shift)
     ).select("term", F.col("mean").alias("w"))

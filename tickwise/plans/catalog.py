@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tickwise.operators import analytics, backfill, feeds, monitoring, summary
 from tickwise.operators.sentiment import Lexicon, fit_lexicon, score_headlines
 from tickwise.plans.daily_batch import SummarySinks, compute_summary, run_daily_summary
-from tickwise.schemas import DAILY_SUMMARY
+from tickwise.schemas import DAILY_SUMMARY, STREAM_NEWS, STREAM_PRICES
 from tickwise.session import ensure_utc, new_run_dir, spread
 from tickwise.sinks.search import deliver_bulk, search_documents
 from tickwise.sinks.topics import publish_messages
 from tickwise.sources.lake import LakeLayers, read_layer
 from tickwise.sources.topics import TopicSource, read_topic
 from tickwise.sources.warehouse import read_warehouse_table
+from tickwise.streaming.landing import read_landed
 
 REPORT_ASSET = "QVX-USD"
 BACKFILL_AS_OF = dt.date(2024, 4, 1)
@@ -318,7 +319,7 @@ def live_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
         spark, _topic(folder, "quote_messages", spark), f"{run_dir}/stream_prices", f"{run_dir}/checkpoint"
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run_dir}/stream_prices")
+    return read_landed(spark, f"{run_dir}/stream_prices", STREAM_PRICES)
 
 
 def live_news_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +336,7 @@ def live_news_ingest(spark: SparkSession, folder: str) -> DataFrame:
         f"{run_dir}/checkpoint",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{run_dir}/stream_news")
+    return read_landed(spark, f"{run_dir}/stream_news", STREAM_NEWS)
 
 
 def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,9 +354,9 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         run_feeds(spark, prices, news, lexicon, layers["prices"], layers["news"], f"{run_dir}/checkpoints")
     counts = []
-    for feed, topic in (("prices", prices), ("news", news)):
+    for feed, topic, schema in (("prices", prices, STREAM_PRICES), ("news", news, STREAM_NEWS)):
         sent = read_topic(spark, topic).agg(F.count(F.lit(1)).alias("messages"))
-        landed = spark.read.parquet(layers[feed]).agg(
+        landed = read_landed(spark, layers[feed], schema).agg(
             F.count(F.lit(1)).alias("landed_rows"),
             F.count(F.when(F.col("asset").isNull(), 1)).alias("null_asset_rows"),
         )
@@ -402,7 +403,7 @@ def live_headline_dedup(spark: SparkSession, folder: str) -> DataFrame:
         f"{run_dir}/stream_news",
         f"{run_dir}/checkpoint",
     ).awaitTermination()
-    return spark.read.parquet(f"{run_dir}/stream_news")
+    return read_landed(spark, f"{run_dir}/stream_news", STREAM_NEWS)
 
 
 def incremental_daily_summary(spark: SparkSession, folder: str) -> DataFrame:

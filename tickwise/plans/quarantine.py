@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.feeds import quarantine_status
 from tickwise.sources.topics import TopicSource, read_topic_stream
+from tickwise.streaming.landing import batch_name, land_batch
 
 LAYER_COLUMNS = ["asset", "price", "timestamp", "event_time"]
 
@@ -28,8 +29,8 @@ def run_quarantine(
 ) -> DataFrame:
     """Route every message of the topic; returns all messages with their status.
 
-    ``layer_path`` receives the ``ok`` rows (``batch=<epoch>`` folders),
-    ``quarantine_path`` keeps ``checked`` (every message) and ``rejected``.
+    ``layer_path`` receives the ``ok`` rows and may be a layer that live feeds
+    also write; ``quarantine_path`` keeps ``checked`` (every message) and ``rejected``.
     """
     checked_root = f"{quarantine_path.rstrip('/')}/checked"
 
@@ -38,7 +39,7 @@ def run_quarantine(
         quarantine_status(batch).write.mode("overwrite").parquet(checked_path)
         checked = spark.read.parquet(checked_path)
         good = checked.where(F.col("status") == "ok").select(*LAYER_COLUMNS)
-        good.write.mode("overwrite").parquet(f"{layer_path.rstrip('/')}/batch={epoch_id}")
+        land_batch(good, layer_path, batch_name(spark, checkpoint, epoch_id))
         rejected = checked.where(F.col("status") != "ok")
         rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/rejected/batch={epoch_id}")
 

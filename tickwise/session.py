@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 # partition coalescing and skewed joins (set spark.sql.shuffle.partitions for
 # the largest shuffle, about its bytes / 128 MB; adaptive execution merges the
 # small ones down to the advisory size), and a state store that can spill to
-# disk (headline dedup keeps every headline it has seen).
+# disk.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",

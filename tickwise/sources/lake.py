@@ -15,9 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 # Error conditions that mean "nothing has been landed here yet".
 _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
+# Partition column of layers that live feeds write: which micro-batch landed a row.
+LANDED = "landed"
+
 LayerPaths = str | Sequence[str] | None
 
 
+def is_absent(err: Exception) -> bool:
+    """Whether a failed read means that nothing has been landed there yet."""
+    return isinstance(err, AnalysisException) and err.getCondition() in _ABSENT
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark can reach."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def as_paths(paths: LayerPaths) -> list[str]:
     """A layer's paths as a list (empty for an absent layer)."""
     if paths is None:
@@ -31,14 +45,15 @@ def read_layer(spark: SparkSession, paths: LayerPaths) -> DataFrame | None:
     """Union of the readable parts of a layer, or None when none exists.
 
     Each path is read on its own and the parts are unioned by column name, so
-    a streaming sink folder is read through its own commit log.
+    a streaming sink folder is read through its own commit log.  The column
+    that names the micro-batch of landed rows is left out.
     """
     parts = []
     for path in as_paths(paths):
         try:
-            parts.append(spark.read.parquet(path))
+            parts.append(spark.read.parquet(path).drop(LANDED))
         except AnalysisException as err:
-            if err.getCondition() in _ABSENT:
+            if is_absent(err):
                 continue
             raise
     if not parts:

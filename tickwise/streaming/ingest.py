@@ -3,24 +3,27 @@
 Both feeds read their topic from the earliest retained message, decode each
 message against the fixed message schema (a bad message becomes a row of
 NULLs; nothing is dropped), add the parsed event time, and append to a
-Parquet layer.  The headline feed also scores each title with the lexicon,
-as a native expression.  Each feed has its own checkpoint, so a stop and a
-restart land every message exactly once.
+Parquet layer.  The headline feed also scores each title with the lexicon.
+Each feed has its own checkpoint, so a stop and a restart land every message
+exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.timefmt import event_date
 from tickwise.operators.feeds import decode_news, decode_prices
 from tickwise.operators.monitoring import HEADLINE_KEY
 from tickwise.operators.sentiment import Lexicon, score_headlines
+from tickwise.schemas import STREAM_NEWS
 from tickwise.sources.topics import TopicSource, read_topic_stream
 from tickwise.streaming.keyed_table import KeyedTable
-from tickwise.streaming.runner import append_parquet, await_all, with_trigger
+from tickwise.streaming.landing import batch_name, land_batch, read_landed
+from tickwise.streaming.runner import await_all, start_batches, with_trigger
 
 DAY_KEYS = ["execution_date", "asset"]
 
@@ -32,8 +35,7 @@ def price_rows(messages: DataFrame) -> DataFrame:
 
 def news_rows(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Stream news layer rows, scored: ``asset ... event_time, sentiment_polarity``."""
-    decoded = decode_news(messages)
-    return decoded.withColumn("sentiment_polarity", lexicon.expression("title"))
+    return score_headlines(decode_news(messages), lexicon)
 
 
 def start_price_ingest(
@@ -45,8 +47,11 @@ def start_price_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Land the price topic in ``layer_path``, one row per message, exactly once."""
-    rows = price_rows(read_topic_stream(spark, source))
-    return append_parquet(rows, layer_path, checkpoint, available_now, interval)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(price_rows(batch), layer_path, batch_name(spark, checkpoint, batch_id))
+
+    return start_batches(read_topic_stream(spark, source), land, checkpoint, available_now, interval)
 
 
 def start_news_ingest(
@@ -59,41 +64,13 @@ def start_news_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Land the headline topic, scored, in ``layer_path``, one row per message."""
-    if lexicon.can_inline:
-        rows = news_rows(read_topic_stream(spark, source), lexicon)
-        return append_parquet(rows, layer_path, checkpoint, available_now, interval)
-    return _start_news_ingest_joined(
-        spark, source, lexicon, layer_path, checkpoint, available_now, interval
-    )
 
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_news(batch).persist()  # read twice: for the titles and for the rows
+        land_batch(score_headlines(decoded, lexicon), layer_path, batch_name(spark, checkpoint, batch_id))
+        decoded.unpersist()
 
-def _start_news_ingest_joined(
-    spark: SparkSession,
-    source: TopicSource,
-    lexicon: Lexicon,
-    layer_path: str,
-    checkpoint: str,
-    available_now: bool,
-    interval: str | None,
-) -> StreamingQuery:
-    """News ingest for a lexicon too large to inline.
-
-    Each micro-batch is decoded and scored as a batch (distinct titles joined
-    to the lexicon) and written under its epoch; a replayed batch overwrites
-    its own folder, so the layer still holds every message once.
-    """
-    root = layer_path.rstrip("/")
-
-    def land(batch: DataFrame, epoch_id: int) -> None:
-        scored = score_headlines(decode_news(batch), lexicon)
-        scored.write.mode("overwrite").parquet(f"{root}/batch={epoch_id}")
-
-    writer = (
-        read_topic_stream(spark, source)
-        .writeStream.foreachBatch(land)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, available_now, interval).start()
+    return start_batches(read_topic_stream(spark, source), land, checkpoint, available_now, interval)
 
 
 def run_feeds(
@@ -128,31 +105,33 @@ def start_headline_dedup(
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    forget_after: str | None = None,
 ) -> StreamingQuery:
     """Land each distinct headline once, however far apart its sightings arrive.
 
-    A headline is the exact (asset, title, publisher, timestamp).  By default
-    the keys seen so far live in the query's state store with no watermark,
-    because a headline may be re-sent at any later time; use the RocksDB state
-    store provider so that state can exceed memory.
-
-    ``forget_after`` (for example ``"7 days"``) bounds that state instead: the
-    watermark is put on arrival time and a key is forgotten once no sighting
-    of it has arrived for that long, so a headline re-sent after a longer
-    silence lands again.
+    A headline is the exact (asset, title, publisher, timestamp), NULL matching
+    NULL; messages without a title are left out.  Each micro-batch drops its
+    own repeats first and then the headlines that the layer already holds.
+    The timestamp fixes a headline's event day, and the layer is partitioned
+    by it, so only the days of the batch are read and no state is kept.
     """
-    decoded = decode_news(read_topic_stream(spark, source), keep=["arrived_at"])
-    rows = decoded.withColumn("sentiment_polarity", lexicon.expression("title")).where(
-        F.col("title").isNotNull()
-    )
-    if forget_after:
-        distinct = rows.withWatermark("arrived_at", forget_after).dropDuplicatesWithinWatermark(
-            HEADLINE_KEY
-        )
-    else:
-        distinct = rows.dropDuplicates(HEADLINE_KEY)
-    return append_parquet(distinct.drop("arrived_at"), layer_path, checkpoint, available_now, interval)
+    keyed = T.StructType([*STREAM_NEWS.fields, T.StructField("event_day", T.DateType())])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(spark, checkpoint, batch_id)
+        sighted = decode_news(batch).where("title IS NOT NULL").dropDuplicates(HEADLINE_KEY)
+        sighted = sighted.withColumn("event_day", event_date("timestamp")).persist()
+        days = [row.event_day for row in sighted.select("event_day").distinct().collect()]
+        in_days = F.col("event_day").isin([d for d in days if d]) | (F.col("event_day").isNull() & F.lit(None in days))
+        landed = read_landed(batch.sparkSession, layer_path, keyed, but=name).where(in_days)
+        landed = landed.select([F.col(k).alias(f"landed_{k}") for k in HEADLINE_KEY])
+        same = [F.col(k).eqNullSafe(F.col(f"landed_{k}")) for k in HEADLINE_KEY]
+        fresh = score_headlines(sighted.join(landed, same, "left_anti"), lexicon)
+        # A few files a day, whatever the number of tasks.
+        fresh = fresh.repartition("event_day", F.pmod(F.xxhash64("title"), F.lit(4)))
+        land_batch(fresh, layer_path, name, partition_by=("event_day",))
+        sighted.unpersist()
+
+    return start_batches(read_topic_stream(spark, source), land, checkpoint, available_now, interval)
 
 
 def _start_keyed(
@@ -202,36 +181,13 @@ def start_daily_sentiment(
 ) -> StreamingQuery:
     """Keep per-day lexicon sentiment per asset current; every sighting counts.
 
-    An inline-size lexicon scores inside a stateful streaming aggregate.  A
-    larger one is applied per micro-batch with a join, and each batch's sums
-    are merged with the table as it stood before that batch.
+    Each micro-batch is scored and summed per day and asset, and its sums are
+    merged with the table as it stood before that batch.
     """
-    if not lexicon.can_inline:
-        return _start_daily_sentiment_merged(
-            spark, source, lexicon, table, checkpoint, available_now, interval
-        )
-    rows = news_rows(read_topic_stream(spark, source), lexicon)
-    daily = rows.select(
-        event_date("timestamp").alias("execution_date"), "asset", "sentiment_polarity"
-    )
-    aggregate = daily.groupBy(*DAY_KEYS).agg(
-        F.avg("sentiment_polarity").alias("avg_sentiment"),
-        F.count(F.lit(1)).alias("total_news_records"),
-    )
-    return _start_keyed(aggregate, table, checkpoint, available_now, interval)
 
-
-def _start_daily_sentiment_merged(
-    spark: SparkSession,
-    source: TopicSource,
-    lexicon: Lexicon,
-    table: KeyedTable,
-    checkpoint: str,
-    available_now: bool,
-    interval: str | None,
-) -> StreamingQuery:
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        scored = score_headlines(decode_news(batch), lexicon)
+        decoded = decode_news(batch).persist()
+        scored = score_headlines(decoded, lexicon)
         part = (
             scored.select(event_date("timestamp").alias("execution_date"), "asset", "sentiment_polarity")
             .groupBy(*DAY_KEYS)
@@ -260,13 +216,9 @@ def _start_daily_sentiment_merged(
             ),
             epoch_id,
         )
+        decoded.unpersist()
 
-    writer = (
-        read_topic_stream(spark, source)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, available_now, interval).start()
+    return start_batches(read_topic_stream(spark, source), merge, checkpoint, available_now, interval)
 
 
 __all__ = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,23 +17,15 @@ def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str |
     return writer
 
 
-def append_parquet(
+def start_batches(
     stream: DataFrame,
-    path: str,
+    handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool = True,
     interval: str | None = None,
-    name: str | None = None,
 ) -> StreamingQuery:
-    """Append ``stream`` to a Parquet folder; the checkpoint makes it exactly once."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-    )
-    if name:
-        writer = writer.queryName(name)
+    """Call ``handle`` with every micro-batch and its number; the checkpoint tells where to go on."""
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, interval).start()
 
 
