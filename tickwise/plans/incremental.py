@@ -8,7 +8,8 @@ be merged from per-batch partial aggregates.  Each run:
    layer with ``availableNow``; its checkpoint remembers the files) and
    stores their partial aggregates per day, asset and batch;
 2. re-aggregates the history layers when they were replaced (they are
-   rewritten wholesale by the backfill);
+   rewritten wholesale by the backfill), and rebuilds every day then and when
+   another score column applies, for example once a first news layer arrives;
 3. recomputes the summary rows of the touched days from the stored partials
    and overwrites only those day partitions of the summary table.
 
@@ -33,7 +34,7 @@ from tickwise.operators.summary import KEYS, SCORE_COLUMNS, stamp, union_layers,
 from tickwise.plans.daily_batch import now_utc
 from tickwise.schemas import DAILY_SUMMARY, SUMMARY_COLUMNS
 from tickwise.session import ensure_utc
-from tickwise.sources.lake import LakeLayers, as_paths, read_layer
+from tickwise.sources.lake import LakeLayers, as_paths, path_exists, read_layer
 
 _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -68,14 +69,17 @@ def price_partials(rows: DataFrame) -> DataFrame:
     )
 
 
-def news_partials(rows: DataFrame, score: str) -> DataFrame:
-    """Count and sum of non-NULL scores per day and asset."""
-    value = F.col(score).cast("double") if score in rows.columns else F.lit(None).cast("double")
-    return (
-        rows.select(event_date("timestamp").alias("execution_date"), "asset", value.alias("v"))
-        .groupBy(*KEYS)
-        .agg(F.count("v").alias("n"), F.sum("v").alias("s"))
-    )
+def news_partials(rows: DataFrame) -> DataFrame:
+    """Count and sum of non-NULL scores per day and asset, for every score column.
+
+    Which of them the summary uses can change when another layer arrives, so
+    all are kept; a column that the rows lack counts 0.
+    """
+    scores = [
+        (F.col(name) if name in rows.columns else F.lit(None)).cast("double").alias(name) for name in SCORE_COLUMNS
+    ]
+    sums = [agg for name in SCORE_COLUMNS for agg in (F.count(name).alias(f"n_{name}"), F.sum(name).alias(f"s_{name}"))]
+    return rows.select(event_date("timestamp").alias("execution_date"), "asset", *scores).groupBy(*KEYS).agg(*sums)
 
 
 class IncrementalSummary:
@@ -102,7 +106,7 @@ class IncrementalSummary:
             return None
         return next((c for c in SCORE_COLUMNS if c in news.columns), None)
 
-    def _consume_stream(self, kind: str, index: int, path: str, score: str | None) -> None:
+    def _consume_stream(self, kind: str, index: int, path: str) -> None:
         """Store partials of the files of one stream-layer path not seen before."""
         if _read_or_none(self.spark, path) is None:
             return
@@ -115,10 +119,7 @@ class IncrementalSummary:
         target = f"{self.state}/partials/kind={kind}/src={index}"
 
         def store(batch: DataFrame, epoch_id: int) -> None:
-            if kind == "price":
-                parts = price_partials(batch)
-            else:
-                parts = news_partials(batch, score or "sentiment_polarity")
+            parts = price_partials(batch) if kind == "price" else news_partials(batch)
             parts.write.mode("overwrite").parquet(f"{target}/batch={epoch_id:012d}")
 
         query = (
@@ -129,49 +130,44 @@ class IncrementalSummary:
         )
         query.awaitTermination()
 
-    def _history_fingerprint(self) -> str:
-        """Path, size and modification time of every history file.
+    def _fingerprint(self, score: str | None) -> str:
+        """What every day of the summary depends on: the score column and the history files.
 
         A backfill that rewrites a file under the same name still changes its
-        size or time, so a replaced layer is always noticed.
+        size or time, so a replaced layer is always noticed.  Files are listed
+        without reading them.
         """
-        entries = []
+        parts = [f"score:{score}"]
         for path in as_paths(self.layers.history_prices) + as_paths(self.layers.history_news):
-            df = _read_or_none(self.spark, path)
-            if df is None:
-                entries.append(f"absent:{path}")
+            if not path_exists(self.spark, path):
+                parts.append(f"absent:{path}")
                 continue
-            files = df.select(
-                "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"
-            ).distinct()
-            entries.extend(sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files.collect()))
-        return hashlib.sha256("\n".join(entries).encode()).hexdigest()
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+            parts.append("|".join(map(str, [path, *files.agg(F.count("path"), digest).first()])))
+        return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
     def _stored_fingerprint(self) -> str | None:
         try:
-            row = self.spark.read.text(f"{self.state}/history_fingerprint").first()
+            row = self.spark.read.text(f"{self.state}/fingerprint").first()
         except AnalysisException:
             return None
         return row.value if row else None
 
-    def _refresh_history(self, score: str | None) -> None:
+    def _refresh_history(self) -> None:
         prices = read_layer(self.spark, self.layers.history_prices)
         news = read_layer(self.spark, self.layers.history_news)
         empty_price = "execution_date date, asset string, n long, s double, lo double, hi double"
-        empty_news = "execution_date date, asset string, n long, s double"
+        empty_news = "execution_date date, asset string" + "".join(f", n_{c} long, s_{c} double" for c in SCORE_COLUMNS)
         price_part = price_partials(prices) if prices is not None else self.spark.createDataFrame([], empty_price)
-        news_part = (
-            news_partials(news, score or "sentiment_polarity")
-            if news is not None
-            else self.spark.createDataFrame([], empty_news)
-        )
+        news_part = news_partials(news) if news is not None else self.spark.createDataFrame([], empty_news)
         price_part.write.mode("overwrite").parquet(f"{self.state}/history/kind=price")
         news_part.write.mode("overwrite").parquet(f"{self.state}/history/kind=news")
 
     # -- applying ----------------------------------------------------------------
 
-    def _partials(self, kind: str) -> DataFrame:
-        columns = ["execution_date", "asset", "n", "s"] + (["lo", "hi"] if kind == "price" else [])
+    def _partials(self, kind: str, columns: list[str]) -> DataFrame:
+        columns = [*KEYS, *columns]
         history = self.spark.read.parquet(f"{self.state}/history/kind={kind}").select(*columns)
         stream = _read_or_none(self.spark, f"{self.state}/partials/kind={kind}")
         if stream is None:
@@ -191,7 +187,7 @@ class IncrementalSummary:
 
     def _summary_rows(self, score: str | None, run_ts: dt.datetime) -> DataFrame:
         prices = (
-            self._partials("price")
+            self._partials("price", ["n", "s", "lo", "hi"])
             .groupBy(*KEYS)
             .agg(
                 F.sum("n").alias("total_price_records"),
@@ -205,9 +201,9 @@ class IncrementalSummary:
         if score is None:
             return stamp(without_news(prices), run_ts)
         news = (
-            self._partials("news")
+            self._partials("news", [f"n_{score}", f"s_{score}"])
             .groupBy(*KEYS)
-            .agg(F.sum("n").alias("total_news_records"), F.sum("s").alias("_s"))
+            .agg(F.sum(f"n_{score}").alias("total_news_records"), F.sum(f"s_{score}").alias("_s"))
             .withColumn("avg_sentiment", F.try_divide(F.col("_s"), F.col("total_news_records").cast("double")))
             .drop("_s")
         )
@@ -220,12 +216,12 @@ class IncrementalSummary:
         score = self._score_column()
         for kind, paths in (("price", self.layers.stream_prices), ("news", self.layers.stream_news)):
             for index, path in enumerate(as_paths(paths)):
-                self._consume_stream(kind, index, path, score)
+                self._consume_stream(kind, index, path)
 
-        fingerprint = self._history_fingerprint()
+        fingerprint = self._fingerprint(score)
         full = fingerprint != self._stored_fingerprint() or _read_or_none(self.spark, self.table_path) is None
         if full:
-            self._refresh_history(score)
+            self._refresh_history()
 
         pending = self._pending()
         rows = self._summary_rows(score, run_ts)
@@ -257,7 +253,7 @@ class IncrementalSummary:
         if full:
             self.spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode(
                 "overwrite"
-            ).text(f"{self.state}/history_fingerprint")
+            ).text(f"{self.state}/fingerprint")
         return self.read()
 
     def read(self) -> DataFrame:
