@@ -1,10 +1,13 @@
 import datetime as dt
+import io
 import json
 import os
+import urllib.error
+import urllib.request
 
 import pytest
 
-from tickwise.sinks.search import deliver_bulk, search_documents
+from tickwise.sinks.search import _answer, deliver_bulk, search_documents, switch_alias
 from tickwise.sinks.warehouse import overwrite_warehouse_table
 from tickwise.sources.warehouse import read_warehouse_table
 
@@ -113,3 +116,31 @@ def test_warehouse_sql_runs_on_spark(spark, scratch):
     expected = _summary(spark).where("avg_price > 0").groupBy("asset").agg({"avg_price": "max"}).orderBy("asset").collect()
     assert [(r.asset, r.highest) for r in rows] == [tuple(r) for r in expected]
     assert all(r.days >= 1 for r in rows)
+
+
+def test_alias_moves_to_the_new_index_without_deleting():
+    sent = []
+    switch_alias("http://search:9200/", "daily", "daily-2", send=lambda request: sent.append(request) or {})
+    (request,) = sent
+    assert request.full_url == "http://search:9200/_aliases"
+    actions = json.loads(request.data)["actions"]
+    assert [next(iter(a)) for a in actions] == ["remove", "add"]  # "remove" takes the name away, not the index
+    assert actions[1]["add"] == {"index": "daily-2", "alias": "daily"}
+
+
+def test_busy_search_engine_is_asked_again():
+    replies, pauses = [429, 503, 200], []
+
+    def open_url(request, timeout):
+        code = replies.pop(0)
+        if code != 200:
+            raise urllib.error.HTTPError(request.full_url, code, "busy", {}, None)
+        return io.BytesIO(b'{"errors": false}')
+
+    request = urllib.request.Request("http://search:9200/_bulk")
+    assert _answer(request, open_url, pauses.append) == {"errors": False}
+    assert len(pauses) == 2
+    replies[:] = [400]
+    with pytest.raises(urllib.error.HTTPError):
+        _answer(request, open_url, pauses.append)
+    assert len(pauses) == 2

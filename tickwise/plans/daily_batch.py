@@ -9,6 +9,7 @@ its previous content, so a rerun or a retry never adds rows.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.summary import summary_of_layers, union_layers
 from tickwise.session import ensure_utc
 from tickwise.sinks.lake import overwrite_parquet
-from tickwise.sinks.search import deliver_bulk, search_documents
+from tickwise.sinks.search import deliver_bulk, search_documents, switch_alias
 from tickwise.sinks.warehouse import overwrite_warehouse_table
 from tickwise.sources.lake import LakeLayers, read_layers
 
@@ -75,12 +76,15 @@ def publish_summary(spark: SparkSession, summary: DataFrame, sinks: SummarySinks
         overwrite_warehouse_table(published, sinks.jdbc_url, sinks.jdbc_table, sinks.jdbc_properties)
 
     def to_index() -> None:
-        documents = search_documents(published, sinks.search_index)
+        # An index of its own for each run: rows that are gone leave no documents.
+        run_index = f"{sinks.search_index}-{uuid.uuid4().hex}"
+        documents = search_documents(published, run_index)
         delivered = deliver_bulk(documents, sinks.search_endpoint, sinks.search_batch_documents)
         total = delivered.agg(F.sum("documents")).first()[0] or 0
         expected = published.count()
         if total != expected:
             raise RuntimeError(f"indexed {total} documents, expected {expected}")
+        switch_alias(sinks.search_endpoint, sinks.search_index, run_index)
 
     steps = [step for step, wanted in ((to_warehouse, sinks.jdbc_url), (to_index, sinks.search_endpoint)) if wanted]
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import sys
+import time
+import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +26,9 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import format_timestamp_micros
 
+#: How often a busy search engine is asked again.
+RETRIES = 6
+
 DELIVERY_SCHEMA = "task int, batch int, documents long, bytes long, took_ms long"
 
 
@@ -81,8 +87,41 @@ def _post(endpoint: str, body: bytes, task: int, batch: int) -> dict:
         headers={"Content-Type": "application/x-ndjson"},
         method="POST",
     )
-    with urllib.request.urlopen(request, timeout=120) as response:
-        return json.loads(response.read().decode("utf-8"))
+    return _answer(request)
+
+
+def _answer(request: urllib.request.Request, open_url: Callable = urllib.request.urlopen, wait: Callable = time.sleep) -> dict:
+    """The JSON reply; a busy engine (429 or 503) is asked again after growing pauses."""
+    for attempt in range(RETRIES + 1):
+        try:
+            with open_url(request, timeout=120) as response:
+                return json.loads(response.read().decode("utf-8"))
+        except urllib.error.HTTPError as err:
+            if err.code not in (429, 503) or attempt == RETRIES:
+                raise
+            wait(2**attempt * random.uniform(0.5, 1.5))  # tasks should not return all at once
+
+
+def switch_alias(endpoint: str, alias: str, index: str, send: Callable[[urllib.request.Request], dict] = _answer) -> None:
+    """Let ``alias`` name ``index`` alone, in one step; earlier indexes keep their documents.
+
+    Call it after delivery.  A ``file://`` endpoint only collects bulk bodies
+    and has no aliases.
+    """
+    if endpoint.startswith("file://"):
+        return
+    actions = [
+        {"remove": {"index": f"{alias}-*", "alias": alias, "must_exist": False}},
+        {"add": {"index": index, "alias": alias}},
+    ]
+    send(
+        urllib.request.Request(
+            endpoint.rstrip("/") + "/_aliases",
+            data=json.dumps({"actions": actions}).encode("utf-8"),
+            headers={"Content-Type": "application/json"},
+            method="POST",
+        )
+    )
 
 
 def _check(response: dict) -> None:
