@@ -3,8 +3,14 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import event_date
-from tickwise.operators.feeds import decode_news, decode_prices
-from tickwise.operators.monitoring import approx_distinct_headlines, headline_sightings, late_arrivals
+from tickwise.operators.feeds import decode_news, decode_prices, quarantine_status
+from tickwise.operators.monitoring import (
+    approx_distinct_headlines,
+    headline_sightings,
+    late_arrivals,
+    quarantine_counts,
+    symbol_case_variants,
+)
 from tickwise.operators.sentiment import Lexicon, fit_lexicon, score_headlines
 
 
@@ -52,6 +58,64 @@ def test_headline_sightings(spark):
     }
 
 
+def test_quarantine_counts(spark):
+    # Made-up price messages for the test, most of them deliberately broken.
+    values = [
+        '{"asset":"A","price":1,"timestamp":"2024-03-01 10:00:00"}',
+        '{"asset":"A","price":0,"timestamp":"2024-03-01 11:00:00"}',
+        '{"asset":"A","price":null,"timestamp":"2024-03-01 12:00:00"}',
+        '{"asset":"","price":1,"timestamp":"2024-03-02 12:00:00"}',
+        '{"asset":"A","price":1,"timestamp":"soon"}',
+        '{"asset":"A"',
+        "junk",
+    ]
+    checked = quarantine_status(_messages(spark, [(dt.datetime(2024, 3, 3), v) for v in values]))
+    first, second = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+    assert {tuple(r) for r in quarantine_counts(checked).collect()} == {
+        (first, "A", "ok", 2),
+        (first, "A", "bad_price", 1),
+        (second, "", "missing_asset", 1),
+        (None, "A", "bad_timestamp", 1),
+        (None, None, "malformed", 2),
+    }
+
+
+def test_symbol_case_variants(spark):
+    history = spark.createDataFrame([("AB",), ("AB",), ("ab",), ("CD",), ("ef",), (None,)], "asset string")
+    stream = spark.createDataFrame([("Ab",), ("AB",), ("CD",), ("EF",), (None,)], "asset string")
+    assert sorted(tuple(r) for r in symbol_case_variants(history, stream).collect()) == [
+        ("AB", "AB", "history", 2),
+        ("AB", "AB", "stream", 1),
+        ("AB", "Ab", "stream", 1),
+        ("AB", "ab", "history", 1),
+        ("EF", "EF", "stream", 1),
+        ("EF", "ef", "history", 1),
+    ]
+
+
+def test_lexicon_fit_by_hand(spark):
+    # One step over made-up headlines.  "up" starts at 0.5 and scores 0.5, then
+    # -0.25 after the negator, then 0.25 beside "flat" (0.0); the errors divided
+    # by each hit's factor are -0.5, 0.5 and 0.25, so it moves by -0.25 / 3.
+    lexicon = Lexicon(
+        spark.createDataFrame(
+            [("up", 0.5, False), ("flat", 0.0, False), ("unseen", 3.0, False), ("not", None, True)],
+            "term string, polarity double, is_negator boolean",
+        )
+    )
+    news = spark.createDataFrame(
+        [("up", 1.0), ("up", 1.0), ("not up", 0.0), ("flat up", 0.0), (None, 1.0), ("flat", None)],
+        "title string, sentiment_polarity double",
+    )
+    rows = {r.term: r for r in fit_lexicon(news, lexicon, iterations=1, step=1.0).collect()}
+    assert set(rows) == {"up", "flat", "unseen", "not"}
+    assert abs(rows["up"].polarity - (0.5 - 0.25 / 3)) < 1e-12
+    assert abs(rows["flat"].polarity + 0.25) < 1e-12
+    assert rows["unseen"].polarity == 3.0 and rows["unseen"].support == 0
+    assert rows["not"].is_negator and rows["not"].polarity is None
+    assert rows["up"].support == 3
+
+
 def test_approx_distinct_headlines_within_bounds(spark, data_dir):
     for scale in ("sf0.01", "odd"):
         news = spark.read.parquet(f"{data_dir}/{scale}/stream_news.parquet")

@@ -81,6 +81,44 @@ def test_warehouse_overwrite_round_trip(spark, scratch):
     assert back.where("asset = 'AAA'").first().total_news_records == 3
 
 
+def test_rows_inserted_twice_by_a_retried_task_never_reach_the_table(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    url = f"jdbc:derby:{scratch}/derby-retry;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    summary, write, filled = _summary(spark), DataFrameWriter.jdbc, []
+
+    def retried_once(writer, url, table, mode=None, properties=None):
+        write(writer, url, table, mode, properties)
+        if mode == "overwrite":
+            filled.append(table)
+            if len(filled) == 1:  # as if the task had committed and then run again
+                write(summary.limit(1).write, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", retried_once)
+    overwrite_warehouse_table(summary, url, "summary_r", props)
+    assert len(filled) == 2
+    back = read_warehouse_table(spark, url, "summary_r", props)
+    assert sorted(map(str, back.collect())) == sorted(map(str, summary.collect()))
+    overwrite_warehouse_table(summary.where("asset = 'AAA'"), url, "summary_r", props)
+    assert [r.asset for r in back.collect()] == ["AAA"]
+    tables = read_warehouse_table(spark, url, "SYS.SYSTABLES", props).where("TABLETYPE = 'T'")
+    assert [r.TABLENAME for r in tables.collect()] == ["SUMMARY_R"]  # no staging table stays
+
+
+def test_warehouse_read_in_parts(spark, scratch):
+    url = f"jdbc:derby:{scratch}/derby-parts;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
+    days = spark.range(40).selectExpr("date_add(date'2024-01-01', int(id)) AS execution_date", "id")
+    days = days.union(spark.sql("SELECT CAST(NULL AS date), -1L"))
+    overwrite_warehouse_table(days, url, "days", props)
+    back = read_warehouse_table(spark, url, "days", props, split_by="execution_date", partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in back.collect()) == list(range(-1, 40))
+    overwrite_warehouse_table(days.limit(0), url, "days", props)
+    assert read_warehouse_table(spark, url, "days", props, split_by="execution_date").count() == 0
+
+
 def test_publish_to_archive_keeps_message_identity(spark, scratch):
     import uuid
 

@@ -13,7 +13,7 @@ from tickwise.operators.monitoring import headline_sightings
 from tickwise.operators.sentiment import Lexicon, score_headlines
 from tickwise.plans.quarantine import run_quarantine
 from tickwise.sources.lake import read_layer
-from tickwise.sources.topics import TopicSource, read_topic
+from tickwise.sources.topics import TopicSource, read_topic, read_topic_stream
 from tickwise.streaming.ingest import (
     DAY_KEYS,
     run_feeds,
@@ -168,7 +168,7 @@ def test_quarantine_routes_each_message_once(spark, data_dir, run_dir):
     assert checked.select("kafka_partition", "msg_offset").distinct().count() == 16000
     ok = checked.where("status = 'ok'").count()
     assert spark.read.parquet(f"{run_dir}/layer").count() == ok
-    assert spark.read.parquet(f"{run_dir}/quarantine/rejected").count() == 16000 - ok
+    assert spark.read.parquet(f"{run_dir}/quarantine").where("status <> 'ok'").count() == 16000 - ok
 
 
 def test_feeds_stop_together_when_one_fails(spark, data_dir, run_dir):
@@ -226,6 +226,20 @@ def test_replayed_batch_lands_once_beside_other_writers(spark, data_dir, run_dir
     assert read_layer(spark, layer).count() == 1600 + checked.where("status = 'ok'").count()
 
 
+def test_archive_is_spread_only_when_it_has_too_few_parts(spark, data_dir, run_dir):
+    _deliver(_split(f"{data_dir}/sf0.001/quote_messages.parquet", f"{run_dir}/topic", 6), 6)
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # a part for each file
+    try:
+        for wanted, parts in ((3, 6), (8, 8)):
+            seen = []
+            stream = read_topic_stream(spark, TopicSource(path=f"{run_dir}/topic", min_partitions=wanted))
+            query = stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.rdd.getNumPartitions()))
+            query.option("checkpointLocation", f"{run_dir}/ck-{wanted}").trigger(availableNow=True).start().awaitTermination()
+            assert seen == [parts]
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_layer_with_a_sink_log_is_refused(spark, run_dir):
     os.makedirs(f"{run_dir}/layer/_spark_metadata")
     with pytest.raises(ValueError, match="new folder"):

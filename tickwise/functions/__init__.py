@@ -1,7 +1,7 @@
 """Column expressions shared by batch and streaming jobs.
 
-All of them are built from ``pyspark.sql.functions`` so that they stay inside
-whole-stage code generation; none calls back into Python.
+All of them are built from ``pyspark.sql.functions`` and run in the JVM; none
+calls back into Python.
 """
 
 from tickwise.functions.numeric import (

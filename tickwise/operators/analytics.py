@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import pearson
+from tickwise.operators.feeds import select_assets
 
 ROLLING_ROWS = 7
 
@@ -112,7 +113,7 @@ def cross_asset_correlation(
         F.col("execution_date").isNotNull() & F.col("asset").isNotNull() & F.col(metric).isNotNull()
     )
     if assets is not None:
-        points = points.where(F.col("asset").isin(list(assets)))
+        points = select_assets(points, assets)
     # Both sides of the self-join and the size count read the same points;
     # checkpointing them (to the shared checkpoint folder) computes the
     # summary once instead of three times.  The points hold one row per day

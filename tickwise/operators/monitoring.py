@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import event_date
@@ -98,8 +98,8 @@ def symbol_case_variants(history_prices: DataFrame, stream_prices: DataFrame) ->
     summary groups; this lists every spelling of each symbol that has more
     than one (``canonical`` is the upper-cased symbol), per layer, with its
     number of rows.  The counting is a partial aggregate, and the variants
-    are found among the aggregated rows, so a symbol with most of the rows
-    costs no more than any other.
+    are found among its few rows, so a symbol with most of the rows costs no
+    more than any other and each layer is read once.
     """
     layers = history_prices.select("asset", F.lit("history").alias("layer")).unionByName(
         stream_prices.select("asset", F.lit("stream").alias("layer"))
@@ -109,10 +109,6 @@ def symbol_case_variants(history_prices: DataFrame, stream_prices: DataFrame) ->
         .groupBy(F.upper("asset").alias("canonical"), "asset", "layer")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    spellings = (
-        counts.groupBy("canonical")
-        .agg(F.count_distinct("asset").alias("spellings"))
-        .where(F.col("spellings") > 1)
-        .select("canonical")
-    )
-    return counts.join(spellings, on="canonical", how="left_semi")
+    symbol = Window.partitionBy("canonical")
+    several = F.min("asset").over(symbol) != F.max("asset").over(symbol)
+    return counts.withColumn("several", several).where("several").drop("several")

@@ -121,9 +121,10 @@ def fit_lexicon(
     score), each iteration scores every headline with the current weights
     under the scoring rule (mean of hits, ``-0.5`` after a negator) and moves
     each weight against the mean error of the headlines it occurs in, damped
-    by ``step``.  The weights are checkpointed every iteration, which keeps
-    the plan short.  Negators stay negators.  Returns ``term, polarity,
-    is_negator, support`` in the lexicon's own layout.
+    by ``step``.  That move is linear in the weights, so the headlines are
+    summed up once, as the pull of each term on the terms it shares headlines
+    with, and the iterations run on those sums alone.  Negators stay negators.
+    Returns ``term, polarity, is_negator, support`` in the lexicon's own layout.
     """
     pairs = (
         headlines.select("title", F.col(score_col).cast("double").alias("y"))
@@ -152,36 +153,40 @@ def fit_lexicon(
     ).select("term", F.col("mean").alias("w"))
     weights = known.unionByName(candidates.join(known, on="term", how="left_anti")).checkpoint()
 
-    # Hash-partition the hits by headline once: the checkpoint keeps that
-    # partitioning, so the per-headline sums below need no shuffle and each
-    # iteration exchanges only the per-term aggregates.
-    by_headline = Window.partitionBy("headline")
+    # Each term of a headline once, with the sums its hits there contribute.
+    factor = F.when(F.col("after_negator"), F.lit(NEGATED_WEIGHT)).otherwise(F.lit(1.0))
     hits = (
         tokens.join(weights.select("term"), on="term")
-        .select(
-            "headline",
-            "y",
-            "term",
-            F.when(F.col("after_negator"), F.lit(NEGATED_WEIGHT)).otherwise(F.lit(1.0)).alias("c"),
-        )
-        .repartition("headline")
-        .withColumn("k", F.count(F.lit(1)).over(by_headline))
+        .groupBy("headline", "y", "term")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(factor).alias("given"), F.sum(1 / factor).alias("taken"))
         .checkpoint()
     )
-
+    scored = hits.groupBy("headline").agg(
+        F.sum("n").alias("k"), F.collect_list(F.struct("term", "given", "taken")).alias("hits")
+    )
+    shared = (
+        scored.select("k", "hits", F.explode("hits").alias("own"))
+        .select("k", "own", F.explode("hits").alias("other"))
+        .groupBy(F.col("own.term").alias("term"), F.col("other.term").alias("other"))
+        .agg(F.sum(F.col("own.taken") * F.col("other.given") / F.col("k")).alias("shared"))
+    )
+    totals = hits.groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("y") * F.col("taken")).alias("wanted"))
+    damped = F.lit(step) / F.col("n")
+    kept = F.when(F.col("term") == F.col("other"), F.lit(1.0)).otherwise(F.lit(0.0))
+    pulls = (
+        shared.join(totals, on="term")
+        .select("term", "other", (kept - damped * F.col("shared")).alias("pull"), (damped * F.col("wanted")).alias("push"))
+        .checkpoint()
+    )
+    moved = weights
     for _ in range(iterations):
-        valued = hits.join(weights, on="term").withColumn(
-            "total", F.sum(F.col("c") * F.col("w")).over(by_headline)
-        )
-        error = F.col("total") / F.col("k") - F.col("y")
-        moved = valued.groupBy("term").agg(
-            (F.first("w") - F.lit(step) * F.avg(error / F.col("c"))).alias("w")
-        )
-        weights = (
-            moved.select("term", clamp(F.col("w"), -1.0, 1.0).alias("w"))
-            .unionByName(weights.join(moved, on="term", how="left_anti"))
-            .checkpoint()
+        moved = (
+            pulls.join(moved.withColumnRenamed("term", "other"), on="other")
+            .groupBy("term")
+            .agg(clamp(F.sum(F.col("pull") * F.col("w")) + F.max("push"), -1.0, 1.0).alias("w"))
         )
+    moved = moved.checkpoint()
+    weights = moved.unionByName(weights.join(moved, on="term", how="left_anti"))
 
     learned = weights.join(support.select("term", "support"), on="term", how="left").select(
         "term",

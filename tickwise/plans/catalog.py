@@ -99,9 +99,9 @@ def summary_without_news(spark: SparkSession, folder: str) -> DataFrame:
     return published
 
 
-def summary_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+def summary_search_documents(spark: SparkSession, folder: str, index: str = SEARCH_INDEX) -> DataFrame:
     """The bulk action and document lines of every summary row."""
-    return search_documents(_summary(spark, folder), SEARCH_INDEX)
+    return search_documents(_summary(spark, folder), index)
 
 
 def summary_search_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def asset_corr_report(spark: SparkSession, folder: str, asset: str = REPORT_ASSE
     sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
     if run_daily_summary(spark, LakeLayers.in_folder(folder), sinks) is None:
         raise RuntimeError(f"no price rows in {folder}")
-    warehouse = read_warehouse_table(spark, url, sinks.jdbc_table, props)
+    warehouse = read_warehouse_table(spark, url, sinks.jdbc_table, props, split_by="execution_date")
     return analytics.asset_report(warehouse, asset)
 
 
@@ -136,9 +136,11 @@ def rolling_price_sentiment_corr(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_correlation(_summary(spark, folder))
 
 
-def cross_asset_correlation(spark: SparkSession, folder: str, metric: str = "avg_price") -> DataFrame:
-    """Correlation of a daily metric for every pair of assets."""
-    return analytics.cross_asset_correlation(_summary(spark, folder), metric)
+def cross_asset_correlation(
+    spark: SparkSession, folder: str, metric: str = "avg_price", assets: Sequence[str] | None = None
+) -> DataFrame:
+    """Correlation of a daily metric for every pair of ``assets`` (default: of all)."""
+    return analytics.cross_asset_correlation(_summary(spark, folder), metric, assets)
 
 
 def sentiment_by_asset_period(spark: SparkSession, folder: str, period: str = "week") -> DataFrame:
@@ -286,18 +288,37 @@ def daily_bar_returns(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.bar_returns(_table(spark, folder, "daily_bars"))
 
 
-def price_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the history price layer from the trailing 90 days of bars."""
+def price_history_backfill(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date | str = BACKFILL_AS_OF,
+    days: int = backfill.LOOKBACK_DAYS,
+    assets: Sequence[str] | None = None,
+) -> DataFrame:
+    """Rebuild the history price layer from the ``days`` of bars before ``as_of``."""
     run_dir = new_run_dir(spark, "price_history_backfill")
-    rows = backfill.backfill_prices(_table(spark, folder, "daily_bars"), BACKFILL_AS_OF)
+    rows = backfill.backfill_prices(_table(spark, folder, "daily_bars"), as_of, days, assets)
     rows.write.mode("overwrite").parquet(f"{run_dir}/history_prices")
     return spark.read.parquet(f"{run_dir}/history_prices")
 
 
-def news_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the history news layer from the trailing 90 days of bars."""
+def news_history_backfill(
+    spark: SparkSession,
+    folder: str,
+    as_of: dt.date | str = BACKFILL_AS_OF,
+    days: int = backfill.LOOKBACK_DAYS,
+    assets: Sequence[str] | None = None,
+    seed: int = 0,
+    template: str = backfill.REPORT_TEMPLATE,
+    publisher: str = backfill.REPORT_PUBLISHER,
+) -> DataFrame:
+    """Rebuild the history news layer from the ``days`` of bars before ``as_of``.
+
+    ``{asset}`` in ``template`` becomes the symbol; ``seed`` fixes the noise of the scores.
+    """
     run_dir = new_run_dir(spark, "news_history_backfill")
-    rows = backfill.backfill_news(_table(spark, folder, "daily_bars"), BACKFILL_AS_OF)
+    bars = _table(spark, folder, "daily_bars")
+    rows = backfill.backfill_news(bars, as_of, days, assets, seed, template, publisher)
     rows.write.mode("overwrite").parquet(f"{run_dir}/history_news")
     return spark.read.parquet(f"{run_dir}/history_news")
 

@@ -161,8 +161,9 @@ class IncrementalSummary:
         empty_news = "execution_date date, asset string" + "".join(f", n_{c} long, s_{c} double" for c in SCORE_COLUMNS)
         price_part = price_partials(prices) if prices is not None else self.spark.createDataFrame([], empty_price)
         news_part = news_partials(news) if news is not None else self.spark.createDataFrame([], empty_news)
-        price_part.write.mode("overwrite").parquet(f"{self.state}/history/kind=price")
-        news_part.write.mode("overwrite").parquet(f"{self.state}/history/kind=news")
+        # In day order, so that recomputing a few days skips the files of the others.
+        price_part.sort("execution_date").write.mode("overwrite").parquet(f"{self.state}/history/kind=price")
+        news_part.sort("execution_date").write.mode("overwrite").parquet(f"{self.state}/history/kind=news")
 
     # -- applying ----------------------------------------------------------------
 

@@ -2,10 +2,9 @@
 
 The topic is read as a stream with its own checkpoint, so a rerun or a
 restart validates every message exactly once.  Each micro-batch is checked
-once and written, with status and raw text, under its epoch in the checked
-table (a replayed batch overwrites its own folder); the ``ok`` rows are then
-copied from that written copy into the price layer and the rest into the
-quarantine table, again under the epoch.
+once and written, with status and raw text, under its epoch and status in the
+quarantine table (a replayed batch overwrites its own folder); the ``ok`` rows
+are then copied from there into the price layer.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.feeds import quarantine_status
-from tickwise.sources.topics import TopicSource, read_topic_stream
+from tickwise.sources.topics import TopicSource, read_topic, read_topic_stream
 from tickwise.streaming.landing import batch_name, land_batch
 
 LAYER_COLUMNS = ["asset", "price", "timestamp", "event_time"]
@@ -30,18 +29,17 @@ def run_quarantine(
     """Route every message of the topic; returns all messages with their status.
 
     ``layer_path`` receives the ``ok`` rows and may be a layer that live feeds
-    also write; ``quarantine_path`` keeps ``checked`` (every message) and ``rejected``.
+    also write.  ``quarantine_path`` holds every message in a folder for its
+    status, so a reader of the rejected ones never opens the files of the rest.
     """
-    checked_root = f"{quarantine_path.rstrip('/')}/checked"
+    quarantine_path = quarantine_path.rstrip("/")
+    schema = quarantine_status(read_topic(spark, source)).schema
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        checked_path = f"{checked_root}/batch={epoch_id}"
-        quarantine_status(batch).write.mode("overwrite").parquet(checked_path)
-        checked = spark.read.parquet(checked_path)
-        good = checked.where(F.col("status") == "ok").select(*LAYER_COLUMNS)
+        checked_path = f"{quarantine_path}/batch={epoch_id}"
+        quarantine_status(batch).write.mode("overwrite").partitionBy("status").parquet(checked_path)
+        good = spark.read.schema(schema).parquet(checked_path).where(F.col("status") == "ok").select(*LAYER_COLUMNS)
         land_batch(good, layer_path, batch_name(spark, checkpoint, epoch_id))
-        rejected = checked.where(F.col("status") != "ok")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/rejected/batch={epoch_id}")
 
     query = (
         read_topic_stream(spark, source)
@@ -51,4 +49,4 @@ def run_quarantine(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(checked_root).drop("batch")
+    return spark.read.schema(schema).parquet(quarantine_path).select(*schema.names)

@@ -25,8 +25,8 @@ class TopicSource:
     ``glob`` (a file-name pattern).  ``min_partitions`` spreads the messages
     over at least that many tasks, so a topic with few partitions (or an
     archive of few files) still decodes in parallel: Kafka splits offset
-    ranges, an archive is repartitioned round-robin (a replayed micro-batch
-    reads the same files, so it is spread the same way).
+    ranges; an archive that Spark splits into fewer parts is spread
+    round-robin, and a larger one is read as it is split, with no shuffle.
     """
 
     topic: str | None = None
@@ -75,7 +75,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     stream = reader.parquet(source.path)
-    if source.min_partitions:
+    if source.min_partitions and read_topic(spark, source).rdd.getNumPartitions() < source.min_partitions:
         stream = stream.repartition(source.min_partitions)
     return stream
 
