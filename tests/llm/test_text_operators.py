@@ -141,3 +141,12 @@ def test_ngram_join_odd_tables(spark, odd):
     assert found.count() == odd.count()
     assert {r.component_id for r in found.where("doc_id in (8, 9)").collect()} == {8}
     assert ngram_jaccard_join(odd.limit(0)).count() == 0
+
+
+def test_empty_texts_under_repeated_ids_link_nothing(spark):
+    near = [f"a{i}" for i in range(60)]
+    changed = near[:30] + ["x"] + near[31:]  # one word of 60 changes 5 of 56 shingles
+    other = [f"b{i}" for i in range(60)]
+    rows = [(1, " ".join(near)), (1, ""), (2, " ".join(changed)), (2, ""), (3, " ".join(other)), (3, "")]
+    found = ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 3)} and len(found) == 6

@@ -229,7 +229,7 @@ def _sets(width: int):
         for batch in batches:
             found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(x) for x in ("cluster", "n", "doc_id")] + [found], names=["cluster", "n", "doc_id", "found"]
+                [batch.column(x) for x in ("cluster", "blocks", "doc_id")] + [found], names=["cluster", "blocks", "doc_id", "found"]
             )
 
     return run
@@ -253,7 +253,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         holds[owners[a:b], column[a:b] - start] = 1
         both += holds @ holds.T
     both = both.astype(np.int64)
-    link = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    link = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))  # empty sets link with nothing
     return _first_reached(link)
 
 
@@ -330,11 +330,11 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     clusters = _clusters(pairs.mapInArrow(_possible(percent), "a long, b long"))
     # Long lists tied members that were not compared: compare their profiles
     # before any whole set is sent.
-    profiled = clusters.join(members.select("doc_id", "n", "counts"), "doc_id")
-    clusters = _clusters(_met_in_blocks(profiled, F.count("*") / BLOCK_PROFILES).applyInArrow(_plausible(percent), "a long, b long"))
-    sets = clusters.join(members.select("doc_id", "n"), "doc_id").join(texts, "doc_id")
-    sets = sets.mapInArrow(_sets(width), "cluster long, n long, doc_id long, found binary")
-    links = _met_in_blocks(sets, F.sum("n") / BLOCK_SHINGLES, clusters.join(members, "doc_id")).applyInArrow(_verified(percent), "a long, b long")
+    profiled = _cut(clusters, members, F.count("*") / BLOCK_PROFILES).join(members.select("doc_id", "n", "counts"), "doc_id")
+    clusters = _clusters(_met_in_blocks(profiled).applyInArrow(_plausible(percent), "a long, b long"))
+    sets = _cut(clusters, members, F.sum("n") / BLOCK_SHINGLES).join(texts, "doc_id")
+    sets = sets.mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, found binary")
+    links = _met_in_blocks(sets).applyInArrow(_verified(percent), "a long, b long")
     roots = connected_components(links)
 
     found = (
@@ -355,22 +355,27 @@ def _clusters(edges: DataFrame) -> DataFrame:
     return written(found.union(found.select("root", "root").distinct()).toDF("doc_id", "cluster"), "shingle-clusters")
 
 
-def _met_in_blocks(rows: DataFrame, blocks: Column, sizes: DataFrame | None = None) -> GroupedData:
-    """Rows of each cluster grouped so that every two of its blocks meet once.
+def _cut(clusters: DataFrame, members: DataFrame, blocks: Column) -> DataFrame:
+    """``clusters`` with the number of ``blocks`` each is cut into, an aggregate over its members."""
+    counted = clusters.join(members, "doc_id").groupBy("cluster").agg(F.ceil(blocks).cast("int").alias("blocks"))
+    return clusters.join(counted, "cluster")
 
-    ``blocks`` is an aggregate over the cluster's rows in ``sizes`` (default:
-    ``rows``) that says how many blocks it is cut into; one block meets itself.
+
+def _met_in_blocks(rows: DataFrame) -> GroupedData:
+    """Rows of each cluster grouped so that every two of its blocks meet once; one block meets itself.
+
+    The rows are dealt by the pair of blocks: Spark would else leave a cluster
+    that it has joined by its id in one task.
     """
-    counted = (rows if sizes is None else sizes).groupBy("cluster").agg(F.ceil(blocks).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     met = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own"))
     )
     return (
-        rows.join(counted, "cluster")
-        .withColumn("own", own)
+        rows.withColumn("own", own)
         .withColumn("met", F.explode(met))
         .withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")})
         .drop("own", "met", "blocks")
+        .repartition("cluster", "i", "j")
         .groupBy("cluster", "i", "j")
     )
