@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tickwise.llm import ngram_join
 from tickwise.llm.encoding import TextEncoder, tokenizer_path
 from tickwise.llm.ngram_join import ngram_jaccard_join
 from tickwise.llm.packing import pack_documents
@@ -150,3 +151,18 @@ def test_empty_texts_under_repeated_ids_link_nothing(spark):
     rows = [(1, " ".join(near)), (1, ""), (2, " ".join(changed)), (2, ""), (3, " ".join(other)), (3, "")]
     found = ngram_jaccard_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 3)} and len(found) == 6
+
+
+def test_many_short_copies_meet_in_blocks_of_bounded_size(spark, monkeypatch):
+    largest, met_in_blocks = [], ngram_join._met_in_blocks
+
+    def measured(rows):
+        largest.append(met_in_blocks(rows).count().agg(F.max("count")).first()[0])
+        return met_in_blocks(rows)
+
+    monkeypatch.setattr(ngram_join, "_met_in_blocks", measured)
+    notice = " ".join(f"w{i}" for i in range(16))  # made-up notices that differ in their last word
+    rows = spark.range(5000).selectExpr("id AS doc_id", f"concat('{notice} n', id) AS text")
+    found = ngram_jaccard_join(rows)
+    assert found.where("component_id = 0").count() == 5000
+    assert max(largest) < 1.1 * 2 * ngram_join.BLOCK_SETS

@@ -50,6 +50,8 @@ BUCKETS = 256
 BLOCK_PROFILES = 1024
 #: Shingles in one block of a cluster; two blocks meet in one task.
 BLOCK_SHINGLES = 500_000
+#: Documents in such a block, however short: a task holds a matrix over the documents of two.
+BLOCK_SETS = 1500
 
 
 def most_different(total: int, percent: int) -> int:
@@ -332,7 +334,8 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     # before any whole set is sent.
     profiled = _cut(clusters, members, F.count("*") / BLOCK_PROFILES).join(members.select("doc_id", "n", "counts"), "doc_id")
     clusters = _clusters(_met_in_blocks(profiled).applyInArrow(_plausible(percent), "a long, b long"))
-    sets = _cut(clusters, members, F.sum("n") / BLOCK_SHINGLES).join(texts, "doc_id")
+    blocks = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
+    sets = _cut(clusters, members, blocks).join(texts, "doc_id")
     sets = sets.mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, found binary")
     links = _met_in_blocks(sets).applyInArrow(_verified(percent), "a long, b long")
     roots = connected_components(links)
