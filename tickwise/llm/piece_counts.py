@@ -4,7 +4,9 @@ An Aho-Corasick automaton finds every vocabulary piece in a word, and dynamic
 programming over the matches carries only the best score and its piece count.
 Ties and unknown characters follow the ``tokenizers`` unigram model: of equal
 scores the earliest start wins, a character without a piece of its own scores
-10 below the lowest piece, and neighbouring unknown characters are one piece.
+10 below the lowest piece.  Where the model has a piece for every byte, an unknown
+character is as many pieces as its UTF-8 bytes; else neighbouring unknown
+characters are one piece.
 """
 
 from __future__ import annotations
@@ -41,11 +43,18 @@ def read_vocabulary(path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), x) for i, x in zip(plain, scores)]
 
 
+def has_byte_pieces(path: str) -> bool:
+    """Does the ``sentencepiece`` model file spell unknown characters in bytes?"""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return any(map(model.is_byte, range(model.get_piece_size())))
+
+
 class PieceCounter(dict):
     """Piece counts by word; a word not seen yet is worked out on the first look."""
 
-    def __init__(self, vocabulary: list[tuple[str, float]]):
+    def __init__(self, vocabulary: list[tuple[str, float]], byte_pieces: bool = False):
         super().__init__()
+        self._byte_pieces = byte_pieces
         self._matches = ahocorasick.Automaton()
         for piece, score in vocabulary:
             self._matches.add_word(piece, (len(piece), score))
@@ -73,7 +82,8 @@ class PieceCounter(dict):
             if not found or found[-1][0] > 1:
                 score = self._unknown + best[end - 1]
                 if top is None or score > top:
-                    top, pieces, strange = score, count[end - 1] + (not unknown[end - 1]), True
+                    own = len(text[end - 1].encode()) if self._byte_pieces else not unknown[end - 1]
+                    top, pieces, strange = score, count[end - 1] + own, True
             best.append(top)
             count.append(pieces)
             unknown.append(strange)
@@ -89,7 +99,7 @@ class PieceCounter(dict):
 
 @lru_cache(maxsize=1)
 def _counter(path: str) -> PieceCounter:
-    return PieceCounter(read_vocabulary(path))
+    return PieceCounter(read_vocabulary(path), has_byte_pieces(path))
 
 
 def count_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
