@@ -22,10 +22,14 @@ _SECTIONS = 16
 _ROUNDS = 5
 
 
-def word_tokens(text: Column) -> Column:
-    """Space-separated words of a text, at least 1: a cheap stand-in for its tokens."""
+def estimated_tokens(text: Column) -> Column:
+    """A cheap stand-in for a text's tokens: one for every four bytes, or for every word if those are more.
+
+    Bytes grow with a text in every script, also where no spaces part the words.
+    """
     text = F.coalesce(text, F.lit(""))
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    words = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    return F.greatest(words, F.ceil(F.octet_length(text) / 4))
 
 
 def source_weights(totals: DataFrame, entropy: float | None = None, repeats: float | None = None) -> tuple[float, float]:
@@ -78,7 +82,7 @@ def mix_sources(
 ) -> DataFrame:
     """``documents`` (with ``doc_id``, ``source``) repeated and ordered to the target weights.
 
-    ``tokens`` gives a row's size (default: `word_tokens` of ``text``) and
+    ``tokens`` gives a row's size (default: `estimated_tokens` of ``text``) and
     ``budget`` the tokens of the whole mix.  Without a budget the mix is the
     smallest that uses every source in full at least once, so no document is
     lost.  Each use of a row has its ``mix_pass`` (from 1) and ``mix_position``
@@ -88,7 +92,7 @@ def mix_sources(
     Rows with a NULL source form a source of their own.  Repeated rows count
     each for itself.  Columns named like the two new ones are replaced.
     """
-    tokens = word_tokens(F.col("text")) if tokens is None else tokens
+    tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
     kept = [x for x in documents.columns if x.lower() not in ("mix_pass", "mix_position")]
     rows = documents.withColumns(
         {
