@@ -6,7 +6,7 @@ TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm.curve_search import curve_neighbours
@@ -26,6 +26,8 @@ from tickwise.session import new_run_dir
 GOOD = 0.7
 #: Every fourth document, by a checksum of its id, is held out of training.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+#: What HTML text writes for a character, the ampersand first.
+HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
@@ -66,14 +68,23 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_title(text: Column) -> Column:
+    """The title of an article's page: its first line, escaped for HTML, cut to 60 characters."""
+    title = F.substring(F.substring_index(text, "\n", 1), 1, 60)
+    for character, entity in HTML_ENTITIES.items():
+        title = F.replace(title, F.lit(character), F.lit(entity))
+    return F.substring(title, 1, 60)
+
+
 def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """``host, bad`` for pages whose article is a labelled document: bad if junk or toxic.
 
-    A page's title is the first 60 characters of its article.
+    Pages and articles meet by `page_title`.  A title whose articles have
+    different outcomes tells nothing about its pages.
     """
     labels = _table(spark, folder, "labels").select("doc_id", F.expr("int(coalesce(quality = 0, false) OR coalesce(toxic = 1, false))").alias("bad"))
-    heads = _table(spark, folder, "documents").select("doc_id", F.substring("text", 1, 60).alias("title")).where("title <> ''")
-    known = heads.join(labels, "doc_id").groupBy("title").agg(F.max("bad").alias("bad"))
+    heads = _table(spark, folder, "documents").select("doc_id", page_title(F.col("text")).alias("title")).where("title <> ''")
+    known = heads.join(labels, "doc_id").groupBy("title").agg(F.max("bad").alias("bad"), F.min("bad").alias("least")).where("bad = least")
     pages = _table(spark, folder, "pages").select(url_host(F.col("url")).alias("host"), F.regexp_extract("html", "<title>([^<]*)</title>", 1).alias("title"))
     return pages.join(known, "title").select("host", "bad")
 
