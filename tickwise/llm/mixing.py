@@ -5,7 +5,8 @@ normalised.  The exponent is found by bisection so that the mix reaches a given
 entropy, or repeats no source more often than a limit.  Weights become passes
 over each source: every source is cut into hashed blocks, each pass takes them
 in its own random order, and the last pass stops where the source's budget
-ends.
+ends.  The rows of a block are dealt over its stretch of the mix, so that
+sources alternate row by row.
 """
 
 from __future__ import annotations
@@ -87,7 +88,8 @@ def mix_sources(
     smallest that uses every source in full at least once, so no document is
     lost.  Each use of a row has its ``mix_pass`` (from 1) and ``mix_position``
     (0 to 1): read in the order of positions, the mix has its target weights
-    throughout, and each partition comes back in that order.
+    throughout.  Rows come back in that order, each partition with a stretch of
+    the mix, wherever the sources lay before.
 
     Rows with a NULL source form a source of their own.  Repeated rows count
     each for itself.  Columns named like the two new ones are replaced.
@@ -126,11 +128,15 @@ def mix_sources(
             "_block",
             F.struct(
                 F.col("mix_pass").cast("int").alias("mix_pass"),
-                F.least(F.lit(1.0), ((F.col("mix_pass") - 1) * F.col("own") + F.col("before")) / F.col("quota")).alias("mix_position"),
+                (((F.col("mix_pass") - 1) * F.col("own") + F.col("before")) / F.col("quota")).alias("start"),
+                (F.col("tokens") / F.col("quota")).alias("stretch"),
             ).alias("use"),
         )
     )
     # At most one use per pass, so the list is as long as the source is repeated.
     uses = uses.groupBy("_part", "_block").agg(F.collect_list("use").alias("_uses"))
     mixed = rows.join(uses, ["_part", "_block"]).withColumn("_use", F.explode("_uses"))
-    return mixed.select(*kept, "_use.mix_pass", "_use.mix_position").sortWithinPartitions("mix_position")
+    within = F.pmod(F.xxhash64("doc_id", "_use.mix_pass", F.lit(seed + 1)), F.lit(1 << 20)) / (1 << 20)
+    position = F.least(F.lit(1.0), F.col("_use.start") + F.col("_use.stretch") * within)
+    mixed = mixed.select(*kept, "_use.mix_pass", position.alias("mix_position"))
+    return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
