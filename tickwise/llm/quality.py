@@ -1,7 +1,7 @@
 """Quality scores from the votes of the most similar labelled documents.
 
-Texts become counts of character-class runs and of repeated words.  A latent
-semantic space is fitted on a bounded sample of labelled documents, and every
+Texts become counts of their words, weighted by how few labelled documents hold
+them, of character-class runs and of repeats.  A latent semantic space is fitted on a bounded sample of labelled documents, and every
 document is compared with all vectors of that sample by exact cosine, in
 blocks.  Its nearest neighbours vote, weighted by similarity.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickwise.llm.shingles import word_hashes
+from tickwise.llm.shingles import U64, mix, word_hashes
 from tickwise.session import spread
 
 #: Labelled documents per label that the space is fitted on and that vote.
@@ -34,7 +34,10 @@ for _number, _characters in enumerate(_CLASSES):
     _CLASS_OF[list(_characters.encode())] = _number
 #: Repeats: a word again at once, again within the text, a line again.
 _REPEATS = 3
-TERMS = _KINDS**3 + _REPEATS
+_SHAPES = _KINDS**3 + _REPEATS
+#: Words are hashed to so many terms.
+_WORDS = 2048
+TERMS = _SHAPES + _WORDS
 
 
 def term_weights(text: str | None) -> np.ndarray:
@@ -44,21 +47,42 @@ def term_weights(text: str | None) -> np.ndarray:
     if len(data) > 2:
         kinds = _CLASS_OF[data]
         runs = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]
-        weights[:-_REPEATS] = np.bincount(runs, minlength=TERMS - _REPEATS) / len(runs)
+        weights[: _KINDS**3] = np.bincount(runs, minlength=_KINDS**3) / len(runs)
         words, _ = word_hashes(data, np.array([0, len(data)]))
+        if len(words):
+            weights[_SHAPES:] = np.bincount((mix(words) % U64(_WORDS)).astype(np.int64), minlength=_WORDS) / len(words)
         if len(words) > 1:
-            weights[-3] = np.count_nonzero(words[1:] == words[:-1]) / len(words)
+            weights[_SHAPES - 3] = np.count_nonzero(words[1:] == words[:-1]) / len(words)
             ordered = np.sort(words)
-            weights[-2] = np.count_nonzero(ordered[1:] == ordered[:-1]) / len(words) / 4
+            weights[_SHAPES - 2] = np.count_nonzero(ordered[1:] == ordered[:-1]) / len(words) / 4
         lines = [x for x in text.split("\n") if x]
-        weights[-1] = 1 - len(set(lines)) / len(lines) if lines else 0
+        weights[_SHAPES - 1] = 1 - len(set(lines)) / len(lines) if lines else 0
     return np.sqrt(weights)
 
 
+def rarity(terms: np.ndarray) -> np.ndarray:
+    """Factor of each term: 1 for shapes, for words from 0 (in every row) to 1 (in none)."""
+    factors = np.ones(TERMS, dtype=np.float32)
+    holding = np.count_nonzero(terms[:, _SHAPES:], axis=0)
+    factors[_SHAPES:] = 1 - np.log1p(holding) / np.log1p(len(terms))
+    return factors
+
+
+def leading_axes(rows: np.ndarray, count: int) -> np.ndarray:
+    """Directions in which centred ``rows`` vary most, by subspace iteration."""
+    axes = np.random.default_rng(0).normal(size=(rows.shape[1], 2 * count)).astype(np.float32)
+    for _ in range(10):
+        axes = np.linalg.qr(rows.T @ (rows @ axes))[0]
+    along = rows @ axes
+    values, turned = np.linalg.eigh(along.T @ along)
+    return axes @ turned[:, np.argsort(-values)[:count]]
+
+
 @dataclass
 class VotingClassifier:
     """Labelled vectors in a latent space, small enough to go to every task."""
 
+    factors: np.ndarray
     centre: np.ndarray
     axes: np.ndarray
     vectors: np.ndarray
@@ -66,7 +90,7 @@ class VotingClassifier:
     weights: np.ndarray  # undo the even sampling of the labels
 
     def project(self, terms: np.ndarray) -> np.ndarray:
-        found = (terms - self.centre) @ self.axes
+        found = (terms * self.factors - self.centre) @ self.axes
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-12)
 
     def score(self, terms: np.ndarray) -> np.ndarray:
@@ -107,13 +131,13 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> VotingClassifier:
     rows.sort(key=lambda x: (x.doc_id, bytes(x.terms)))
     terms = np.frombuffer(b"".join(bytes(x.terms) for x in rows), dtype=np.float32).reshape(len(rows), TERMS)
     votes = np.array([x.quality for x in rows], dtype=np.float32)
-    centre = terms.mean(axis=0)
-    spread_of = (terms - centre).astype(np.float64)
-    values, axes = np.linalg.eigh(spread_of.T @ spread_of)
-    axes = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
+    factors = rarity(terms)
+    weighted = terms * factors
+    centre = weighted.mean(axis=0)
+    axes = leading_axes(weighted - centre, DIMENSIONS)
     drawn = {x: max(1, int((votes == x).sum())) for x in share}
     weights = np.array([share[int(x)] / drawn[int(x)] for x in votes], dtype=np.float32)
-    found = VotingClassifier(centre, axes, np.empty((0, 0), dtype=np.float32), votes, weights / weights.max())
+    found = VotingClassifier(factors, centre, axes, np.empty((0, 0), dtype=np.float32), votes, weights / weights.max())
     found.vectors = found.project(terms)
     return found
 
