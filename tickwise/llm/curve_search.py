@@ -2,9 +2,10 @@
 
 Vectors are projected on a few random directions and ordered along a Hilbert
 curve through the projected space, once per curve with its own directions and
-shift.  Each order is cut into key ranges of equal size.  A query is compared
-with the ranges around its own on every curve, by exact cosine, and the results
-merge.
+shift.  For each vector length, each order is cut into key ranges of equal size.
+A query is compared with the ranges around its own on every curve, by exact
+cosine, and the results merge.  Where these hold too few vectors, it reaches
+further.
 
 How many neighbours are found depends on the vectors: those with clusters need
 few ranges.  For vectors spread evenly over 64 dimensions nothing short of most
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import written
-from tickwise.llm.vector_groups import CANDIDATES, QUERIES, best_in_groups, groups_of, in_group, matrix
+from tickwise.llm.vector_groups import CANDIDATES, QUERIES, best_in_groups, matrix
 
 CURVES, RANGES, REACH = 4, 20, 4
 _AXES, _BITS = 3, 12
@@ -97,8 +98,37 @@ def _nearest(count: int):
     return run
 
 
-def _edges_below(edges: list[int], key: F.Column) -> F.Column:
-    return F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge < key))
+def _edges_below(edges: F.Column, key: F.Column) -> F.Column:
+    return F.size(F.filter(edges, lambda edge: edge < key))
+
+
+def _groups(rows: F.Column, size: int) -> F.Column:
+    return F.greatest(F.lit(1), F.ceil(F.coalesce(rows, F.lit(0)) / size)).cast("int")
+
+
+def _windows(placed: DataFrame, count: int, reach: int) -> DataFrame:
+    """``length, curve, place, first, last``: the ranges that a query in each range is compared with.
+
+    They are ``reach`` on either side, or as many more as hold ``count`` vectors besides the query.
+    """
+    held = placed.groupBy("length", "at.curve", "at.place").agg(F.count("*").alias("held"))
+    held = held.groupBy("length", "curve").agg(F.map_from_entries(F.collect_list(F.struct("place", "held"))).alias("held"))
+
+    def first(reached: F.Column) -> F.Column:
+        return F.least(F.greatest(F.col("place") - reached, F.lit(0)), F.greatest(RANGES - 1 - 2 * reached, F.lit(0)))
+
+    def enough(reached: F.Column) -> F.Column:
+        near = F.slice("sizes", first(reached) + 1, 2 * reached + 1)
+        return F.aggregate(near, F.lit(0).cast("long"), lambda total, size: total + size) > count
+
+    everything = F.array(F.lit(RANGES - 1))
+    reaches = F.filter(F.sequence(F.lit(min(reach, RANGES - 1)), F.lit(RANGES - 1)), enough)
+    sizes = F.transform(F.sequence(F.lit(0), F.lit(RANGES - 1)), lambda place: F.coalesce(F.try_element_at("held", place), F.lit(0).cast("long")))
+    return (
+        held.select("length", "curve", sizes.alias("sizes"), F.explode(F.map_keys("held")).alias("place"))
+        .withColumn("reached", F.concat(reaches, everything)[0])
+        .select("length", "curve", "place", first(F.col("reached")).alias("first"), F.least(first(F.col("reached")) + 2 * F.col("reached"), F.lit(RANGES - 1)).alias("last"))
+    )
 
 
 def curve_neighbours(vectors: DataFrame, is_query: str, count: int = 5, reach: int = REACH) -> DataFrame:
@@ -107,7 +137,8 @@ def curve_neighbours(vectors: DataFrame, is_query: str, count: int = 5, reach: i
     ``vectors`` has ``vec_id`` and ``vector``, an array of finite numbers that
     are not all 0; ``is_query`` is an SQL condition on its rows.  ``reach`` is
     how many of the `RANGES` ranges on either side of a query's own are
-    compared.  A query's own id is no candidate, ties go to the smaller id,
+    compared, at least: a query finds ``count`` vectors, or all if there are
+    fewer.  A query's own id is no candidate, ties go to the smaller id,
     and vectors meet only those of their own length.  Large ranges are hashed
     into groups of bounded size, also when most vectors are equal.
     """
@@ -116,20 +147,31 @@ def curve_neighbours(vectors: DataFrame, is_query: str, count: int = 5, reach: i
     )
     keyed = written(rows.mapInArrow(_keyed, "vec_id long, vector array<double>, length int, asks boolean, keys array<long>"), "curve-keys")
     shares = F.array(*(F.lit(k / RANGES) for k in range(1, RANGES)))
-    edges = keyed.agg(F.count("*"), F.sum(F.col("asks").cast("int")), *(F.percentile_approx(F.col("keys")[c], shares, F.lit(10_000)) for c in range(CURVES))).first()
-    total, asking, *edges = edges
-    if not total:
-        edges = [[0] * (RANGES - 1)] * CURVES
-    split = groups_of(total // RANGES, CANDIDATES), groups_of(asking or 0, QUERIES)
-    places = F.array(*(F.struct(F.lit(c).alias("curve"), _edges_below(edge, F.col("keys")[c]).alias("place")) for c, edge in enumerate(edges)))
-    placed = keyed.withColumn("at", F.explode(places))
+    ranges = keyed.groupBy("length").agg(
+        _groups(F.count("*") / RANGES, CANDIDATES).alias("candidate_groups"),
+        _groups(F.sum(F.col("asks").cast("int")), QUERIES).alias("query_groups"),
+        F.array(*(F.percentile_approx(F.col("keys")[c], shares, F.lit(10_000)) for c in range(CURVES))).alias("edges"),
+    )
+    # One row for each vector length.
+    keyed = keyed.join(F.broadcast(written(ranges, "curve-ranges")), "length")
+    places = F.array(*(F.struct(F.lit(c).alias("curve"), _edges_below(F.col("edges")[c], F.col("keys")[c]).alias("place")) for c in range(CURVES)))
+    placed = keyed.withColumn("at", F.explode(places)).drop("edges", "keys")
+    own_group = F.xxhash64("vec_id")
     left = placed.select(
-        "vec_id", "vector", "length", "at.curve", "at.place", in_group("vec_id", split[0]).alias("i"), F.explode(F.sequence(F.lit(0), F.lit(split[1] - 1))).alias("j")
+        "vec_id",
+        "vector",
+        "length",
+        "at.curve",
+        "at.place",
+        F.pmod(own_group, "candidate_groups").cast("int").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("query_groups") - 1)).alias("j"),
     )
-    first = F.least(F.greatest(F.col("at.place") - reach, F.lit(0)), F.lit(max(RANGES - 1 - 2 * reach, 0)))
     right = (
         placed.where("asks")
-        .select(F.col("vec_id").alias("query_id"), "vector", "length", "at.curve", F.explode(F.sequence(first, F.least(first + 2 * reach, F.lit(RANGES - 1)))).alias("place"), in_group("vec_id", split[1]).alias("j"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(split[0] - 1))).alias("i"))
+        .select(F.col("vec_id").alias("query_id"), "vector", "length", "at.curve", "at.place", "candidate_groups", F.pmod(own_group, "query_groups").cast("int").alias("j"))
+        .join(F.broadcast(_windows(placed, count, reach)), ["length", "curve", "place"])
+        .withColumn("place", F.explode(F.sequence("first", "last")))
+        .select("query_id", "vector", "length", "curve", "place", "j", F.explode(F.sequence(F.lit(0), F.col("candidate_groups") - 1)).alias("i"))
     )
+    right = right.toDF(*right.columns)  # columns of its own, apart from those of the candidates
     return best_in_groups(left, right, ["length", "curve", "place", "i", "j"], _nearest(count), "double", count)
