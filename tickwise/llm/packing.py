@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.encoding import TextEncoder, encoder
-from tickwise.session import spread
+from tickwise.session import spread_in_order
 
 #: What a cut costs, in padding tokens.
 SENTENCE_CUT, WORD_CUT, INNER_CUT = 1.0, 3.0, 6.0
@@ -160,10 +160,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, window
     ``offset`` (the piece's place in its sequence, without gaps).  Pad a
     sequence to ``window``, unless its length is a power of two.
 
-    Documents are packed in table order within each input partition, so nothing
-    is shuffled and a lost task repeats with the same ids; each partition
-    leaves at most one sequence unfilled.  Rows that repeat an id are packed as
+    Documents are packed in table order within each partition, so a lost task
+    repeats with the same ids; each partition leaves at most one sequence
+    unfilled.  Only an input with fewer partitions than task slots is shuffled,
+    into one stretch of the table per slot.  Rows that repeat an id are packed as
     they come.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return spread(texts).mapInArrow(_packed(tokenizer, end_id, window), PACKED)
+    return spread_in_order(texts).mapInArrow(_packed(tokenizer, end_id, window), PACKED)
