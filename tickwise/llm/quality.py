@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickwise.llm.shingles import U64, mix, word_hashes
+from tickwise.llm.shingles import U64, find_words, mix
 from tickwise.session import spread
 
 #: Labelled documents per label that the space is fitted on and that vote.
@@ -48,7 +48,7 @@ def term_weights(text: str | None) -> np.ndarray:
         kinds = _CLASS_OF[data]
         runs = (kinds[:-2] * _KINDS + kinds[1:-1]) * _KINDS + kinds[2:]
         weights[: _KINDS**3] = np.bincount(runs, minlength=_KINDS**3) / len(runs)
-        words, _ = word_hashes(data, np.array([0, len(data)]))
+        _, words, _ = find_words(data, np.array([0, len(data)]))
         if len(words):
             weights[_SHAPES:] = np.bincount((mix(words) % U64(_WORDS)).astype(np.int64), minlength=_WORDS) / len(words)
         if len(words) > 1:

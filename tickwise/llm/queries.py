@@ -16,8 +16,11 @@ from tickwise.llm.host_reputation import judge_urls, url_host
 from tickwise.llm.mixing import mix_sources
 from tickwise.llm.ngram_join import ngram_jaccard_join
 from tickwise.llm.packing import pack_documents
+from tickwise.llm.phrase_mining import mine_phrases
 from tickwise.llm.piece_counts import count_pieces
 from tickwise.llm.quality import fit_classifier, score_quality
+from tickwise.llm.ranked_search import ranked_search
+from tickwise.llm.signature_join import signature_near_copies
 from tickwise.llm.token_files import read_token_files, write_token_files
 from tickwise.llm.vector_groups import finite
 from tickwise.session import new_run_dir
@@ -110,3 +113,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return ngram_jaccard_join(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles, and which of each stays."""
+    return signature_near_copies(_table(spark, folder, "documents"), width=5, percent=85)
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
