@@ -14,6 +14,7 @@ share a bit by chance are counted for nothing, never wrongly.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,14 @@ class Known:
     def __or__(self, other: Known) -> Known:
         return Known(self.words | other.words, self.pairs | other.pairs)
 
+    def __reduce__(self) -> tuple:
+        # Sent to every executor: maps that are nearly empty, or full, shrink to little.
+        return _unpacked, tuple(zlib.compress(x.tobytes(), 1) for x in (self.words, self.pairs))
+
+
+def _unpacked(*maps: bytes) -> Known:
+    return Known(*[np.frombuffer(zlib.decompress(x), dtype=np.uint8) for x in maps])
+
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Words of many texts at once.
@@ -151,14 +160,14 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
         known = grown
 
 
-def _spell(wanted: np.ndarray):
+def _spell(wanted: Known):
     """The text and language of wanted words, about once for each task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch, owner, data, starts, limits, words, _ in _read(batches):
             words, at = np.unique(words, return_index=True)
-            fresh = np.array([k for k in np.flatnonzero(Known.of(wanted, words)).tolist() if int(words[k]) not in seen], dtype=np.int64)
+            fresh = np.array([k for k in np.flatnonzero(Known.of(wanted.words, words)).tolist() if int(words[k]) not in seen], dtype=np.int64)
             if len(seen) > 1_000_000:
                 seen.clear()
             seen.update(words[fresh].tolist())
@@ -177,7 +186,7 @@ def _spell(wanted: np.ndarray):
 def _vocabulary(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """``word, f, lang, language, spelling`` for every word of a frequent phrase."""
     used = counts.where("size > 1").selectExpr("explode(if(size = 2, array(a, b), array(a, b, c))) AS a").distinct()
-    wanted = _known(used.selectExpr("1 AS size", "a", "0L AS b")).words
+    wanted = _known(used.selectExpr("1 AS size", "a", "0L AS b"))
     spelt = texts.mapInArrow(_spell(wanted), "word long, lang string, spelling string").distinct()
     return written(counts.where("size = 1").selectExpr("a AS word", "n AS f").join(spelt, "word"), "phrase-words")
 
