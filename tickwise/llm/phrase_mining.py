@@ -32,7 +32,7 @@ SAMPLE, SAMPLE_LEAST = 1 / 8, 2
 #: Bits in a map of known phrases (8 MB), and in each row that Spark builds it from.
 MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
 #: Texts that are counted together before their counts leave for the shuffle.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 4 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORDS = word_bytes(b" \t" + _BREAKS)
