@@ -29,10 +29,10 @@ from tickwise.session import spread
 
 #: Share of the documents in the sample, and how often a phrase must occur there.
 SAMPLE, SAMPLE_LEAST = 1 / 8, 2
-#: Bits in a map of known phrases (8 MB), and in each row that Spark builds it from.
-MAP_BITS, ROW_BITS = 1 << 26, 1 << 15
+#: Bits in a map of known phrases (4 MB), and in each row that Spark builds it from.
+MAP_BITS, ROW_BITS = 1 << 25, 1 << 15
 #: Texts that are counted together before their counts leave for the shuffle.
-COUNTED_BYTES = 4 << 20
+COUNTED_BYTES = 1 << 20
 
 _BREAKS = b".,;:!?\n\v\f\r"
 _WORDS = word_bytes(b" \t" + _BREAKS)
@@ -135,7 +135,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _known(counts: DataFrame) -> Known:
-    """Maps of the counted words and pairs; at most 8 MB each reach the driver, however many there are."""
+    """Maps of the counted words and pairs; at most 4 MB each reach the driver, however many there are."""
     places = counts.where("size IN (1, 2)").select("size", "a", "b").mapInArrow(_keys, "size int, place long")
     rows = places.groupBy("size", F.expr(f"place div {ROW_BITS}").alias("row")).agg(F.expr(f"bitmap_construct_agg(place % {ROW_BITS})").alias("bits"))
     maps = np.zeros((2, MAP_BITS // ROW_BITS, ROW_BITS // 8), dtype=np.uint8)
