@@ -105,7 +105,7 @@ def _count(known: Known | None, counted: Known | None, longest: int):
             if counted is None:
                 languages = batch.column("language").to_numpy().view(U64)[owner]
                 yield _rows(0, languages, [languages])
-                yield _rows(1, words, [words])
+                yield _rows(1, words, [words, languages])
             for size in range(2, longest + 1):
                 at = np.flatnonzero(piece[size - 1 :] == piece[: len(piece) - size + 1])
                 parts = [words[at + k] for k in range(size)]
@@ -148,7 +148,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     """``size, a, b, c, n`` for all words, pairs and triples that occur ``least`` times, by word hashes.
 
     ``texts`` has ``language`` (a hash) and ``text``.  Size 0 gives the words
-    of a language in all, under its hash.
+    of a language in all, under its hash; a word has its language in ``b``.
     """
     known = _known(_counted(texts.sample(SAMPLE, seed=7), SAMPLE_LEAST, None, None, longest=2))
     found = _counted(texts, least, known, None)
@@ -183,12 +183,11 @@ def _spell(wanted: Known):
     return run
 
 
-def _vocabulary(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``word, f, lang, language, spelling`` for every word of a frequent phrase."""
-    used = counts.where("size > 1").selectExpr("explode(if(size = 2, array(a, b), array(a, b, c))) AS a").distinct()
+def _spelt(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """``word, lang, spelling`` for every word of ``phrases``."""
+    used = phrases.selectExpr("explode(words) AS a").distinct()
     wanted = _known(used.selectExpr("1 AS size", "a", "0L AS b"))
-    spelt = texts.mapInArrow(_spell(wanted), "word long, lang string, spelling string").distinct()
-    return written(counts.where("size = 1").selectExpr("a AS word", "n AS f").join(spelt, "word"), "phrase-words")
+    return texts.mapInArrow(_spell(wanted), "word long, lang string, spelling string").distinct()
 
 
 def _cut(left: str, right: str) -> str:
@@ -213,32 +212,33 @@ def mine_phrases(documents: DataFrame, least: int = 10, covered: int = 50, best:
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = spread(documents.select(lang.alias("lang"), F.xxhash64(lang).alias("language"), F.col("text").cast("string").alias("text")))
     counts = frequent_phrases(texts, least)
-    words = _vocabulary(texts, counts)
+    words = counts.where("size = 1")
     pairs = counts.where("size = 2").select("a", "b", "n")
     triples = counts.where("size = 3").select("a", "b", "c", "n")
-
-    def word(letter: str) -> DataFrame:
-        return words.selectExpr(f"word AS {letter}", f"f AS f_{letter}", f"spelling AS s_{letter}")
-
+    first = words.selectExpr("a", "b AS language", "n AS f_a")
     holding = triples.select("a", "b", "n").union(triples.select("b", "c", "n")).groupBy("a", "b").agg(F.max("n").alias("longest"))
     of_two = (
         pairs.join(holding, ["a", "b"], "left")
         .where(f"longest IS NULL OR 100 * longest < {covered} * n")
-        .join(word("a"), "a")
-        .join(word("b"), "b")
-        .selectExpr("a AS word", "concat_ws(' ', s_a, s_b) AS phrase", "n AS a", f"array({_cut('f_a', 'f_b')}) AS cuts")
+        .join(first, "a")
+        .join(words.selectExpr("a AS b", "n AS f_b"), "b")
+        .selectExpr("language", "array(a, b) AS words", "n AS a", f"array({_cut('f_a', 'f_b')}) AS cuts")
     )
     of_three = (
         triples.join(pairs.withColumnRenamed("n", "f_ab"), ["a", "b"])
         .join(pairs.toDF("b", "c", "f_bc"), ["b", "c"])
-        .join(word("a"), "a")
-        .join(word("b"), "b")
-        .join(word("c"), "c")
-        .selectExpr("a AS word", "concat_ws(' ', s_a, s_b, s_c) AS phrase", "n AS a", f"array({_cut('f_a', 'f_bc')}, {_cut('f_ab', 'f_c')}) AS cuts")
+        .join(first, "a")
+        .join(words.selectExpr("a AS c", "n AS f_c"), "c")
+        .selectExpr("language", "array(a, b, c) AS words", "n AS a", f"array({_cut('f_a', 'f_bc')}, {_cut('f_ab', 'f_c')}) AS cuts")
     )
     lowest = F.expr("array_min(transform(cuts, (x, k) -> struct(x.score AS score, k AS k, x.l AS l, x.r AS r)))")
-    scored = of_two.union(of_three).withColumn("cut", lowest).join(words.select("word", "lang"), "word")
-    totals = counts.where("size = 0").selectExpr("a AS language", "n").join(texts.select("lang", "language").distinct(), "language")
+    order = Window.partitionBy("language").orderBy(F.desc("cut.score"), F.desc("a"))
+    # Only phrases that may be among the best are spelt; ties at the end are settled by their text.
+    leading = of_two.union(of_three).withColumn("cut", lowest).withColumn("place", F.rank().over(order)).where(F.col("place") <= best)
+    leading = written(leading.select("language", "words", "a", "cut"), "leading-phrases")
+    spelt = leading.select("*", F.posexplode("words").alias("k", "word")).join(_spelt(texts, leading), "word")
+    parts = spelt.groupBy("language", "words", "a", "cut").agg(F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("k", "spelling"))).alias("parts"))
     order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
-    return ranked.join(totals.select("lang", "n"), "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    ranked = parts.withColumn("phrase", F.array_join("parts.spelling", " ")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    totals = counts.where("size = 0").selectExpr("a AS language", "n")
+    return ranked.join(totals, "language").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
