@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import math
 
+from tickwise.session import ensure_utc
 from tickwise.operators.feeds import (
     decode_news,
     decode_prices,
@@ -154,3 +155,12 @@ def test_normalize_headlines_limit_layouts_and_defaults(spark):
         "publisher": "Wire",
         "timestamp": "2024-01-02T08:00:00Z",
     }
+
+
+def test_text_that_goes_on_after_its_object_is_malformed(spark):
+    ensure_utc(spark)
+    good = '{"asset": "A", "price": 1, "timestamp": "2024-03-01 10:00:00"}'
+    tails = [',"x":1', ',"x":{"asset":"B"}', f",{good}", good, "}", "]", ",", " x"]
+    values = [good, f" {good} ", good.replace('"A"', '"Z", "asset": "A"'), *[good + x for x in tails], f"[{good}]", "1", "", "{"]
+    got = [r.status for r in quarantine_status(_messages(spark, values)).orderBy("msg_offset").collect()]
+    assert got == ["ok"] * 3 + ["malformed"] * (len(values) - 3)

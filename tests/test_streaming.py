@@ -259,3 +259,21 @@ def test_feeds_run_again_after_a_failure(spark, data_dir, run_dir):
     run_feeds(spark, TopicSource(path=tables, glob="quote_messages.parquet"), good_news, lexicon,
               f"{run_dir}/p2", f"{run_dir}/n2", f"{run_dir}/ck2")
     assert spark.read.parquet(f"{run_dir}/p2").count() == 1600
+
+
+def test_quarantine_jobs_share_a_table(spark, data_dir, run_dir):
+    topic = TopicSource(path=f"{data_dir}/sf0.001", glob="quote_messages.parquet")
+    for job in ("one", "two"):
+        checked = run_quarantine(spark, topic, f"{run_dir}/layer", f"{run_dir}/quarantine", f"{run_dir}/ck-{job}")
+    assert checked.count() == 2 * read_topic(spark, topic).count()
+
+
+def test_stream_takes_its_own_snapshots(spark, run_dir):
+    table = KeyedTable(f"{run_dir}/keyed", ["k"], snapshot_every=3)
+    for epoch in range(8):
+        table.write_batch(spark.createDataFrame([(epoch % 2, epoch), (10 + epoch, epoch)], "k int, v int"), epoch)
+    assert os.path.exists(f"{run_dir}/keyed/epoch=5/kind=snapshot")
+    read = table.read(spark, before_epoch=7)
+    assert {r.k: r.v for r in read.collect()} == {0: 6, 1: 5, **{10 + k: k for k in range(7)}}
+    assert all("epoch=5/kind=snapshot" in x or "epoch=6/kind=batch" in x for x in read.inputFiles())
+    assert {r.k: r.v for r in table.read(spark).collect()} == {0: 6, 1: 7, **{10 + k: k for k in range(8)}}

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 _NUMERIC_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 
 
-# The text is parsed as a field of a larger object with a second field after it.
-# Whatever follows the text's own value would break that object.
-_TEXT, _END = "tickwise message text", "tickwise message end"
+# The text is parsed as the first of two array elements.  Text that goes on after
+# its object either breaks the array or moves this mark from its place.
+_END = "tickwise: here ends the text of the message"
 
 
 def parse_object(text: Column) -> Column:
@@ -30,9 +30,9 @@ def parse_object(text: Column) -> Column:
     Of repeated keys the last counts, if the session has
     ``spark.sql.variant.allowDuplicateKeys`` on, as the jobs here set it.
     """
-    held = F.try_parse_json(F.concat(F.lit(f'{{"{_TEXT}":'), text, F.lit(f',"{_END}":1}}')))
-    parsed = F.variant_get(held, f"$['{_TEXT}']", "variant")
-    whole = F.try_variant_get(held, f"$['{_END}']", "int") == 1
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    parsed = F.variant_get(held, "$[0]", "variant")
+    whole = F.try_variant_get(held, "$[1]", "string") == _END
     return F.when(whole & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
 

@@ -207,3 +207,51 @@ def asset_pivot(summary: DataFrame, metric: str, assets: Sequence[str]) -> DataF
         .pivot("asset", list(assets))
         .agg(F.max(metric))
     )
+
+
+def sentiment_lead_lag(summary: DataFrame, farthest: int = 5) -> DataFrame:
+    """Correlation of daily sentiment with price changes up to ``farthest`` rows away.
+
+    One row per asset and lag; a positive lag pairs sentiment with changes that
+    came later.  A change is the price over that of the asset's previous row,
+    minus 1.  Lags count rows, not days, and rows without asset or day are
+    left out.
+    """
+    order = Window.partitionBy("asset").orderBy("execution_date")
+    previous = F.lag("avg_price").over(order)
+    rows = summary.where("asset IS NOT NULL AND execution_date IS NOT NULL").select(
+        "asset", "execution_date", F.round("avg_sentiment", 9).alias("sentiment"), F.when(previous != 0, F.round(F.col("avg_price") / previous - 1, 9)).alias("change")
+    )
+    lags = range(-farthest, farthest + 1)
+    pairs = [F.struct(F.lit(lag).alias("lag"), F.lead("change", lag).over(order).alias("change")) for lag in lags]
+    return (
+        rows.select("asset", "sentiment", F.array(*pairs).alias("pairs"))
+        .select("asset", "sentiment", F.inline("pairs"))
+        .groupBy("asset", "lag")
+        .agg(F.count(F.when(F.col("sentiment").isNotNull() & F.col("change").isNotNull(), 1)).alias("pairs"), pearson("sentiment", "change").alias("corr"))
+    )
+
+
+def sentiment_backtest(summary: DataFrame) -> DataFrame:
+    """What holding each asset only after good news would have earned, against holding it throughout.
+
+    A step leads from one row of an asset to its next.  It is held when the
+    sentiment of the row before it is above 0.  ``worst_drop`` is the lowest
+    value of the strategy against its best one until then.  Rows without
+    asset, day or a finite price above 0 are left out.
+    """
+    order = Window.partitionBy("asset").orderBy("execution_date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    good = F.lag(F.when(~F.isnan("avg_sentiment"), F.round("avg_sentiment", 9))).over(order) > 0
+    step = F.when(good, F.col("avg_price") / F.lag("avg_price").over(order))
+    usable = summary.where("asset IS NOT NULL AND execution_date IS NOT NULL AND avg_price > 0 AND avg_price < double('infinity')")
+    rows = usable.select("asset", "execution_date", "avg_price", step.alias("step"))
+    grown = rows.withColumn("growth", F.exp(F.coalesce(F.sum(F.ln("step")).over(so_far), F.lit(0.0))))
+    drops = grown.withColumn("drop", F.col("growth") / F.max("growth").over(so_far))
+    return drops.groupBy("asset").agg(
+        F.count("*").alias("days"),
+        F.count("step").alias("days_held"),
+        (F.max_by("avg_price", "execution_date") / F.min_by("avg_price", "execution_date")).alias("hold_growth"),
+        F.max_by("growth", "execution_date").alias("strategy_growth"),
+        F.min("drop").alias("worst_drop"),
+    )

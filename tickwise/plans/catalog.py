@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import analytics, backfill, feeds, monitoring, summary
+from tickwise.operators import analytics, backfill, feeds, impact, monitoring, summary
 from tickwise.operators.sentiment import Lexicon, fit_lexicon, score_headlines
 from tickwise.plans.daily_batch import SummarySinks, compute_summary, run_daily_summary
 from tickwise.schemas import DAILY_SUMMARY, STREAM_NEWS, STREAM_PRICES
@@ -165,6 +165,41 @@ def asset_price_pivot(
     return analytics.asset_pivot(_summary(spark, folder), "avg_price", list(assets))
 
 
+def _warehouse_summary(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The daily summary, published and read back from the warehouse table."""
+    run_dir = new_run_dir(spark, job)
+    url, props = _derby(run_dir)
+    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
+    if run_daily_summary(spark, LakeLayers.in_folder(folder), sinks) is None:
+        return spark.createDataFrame([], DAILY_SUMMARY)
+    return read_warehouse_table(spark, url, sinks.jdbc_table, props, split_by="execution_date")
+
+
+def sentiment_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sentiment runs ahead of price changes or follows them, per asset and lag."""
+    return analytics.sentiment_lead_lag(_warehouse_summary(spark, folder, "sentiment_lead_lag"))
+
+
+def sentiment_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Holding each asset only after good news, against holding it throughout."""
+    return analytics.sentiment_backtest(_warehouse_summary(spark, folder, "sentiment_strategy_backtest"))
+
+
+def headline_price_impact(spark: SparkSession, folder: str, horizon_hours: float = 24) -> DataFrame:
+    """How far each asset's price moved in the day after every landed headline."""
+    return impact.headline_impact(_table(spark, folder, "stream_news"), _table(spark, folder, "stream_prices"), horizon_hours)
+
+
+def headline_word_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per headline word, how prices changed in the day after."""
+    return impact.word_impact(headline_price_impact(spark, folder))
+
+
+def price_candles(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """Open, high, low and close of every asset per hour."""
+    return impact.price_candles(_table(spark, folder, "stream_prices"), minutes)
+
+
 # --- news quality ----------------------------------------------------------------
 
 
@@ -323,6 +358,27 @@ def news_history_backfill(
     return spark.read.parquet(f"{run_dir}/history_news")
 
 
+def price_gap_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor closes for the asset-days that no landed layer prices, appended to the history layer."""
+    from tickwise.plans.gaps import fill_price_gaps
+
+    run_dir = new_run_dir(spark, "price_gap_backfill")
+    history, stream = f"{folder}/history_prices.parquet", f"{folder}/stream_prices.parquet"
+    return fill_price_gaps(spark, _table(spark, folder, "daily_bars"), history, stream, f"{run_dir}/history_prices", "gaps-0")
+
+
+def stream_layer_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Both stream layers rewritten by event day; rows and files of each day."""
+    from tickwise.plans.compaction import compact_layer
+
+    run_dir = new_run_dir(spark, "stream_layer_compaction")
+    found = []
+    for layer, table in (("prices", "stream_prices"), ("news", "stream_news")):
+        days = compact_layer(spark, f"{folder}/{table}.parquet", f"{run_dir}/{table}")
+        found.append(days.select(F.lit(layer).alias("layer"), "*"))
+    return found[0].union(found[1])
+
+
 # --- streaming ------------------------------------------------------------------
 
 
@@ -385,6 +441,25 @@ def live_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     return counts[0].unionByName(counts[1])
 
 
+def backlog_catch_up(spark: SparkSession, folder: str, max_messages: int = 100_000) -> DataFrame:
+    """Both topics worked off in batches of limited size; what the ledger tells per partition."""
+    from tickwise.streaming.catch_up import catch_up
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "backlog_catch_up")
+    return catch_up(
+        spark,
+        _topic(folder, "quote_messages", spark),
+        _topic(folder, "headline_messages", spark),
+        _lexicon(spark, folder),
+        f"{run_dir}/stream_prices",
+        f"{run_dir}/stream_news",
+        f"{run_dir}/ledger",
+        f"{run_dir}/checkpoints",
+        max_messages,
+    )
+
+
 def live_daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day price statistics kept current from the price topic."""
     from tickwise.streaming.ingest import DAY_KEYS, start_daily_price_stats

@@ -8,8 +8,9 @@ be merged from per-batch partial aggregates.  Each run:
    layer with ``availableNow``; its checkpoint remembers the files) and
    stores their partial aggregates per day, asset and batch;
 2. re-aggregates the history layers when they were replaced (they are
-   rewritten wholesale by the backfill), and rebuilds every day then and when
-   another score column applies, for example once a first news layer arrives;
+   rewritten wholesale by the backfill) and compares each day's rows with those
+   of before; only when another score column applies, for example once a first
+   news layer arrives, does every day count as touched;
 3. recomputes the summary rows of the touched days from the stored partials
    and overwrites only those day partitions of the summary table.
 
@@ -22,7 +23,9 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +37,13 @@ from tickwise.operators.summary import KEYS, SCORE_COLUMNS, stamp, union_layers,
 from tickwise.plans.daily_batch import now_utc
 from tickwise.schemas import DAILY_SUMMARY, SUMMARY_COLUMNS
 from tickwise.session import ensure_utc
-from tickwise.sources.lake import LakeLayers, as_paths, path_exists, read_layer
-
-_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
+from tickwise.sources.lake import LakeLayers, as_paths, is_absent, path_exists, read_layer
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if err.getCondition() in _ABSENT:
+        if is_absent(err):
             return None
         raise
 
@@ -94,6 +94,7 @@ class IncrementalSummary:
         self.layers = layers
         self.table_path = table_path.rstrip("/")
         self.state = state_dir.rstrip("/")
+        self.history: str | None = None
 
     # -- inputs ----------------------------------------------------------------
 
@@ -130,14 +131,13 @@ class IncrementalSummary:
         )
         query.awaitTermination()
 
-    def _fingerprint(self, score: str | None) -> str:
-        """What every day of the summary depends on: the score column and the history files.
+    def _history_files(self) -> str:
+        """What the history files are, found without reading them.
 
         A backfill that rewrites a file under the same name still changes its
-        size or time, so a replaced layer is always noticed.  Files are listed
-        without reading them.
+        size or time, so a replaced layer is always noticed.
         """
-        parts = [f"score:{score}"]
+        parts = []
         for path in as_paths(self.layers.history_prices) + as_paths(self.layers.history_news):
             if not path_exists(self.spark, path):
                 parts.append(f"absent:{path}")
@@ -147,29 +147,45 @@ class IncrementalSummary:
             parts.append("|".join(map(str, [path, *files.agg(F.count("path"), digest).first()])))
         return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
-    def _stored_fingerprint(self) -> str | None:
+    def _applied_history(self) -> dict:
+        """The history and score column that the summary was last made from."""
         try:
-            row = self.spark.read.text(f"{self.state}/fingerprint").first()
-        except AnalysisException:
-            return None
-        return row.value if row else None
-
-    def _refresh_history(self) -> None:
-        prices = read_layer(self.spark, self.layers.history_prices)
-        news = read_layer(self.spark, self.layers.history_news)
-        empty_price = "execution_date date, asset string, n long, s double, lo double, hi double"
-        empty_news = "execution_date date, asset string" + "".join(f", n_{c} long, s_{c} double" for c in SCORE_COLUMNS)
-        price_part = price_partials(prices) if prices is not None else self.spark.createDataFrame([], empty_price)
-        news_part = news_partials(news) if news is not None else self.spark.createDataFrame([], empty_news)
-        # In day order, so that recomputing a few days skips the files of the others.
-        price_part.sort("execution_date").write.mode("overwrite").parquet(f"{self.state}/history/kind=price")
-        news_part.sort("execution_date").write.mode("overwrite").parquet(f"{self.state}/history/kind=news")
+            row = self.spark.read.text(f"{self.state}/history_applied").first()
+        except AnalysisException as err:
+            if not is_absent(err):
+                raise
+            return {}
+        return json.loads(row.value) if row else {}
+
+    def _store_history(self, folder: str) -> None:
+        """Partials of the history layers, and a digest of each day's rows that no order changes."""
+        empty = {"price": "asset string, price double, timestamp string", "news": "asset string, timestamp string, sentiment_polarity double"}
+        layers = {"price": self.layers.history_prices, "news": self.layers.history_news}
+        for kind, partials in (("price", price_partials), ("news", news_partials)):
+            rows = read_layer(self.spark, layers[kind])
+            rows = self.spark.createDataFrame([], empty[kind]) if rows is None else rows
+            # In day order, so that recomputing a few days skips the files of the others.
+            partials(rows).sort("execution_date").write.mode("overwrite").parquet(f"{folder}/kind={kind}")
+            values = [c for c in ("price", *SCORE_COLUMNS) if c in rows.columns]
+            digest = F.sum(F.xxhash64("asset", *values).cast("decimal(38, 0)"))
+            days = rows.groupBy(event_date("timestamp").alias("execution_date")).agg(F.count("*").alias("n"), digest.alias("digest"))
+            days.coalesce(1).write.mode("overwrite").parquet(f"{folder}/days={kind}")
+
+    def _changed_days(self, old: str | None, new: str) -> list:
+        """Days whose history rows differ between two stored histories."""
+        found = set()
+        for kind in ("price", "news"):
+            before, after = (
+                {tuple(x) for x in self.spark.read.parquet(f"{folder}/days={kind}").collect()} if folder else set() for folder in (old, new)
+            )
+            found |= {day for day, *_ in before ^ after}
+        return list(found)
 
     # -- applying ----------------------------------------------------------------
 
     def _partials(self, kind: str, columns: list[str]) -> DataFrame:
         columns = [*KEYS, *columns]
-        history = self.spark.read.parquet(f"{self.state}/history/kind={kind}").select(*columns)
+        history = self.spark.read.parquet(f"{self.history}/kind={kind}").select(*columns)
         stream = _read_or_none(self.spark, f"{self.state}/partials/kind={kind}")
         if stream is None:
             return history
@@ -219,44 +235,53 @@ class IncrementalSummary:
             for index, path in enumerate(as_paths(paths)):
                 self._consume_stream(kind, index, path)
 
-        fingerprint = self._fingerprint(score)
-        full = fingerprint != self._stored_fingerprint() or _read_or_none(self.spark, self.table_path) is None
-        if full:
-            self._refresh_history()
+        applied, files = self._applied_history(), self._history_files()
+        full = applied.get("score") != score or _read_or_none(self.spark, self.table_path) is None
+        replaced = full or applied.get("files") != files
+        self.history = applied.get("folder")
+        touched = []
+        if replaced:
+            self.history = f"{self.state}/history-{uuid.uuid4().hex}"
+            self._store_history(self.history)
+            touched = self._changed_days(applied.get("folder"), self.history)
 
         pending = self._pending()
         rows = self._summary_rows(score, run_ts)
         # One task per day writes that day's partition: one file per day
         # instead of one per task and day.
         if full:
-            rows.repartition("execution_date").write.mode("overwrite").partitionBy(
-                "execution_date"
-            ).parquet(self.table_path)
-        elif pending is not None:
-            touched = [r.execution_date for r in pending.select("execution_date").distinct().collect()]
-            if touched:
-                known = [d for d in touched if d is not None]
-                selector = F.col("execution_date").isin(known)
-                if len(known) < len(touched):
-                    selector = selector | F.col("execution_date").isNull()
-                (
-                    rows.where(selector)
-                    .repartition("execution_date")
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("execution_date")
-                    .parquet(self.table_path)
-                )
+            rows.repartition("execution_date").write.mode("overwrite").partitionBy("execution_date").parquet(self.table_path)
+        else:
+            if pending is not None:
+                touched += [r.execution_date for r in pending.select("execution_date").distinct().collect()]
+            self._replace_days(rows, list(set(touched)))
         if pending is not None:
-            pending.select("kind", "src", "batch").distinct().write.mode("append").parquet(
-                f"{self.state}/applied"
-            )
-        if full:
-            self.spark.createDataFrame([(fingerprint,)], "value string").coalesce(1).write.mode(
-                "overwrite"
-            ).text(f"{self.state}/fingerprint")
+            pending.select("kind", "src", "batch").distinct().write.mode("append").parquet(f"{self.state}/applied")
+        if replaced:
+            record = json.dumps({"score": score, "files": files, "folder": self.history})
+            self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.state}/history_applied")
         return self.read()
 
+    def _replace_days(self, rows: DataFrame, days: list) -> None:
+        """Write the summary rows of ``days`` anew; a day that has none left keeps an empty folder."""
+        if not days:
+            return
+        selector = F.col("execution_date").isin([d for d in days if d]) | (F.col("execution_date").isNull() & F.lit(None in days))
+        fresh = rows.where(selector).persist()
+        (
+            fresh.repartition("execution_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("execution_date")
+            .parquet(self.table_path)
+        )
+        left = {r.execution_date for r in fresh.select("execution_date").distinct().collect()}
+        for day in set(days) - left:
+            folder = f"{self.table_path}/execution_date={day or '__HIVE_DEFAULT_PARTITION__'}"
+            if path_exists(self.spark, folder):
+                fresh.limit(0).drop("execution_date").write.mode("overwrite").parquet(folder)
+        fresh.unpersist()
+
     def read(self) -> DataFrame:
         """The summary table, with the day partition read as a date column."""
         stored = self.spark.read.schema(DAILY_SUMMARY).parquet(self.table_path)

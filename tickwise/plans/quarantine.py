@@ -2,9 +2,10 @@
 
 The topic is read as a stream with its own checkpoint, so a rerun or a
 restart validates every message exactly once.  Each micro-batch is checked
-once and written, with status and raw text, under its epoch and status in the
-quarantine table (a replayed batch overwrites its own folder); the ``ok`` rows
-are then copied from there into the price layer.
+once and written, with status and raw text, in a folder of its own in the
+quarantine table, which several jobs may share (a replayed batch keeps or
+replaces its own folder); the ``ok`` rows are then copied from there into the
+price layer.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.feeds import quarantine_status
+from tickwise.sources.lake import LANDED
 from tickwise.sources.topics import TopicSource, read_topic, read_topic_stream
 from tickwise.streaming.landing import batch_name, land_batch
 
@@ -36,10 +38,10 @@ def run_quarantine(
     schema = quarantine_status(read_topic(spark, source)).schema
 
     def route(batch: DataFrame, epoch_id: int) -> None:
-        checked_path = f"{quarantine_path}/batch={epoch_id}"
-        quarantine_status(batch).write.mode("overwrite").partitionBy("status").parquet(checked_path)
-        good = spark.read.schema(schema).parquet(checked_path).where(F.col("status") == "ok").select(*LAYER_COLUMNS)
-        land_batch(good, layer_path, batch_name(spark, checkpoint, epoch_id))
+        name = batch_name(spark, checkpoint, epoch_id)
+        land_batch(quarantine_status(batch), quarantine_path, name, partition_by=("status",))
+        checked = spark.read.schema(schema).parquet(f"{quarantine_path}/{LANDED}={name}")
+        land_batch(checked.where(F.col("status") == "ok").select(*LAYER_COLUMNS), layer_path, name)
 
     query = (
         read_topic_stream(spark, source)

@@ -489,6 +489,99 @@ SELECT * FROM counts
 WHERE canonical IN (SELECT canonical FROM counts GROUP BY canonical HAVING count(DISTINCT asset) > 1)
 """
 
+_TICKS = """ticks AS (
+    SELECT asset, event_time, price FROM stream_prices
+    WHERE asset IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+)"""
+
+HEADLINE_PRICE_IMPACT_SQL = f"""
+WITH {_TICKS}, lowest AS (
+    SELECT asset, event_time, min(price) AS price FROM ticks GROUP BY ALL
+), headlines AS (
+    SELECT asset, title, publisher, event_time, avg(CAST(sentiment_polarity AS DOUBLE)) AS sentiment_polarity
+    FROM stream_news WHERE asset IS NOT NULL AND title IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+)
+SELECT h.asset, title, publisher, CAST(h.event_time AS TIMESTAMP) AS event_time, sentiment_polarity, b.price AS price_before, a.price AS price_after,
+       CASE WHEN b.price <> 0 THEN a.price / b.price - 1 END AS price_change
+FROM headlines h
+ASOF LEFT JOIN lowest b ON h.asset = b.asset AND h.event_time >= b.event_time
+ASOF LEFT JOIN lowest a ON h.asset = a.asset AND h.event_time + INTERVAL 24 HOUR <= a.event_time
+"""
+
+HEADLINE_WORD_IMPACT_SQL = f"""
+WITH moved AS (
+    SELECT title, price_change, sentiment_polarity FROM ({HEADLINE_PRICE_IMPACT_SQL})
+    WHERE isfinite(price_change) AND price_before >= 0
+), words AS (
+    SELECT unnest(list_distinct(regexp_extract_all(lower(replace(title, '’', '''')), '[\\p{{L}}\\p{{M}}\\p{{N}}'']+'))) AS word,
+           price_change, sentiment_polarity
+    FROM moved
+)
+SELECT word, count(*) AS headlines, avg(price_change) AS avg_change,
+       avg(CAST(price_change > 0 AS DOUBLE)) AS up_share, avg(sentiment_polarity) AS avg_sentiment
+FROM words GROUP BY word
+"""
+
+PRICE_CANDLES_SQL = f"""
+WITH {_TICKS}
+SELECT asset, CAST(date_trunc('hour', event_time) AS TIMESTAMP) AS candle_start, first(price ORDER BY event_time, price) AS open,
+       max(price) AS high, min(price) AS low, last(price ORDER BY event_time, price) AS close, count(*) AS ticks
+FROM ticks GROUP BY ALL
+"""
+
+PRICE_GAP_BACKFILL_SQL = f"""
+WITH landed AS (
+    SELECT asset, {_event_day('timestamp')} AS day FROM history_prices WHERE price IS NOT NULL
+    UNION ALL
+    SELECT asset, {_event_day('timestamp')} AS day FROM stream_prices WHERE price IS NOT NULL
+)
+SELECT asset, close AS price, strftime(bar_date, '%Y-%m-%d') || ' 00:00:00' AS timestamp
+FROM daily_bars b
+WHERE close IS NOT NULL AND NOT isnan(close)
+  AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.asset = b.asset AND l.day = b.bar_date)
+"""
+
+SENTIMENT_LEAD_LAG_SQL = (
+    DAILY_SUMMARY_CTE
+    + f"""
+, steps AS (
+    SELECT asset, row_number() OVER w AS n, round(avg_sentiment, 9) AS sentiment,
+           CASE WHEN lag(avg_price) OVER w <> 0 THEN round(avg_price / lag(avg_price) OVER w - 1, 9) END AS change
+    FROM summary WHERE asset IS NOT NULL AND execution_date IS NOT NULL
+    WINDOW w AS (PARTITION BY asset ORDER BY execution_date)
+), paired AS (
+    SELECT s.asset, CAST(l.lag AS INTEGER) AS lag, s.sentiment, c.change
+    FROM steps s CROSS JOIN (SELECT unnest(range(-5, 6)) AS lag) l
+    LEFT JOIN steps c ON c.asset = s.asset AND c.n = s.n + l.lag
+)
+SELECT asset, lag, count(*) FILTER (sentiment IS NOT NULL AND change IS NOT NULL) AS pairs,
+       {_safe_corr('sentiment', 'change')} AS corr
+FROM paired GROUP BY asset, lag
+"""
+)
+
+SENTIMENT_STRATEGY_BACKTEST_SQL = (
+    DAILY_SUMMARY_CTE
+    + """
+, steps AS (
+    SELECT asset, execution_date, avg_price,
+           CASE WHEN lag(round(avg_sentiment, 9)) OVER w > 0 AND NOT isnan(lag(avg_sentiment) OVER w)
+                THEN avg_price / lag(avg_price) OVER w END AS step
+    FROM summary
+    WHERE asset IS NOT NULL AND execution_date IS NOT NULL AND isfinite(avg_price) AND avg_price > 0
+    WINDOW w AS (PARTITION BY asset ORDER BY execution_date)
+), grown AS (
+    SELECT *, coalesce(product(step) OVER (PARTITION BY asset ORDER BY execution_date), 1.0) AS growth FROM steps
+), dropped AS (
+    SELECT *, growth / max(growth) OVER (PARTITION BY asset ORDER BY execution_date) AS fallen FROM grown
+)
+SELECT asset, count(*) AS days, count(step) AS days_held,
+       arg_max(avg_price, execution_date) / arg_min(avg_price, execution_date) AS hold_growth,
+       arg_max(growth, execution_date) AS strategy_growth, min(fallen) AS worst_drop
+FROM dropped GROUP BY asset
+"""
+)
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "rolling_price_sentiment_corr": ROLLING_PRICE_SENTIMENT_CORR_SQL,
@@ -517,4 +610,10 @@ REFERENCE_SQL = {
     "news_poll_publish": NEWS_POLL_PUBLISH_SQL,
     "news_history_backfill": NEWS_HISTORY_BACKFILL_SQL,
     "symbol_case_variants": SYMBOL_CASE_VARIANTS_SQL,
+    "headline_price_impact": HEADLINE_PRICE_IMPACT_SQL,
+    "headline_word_impact": HEADLINE_WORD_IMPACT_SQL,
+    "price_candles": PRICE_CANDLES_SQL,
+    "price_gap_backfill": PRICE_GAP_BACKFILL_SQL,
+    "sentiment_lead_lag": SENTIMENT_LEAD_LAG_SQL,
+    "sentiment_strategy_backtest": SENTIMENT_STRATEGY_BACKTEST_SQL,
 }

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.schemas import TOPIC_ENVELOPE
+from tickwise.sources.lake import is_absent
 from tickwise.sources.topics import TopicSource
 
 
@@ -30,7 +31,9 @@ def publish_messages(messages: DataFrame, target: TopicSource, value_col: str =
     try:
         existing = messages.sparkSession.read.schema(TOPIC_ENVELOPE).parquet(target.path)
         last = existing.agg(F.max("msg_offset")).first()[0]
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_absent(err):
+            raise
         last = None
     base = 0 if last is None else last + 1
     archived = values.select(

@@ -18,6 +18,9 @@ _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 # Partition column of layers that live feeds write: which micro-batch landed a row.
 LANDED = "landed"
 
+# Folder inside a layer that holds its rows by event day once it was compacted.
+STORE = "_days"
+
 LayerPaths = str | Sequence[str] | None
 
 
@@ -32,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def _is_compacted(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory() and path_exists(spark, f"{path.rstrip('/')}/{STORE}")
+
+
 def as_paths(paths: LayerPaths) -> list[str]:
     """A layer's paths as a list (empty for an absent layer)."""
     if paths is None:
@@ -46,16 +55,21 @@ def read_layer(spark: SparkSession, paths: LayerPaths) -> DataFrame | None:
 
     Each path is read on its own and the parts are unioned by column name, so
     a streaming sink folder is read through its own commit log.  The column
-    that names the micro-batch of landed rows is left out.
+    that names the micro-batch of landed rows is left out.  A layer that was
+    compacted is read from its days and the batches that landed since.
     """
+    from tickwise.sources.compacted import read_compacted
+
     parts = []
     for path in as_paths(paths):
         try:
-            parts.append(spark.read.parquet(path).drop(LANDED))
+            rows = read_compacted(spark, path) if _is_compacted(spark, path) else spark.read.parquet(path).drop(LANDED)
         except AnalysisException as err:
             if is_absent(err):
                 continue
             raise
+        if rows is not None:
+            parts.append(rows)
     if not parts:
         return None
     result = parts[0]

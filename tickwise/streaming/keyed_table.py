@@ -7,9 +7,11 @@ folder, so replays are harmless), and the table is the newest row of each
 key across epochs.  Only the keys a batch touched are written, whatever the
 size of the table.
 
-:meth:`KeyedTable.compact` folds everything up to the newest epoch into a
-``kind=snapshot`` partition; reads then take that snapshot plus the later
-batches, and partition pruning skips every older folder without opening it.
+Every ``snapshot_every`` epochs the stream also writes the whole table as it
+then stands to a ``kind=snapshot`` folder.  A micro-batch that needs the table
+reads the last such snapshot and the few batches after it, by name, however
+long the stream has run.  :meth:`KeyedTable.compact` writes a snapshot at
+any other time.
 """
 
 from __future__ import annotations
@@ -20,23 +22,36 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
+from tickwise.sources.lake import is_absent, path_exists
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str]):
+    def __init__(self, path: str, keys: Sequence[str], snapshot_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.snapshot_every = snapshot_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
         """``foreachBatch`` sink: store this batch's rows under its epoch."""
         batch.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}/kind=batch")
+        if (epoch_id + 1) % self.snapshot_every == 0:
+            current = self.read(batch.sparkSession, before_epoch=epoch_id + 1)
+            current.write.mode("overwrite").parquet(f"{self.path}/epoch={epoch_id}/kind=snapshot")
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
+    def _stored(self, spark: SparkSession, before_epoch: int | None = None) -> DataFrame | None:
+        """All stored rows; those that make up the table before an epoch, from the last snapshot on."""
+        paths = [self.path]
+        if before_epoch is not None:
+            start = before_epoch - before_epoch % self.snapshot_every
+            names = [f"epoch={start - 1}/kind=snapshot"] + [f"epoch={k}/kind=batch" for k in range(start, before_epoch)]
+            if start and not path_exists(spark, f"{self.path}/{names[0]}"):  # written by a table without snapshots
+                names = [f"epoch={k}/kind=batch" for k in range(before_epoch)]
+            paths = [x for x in (f"{self.path}/{name}" for name in names) if path_exists(spark, x)]
+            if not paths:
+                return None
         try:
-            return spark.read.parquet(self.path)
+            return spark.read.option("basePath", self.path).parquet(*paths)
         except AnalysisException as err:
-            if err.getCondition() in _ABSENT:
+            if is_absent(err):
                 return None
             raise
 
@@ -55,11 +70,9 @@ class KeyedTable:
         With ``before_epoch``, the table as it stood before that epoch (a
         replayed micro-batch merges with this, so it never counts itself).
         """
-        stored = self._stored(spark)
+        stored = self._stored(spark, before_epoch)
         if stored is None:
             return None
-        if before_epoch is not None:
-            stored = stored.where(F.col("epoch") < before_epoch)
         snapshot, _ = self._epochs(stored)
         if snapshot is not None:
             stored = stored.where(

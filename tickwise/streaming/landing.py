@@ -34,10 +34,12 @@ def land_batch(rows: DataFrame, layer: str, name: str, partition_by: tuple[str,
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
 
 
-def read_landed(spark: SparkSession, layer: str, schema: T.StructType, but: str | None = None) -> DataFrame:
+def read_landed(
+    spark: SparkSession, layer: str, schema: T.StructType, but: str | None = None, only: str | None = None
+) -> DataFrame:
     """The layer's rows with the columns of ``schema``; no rows when nothing has landed.
 
-    ``but`` names a micro-batch to leave out.
+    ``but`` names a micro-batch to leave out, ``only`` the single one to read.
     """
     stored = T.StructType([*schema.fields, T.StructField(LANDED, T.StringType())])
     try:
@@ -48,4 +50,6 @@ def read_landed(spark: SparkSession, layer: str, schema: T.StructType, but: str
         return spark.createDataFrame([], schema)
     if but is not None:
         rows = rows.where(F.col(LANDED) != but)
+    if only is not None:
+        rows = rows.where(F.col(LANDED) == only)
     return rows.select(*schema.names)
