@@ -95,6 +95,9 @@ def mix_sources(
     each for itself.  Columns named like the two new ones are replaced.
     """
     tokens = estimated_tokens(F.col("text")) if tokens is None else tokens
+    # Columns named like those used on the way wait under other names.
+    own_names = {f"_kept{k}": x for k, x in enumerate(documents.columns) if x.lower() in ("_part", "_block", "_uses", "_use")}
+    documents = documents.withColumnsRenamed({x: y for y, x in own_names.items()})
     kept = [x for x in documents.columns if x.lower() not in ("mix_pass", "mix_position")]
     rows = documents.withColumns(
         {
@@ -138,5 +141,5 @@ def mix_sources(
     mixed = rows.join(uses, ["_part", "_block"]).withColumn("_use", F.explode("_uses"))
     within = F.pmod(F.xxhash64("doc_id", "_use.mix_pass", F.lit(seed + 1)), F.lit(1 << 20)) / (1 << 20)
     position = F.least(F.lit(1.0), F.col("_use.start") + F.col("_use.stretch") * within)
-    mixed = mixed.select(*kept, "_use.mix_pass", position.alias("mix_position"))
+    mixed = mixed.select(*kept, "_use.mix_pass", position.alias("mix_position")).withColumnsRenamed(own_names)
     return mixed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")

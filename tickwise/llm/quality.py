@@ -102,16 +102,17 @@ class VotingClassifier:
         return np.clip((weight * self.votes[chosen]).sum(axis=1) / weight.sum(axis=1), 0, 1).astype(np.float64)
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame) -> VotingClassifier:
+def fit_classifier(documents: DataFrame, labels: DataFrame) -> VotingClassifier | None:
     """Fit on ``documents`` (``doc_id, text``) with ``labels`` (``doc_id, quality`` 0 or 1).
 
     Learns from at most `SAMPLE_PER_LABEL` documents of each label, chosen by a
-    hash of their id.  Rows with a NULL id, text or label are not used.
+    hash of their id.  Rows with a NULL id, text or label are not used.  None if
+    no labelled document is left.
     """
     known = labels.where("quality in (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").distinct()
     share = {x.quality: x["count"] for x in known.groupBy("quality").count().collect()}
     if not share:
-        raise ValueError("no labelled documents to learn from")
+        return None
     order = F.xxhash64("doc_id")
     sample = None
     for label in sorted(share):
@@ -127,7 +128,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> VotingClassifier:
     chosen = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
     rows = chosen.selectExpr("cast(doc_id as long) doc_id", "cast(quality as int) quality", "text").mapInArrow(run, "doc_id long, quality int, terms binary").collect()
     if not rows:
-        raise ValueError("no labelled documents to learn from")
+        return None
     rows.sort(key=lambda x: (x.doc_id, bytes(x.terms)))
     terms = np.frombuffer(b"".join(bytes(x.terms) for x in rows), dtype=np.float32).reshape(len(rows), TERMS)
     votes = np.array([x.quality for x in rows], dtype=np.float32)
@@ -142,13 +143,16 @@ def fit_classifier(documents: DataFrame, labels: DataFrame) -> VotingClassifier:
     return found
 
 
-def score_quality(documents: DataFrame, classifier: VotingClassifier) -> DataFrame:
+def score_quality(documents: DataFrame, classifier: VotingClassifier | None) -> DataFrame:
     """``documents`` with a last column ``quality_score``, 0 to 1, from each whole ``text``.
 
-    NULL and empty texts score 0.  All columns and rows stay; a column of that
-    name is replaced.
+    NULL and empty texts score 0.  Without a classifier nothing speaks against
+    any other text, so it scores 1.  All columns and rows stay; a column of
+    that name is replaced.
     """
     names = [x for x in documents.columns if x.lower() != "quality_score"]
+    if classifier is None:
+        return documents.select(*names, F.when(F.length("text") > 0, 1.0).otherwise(0.0).alias("quality_score"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
