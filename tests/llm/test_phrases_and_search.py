@@ -42,9 +42,13 @@ def phrases(rows, least, best):
                 counts[lang].update(tuple(words[i : i + size]) for i in range(len(words) - size + 1))
     found = []
     for lang, own in counts.items():
-        ranked = []
+        ranked, holding = [], Counter()
+        for phrase, a in own.items():
+            if len(phrase) == 3 and a >= least:
+                for part in (phrase[:2], phrase[1:]):
+                    holding[part] = max(holding[part], a)
         for phrase, a in own.items():
-            covered = any(len(x) == 3 and phrase in (x[:2], x[1:]) and n >= least and 100 * n >= 50 * a for x, n in own.items()) if a >= least and len(phrase) == 2 else False
+            covered = len(phrase) == 2 and 100 * holding[phrase] >= 50 * a
             if a < least or len(phrase) == 1 or covered:
                 continue
             score, _, left, right = min((10**6 * a * a // (own[phrase[:k]] * own[phrase[k:]]), k, own[phrase[:k]], own[phrase[k:]]) for k in range(1, len(phrase)))
