@@ -30,6 +30,7 @@ from tickwise.streaming.landing import read_landed
 REPORT_ASSET = "QVX-USD"
 BACKFILL_AS_OF = dt.date(2024, 4, 1)
 SEARCH_INDEX = "market-analytics"
+FORECAST_SPLIT = dt.date(2024, 3, 1)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -185,6 +186,22 @@ def sentiment_strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sentiment_backtest(_warehouse_summary(spark, folder, "sentiment_strategy_backtest"))
 
 
+def price_direction_forecast(spark: SparkSession, folder: str, split: dt.date | str = FORECAST_SPLIT) -> DataFrame:
+    """How likely each asset's price was to rise next, on every day from ``split`` on.
+
+    The model learns from earlier days, is saved, and forecasts as loaded.
+    """
+    from pyspark.ml import PipelineModel
+
+    from tickwise.operators.forecast import direction_signals, fit_direction, forecast_direction
+
+    run_dir = new_run_dir(spark, "price_direction_forecast")
+    direction_signals(_summary(spark, folder)).write.parquet(f"{run_dir}/signals")
+    signals = spark.read.parquet(f"{run_dir}/signals")
+    fit_direction(signals, split).write().save(f"{run_dir}/model")
+    return forecast_direction(signals, PipelineModel.load(f"{run_dir}/model"), split)
+
+
 def headline_price_impact(spark: SparkSession, folder: str, horizon_hours: float = 24) -> DataFrame:
     """How far each asset's price moved in the day after every landed headline."""
     return impact.headline_impact(_table(spark, folder, "stream_news"), _table(spark, folder, "stream_prices"), horizon_hours)
@@ -472,6 +489,18 @@ def live_daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark)
 
 
+def live_quote_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Every asset's latest price from the price topic, and its move since the last vendor close."""
+    from tickwise.streaming.keyed_table import KeyedTable
+    from tickwise.streaming.quote_board import BOARD_KEYS, start_quote_board, with_previous_close
+
+    ensure_utc(spark)
+    run_dir = new_run_dir(spark, "live_quote_board")
+    table = KeyedTable(f"{run_dir}/table", BOARD_KEYS)
+    start_quote_board(spark, _topic(folder, "quote_messages", spark), table, f"{run_dir}/checkpoint").awaitTermination()
+    return with_previous_close(table.read(spark), _table(spark, folder, "daily_bars"))
+
+
 def live_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day lexicon sentiment kept current from the headline topic."""
     from tickwise.streaming.ingest import DAY_KEYS, start_daily_sentiment

@@ -582,6 +582,26 @@ FROM dropped GROUP BY asset
 """
 )
 
+LIVE_QUOTE_BOARD_SQL = (
+    _PRICE_MESSAGES
+    + """
+, latest AS (
+    SELECT asset, price, event_time FROM prices
+    WHERE asset IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY asset ORDER BY event_time DESC, arrived_at DESC, kafka_partition DESC, msg_offset DESC) = 1
+), closed AS (
+    SELECT latest.asset, price, event_time, close FROM latest
+    LEFT JOIN (SELECT * FROM daily_bars WHERE close <> 0 AND NOT isnan(close)) AS bars
+        ON bars.asset = latest.asset AND bar_date < CAST(event_time AS DATE)
+    QUALIFY row_number() OVER (PARTITION BY latest.asset ORDER BY bar_date DESC, close DESC) = 1
+)
+SELECT asset, price AS last_price, event_time AS last_event_time, close AS previous_close,
+       (price - close) / abs(close) AS change
+FROM closed
+"""
+)
+
 # Query name -> reference SQL, for every job that has one.
 REFERENCE_SQL = {
     "rolling_price_sentiment_corr": ROLLING_PRICE_SENTIMENT_CORR_SQL,
@@ -615,5 +635,6 @@ REFERENCE_SQL = {
     "price_candles": PRICE_CANDLES_SQL,
     "price_gap_backfill": PRICE_GAP_BACKFILL_SQL,
     "sentiment_lead_lag": SENTIMENT_LEAD_LAG_SQL,
+    "live_quote_board": LIVE_QUOTE_BOARD_SQL,
     "sentiment_strategy_backtest": SENTIMENT_STRATEGY_BACKTEST_SQL,
 }
