@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tickwise.llm import phrase_mining, ranked_search as search, signature_join
+from tickwise.llm import cluster_links, phrase_mining, ranked_search as search, signature_join
 from tickwise.llm.cluster_links import links_in_clusters
 from tickwise.llm.components import connected_components
 from tickwise.llm.phrase_mining import mine_phrases
@@ -143,7 +143,7 @@ def test_near_copies_equal_comparing_all(documents, table):
 
 def test_large_groups_are_cut_without_losing_links(spark, monkeypatch):
     # Made-up notices: 300 that differ in one word, 60 in eight words, and 40 that only quote them.
-    monkeypatch.setattr(signature_join, "TASK_SETS", 25)
+    monkeypatch.setattr(cluster_links, "TASK_SETS", 25)
     monkeypatch.setattr(signature_join, "TASK_SIGNATURES", 30)
     common = [f"w{k}" for k in range(90)]
     texts = [" ".join([*common, f"end{i}"]) for i in range(300)]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tickwise.llm import ngram_join
+from tickwise.llm import cluster_links
 from tickwise.llm.encoding import TextEncoder, tokenizer_path
 from tickwise.llm.ngram_join import ngram_jaccard_join
 from tickwise.llm.packing import pack_documents
@@ -153,16 +153,19 @@ def test_empty_texts_under_repeated_ids_link_nothing(spark):
     assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (2, 1), (3, 3)} and len(found) == 6
 
 
-def test_many_short_copies_meet_in_blocks_of_bounded_size(spark, monkeypatch):
-    largest, met_in_blocks = [], ngram_join._met_in_blocks
+def test_work_on_many_short_copies_is_cut_up_and_grows_with_their_number(spark, monkeypatch):
+    sizes, compared = [], cluster_links._compared
 
-    def measured(rows):
-        largest.append(met_in_blocks(rows).count().agg(F.max("count")).first()[0])
-        return met_in_blocks(rows)
+    def measured(rows, linked):
+        met = rows.select("cluster", F.explode("seats").alias("seat")).groupBy("cluster", "seat.i", "seat.j").count()
+        sizes.append(met.agg(F.max("count"), F.sum("count")).first())
+        return compared(rows, linked)
 
-    monkeypatch.setattr(ngram_join, "_met_in_blocks", measured)
+    monkeypatch.setattr(cluster_links, "_compared", measured)
     notice = " ".join(f"w{i}" for i in range(16))  # made-up notices that differ in their last word
     rows = spark.range(5000).selectExpr("id AS doc_id", f"concat('{notice} n', id) AS text")
     found = ngram_jaccard_join(rows)
     assert found.where("component_id = 0").count() == 5000
-    assert max(largest) < 1.1 * 2 * ngram_join.BLOCK_SETS
+    largest, total = ([x[k] or 0 for x in sizes] for k in (0, 1))
+    assert 0 < max(largest) < 1.1 * cluster_links.TASK_SETS
+    assert max(total) < 1.1 * 5000

@@ -9,20 +9,22 @@ a group grows with its size times the number of those left over.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.shingles import U64
+from tickwise.llm.shingles import U64, shingle_sets
 from tickwise.llm.storage import written
 
 HUBS = 4
 #: Where a row is compared: the group ``i, j`` of its cluster, on one side or on both.
 SEATS = "array<struct<i: int, j: int, left: boolean, right: boolean>>"
+#: Shingles, and documents however short, whose whole sets one task compares.
+TASK_SHINGLES, TASK_SETS = 500_000, 1500
 #: Columns of the intersection matrix that are held at once.
 _COLUMNS = 4096
 
@@ -92,6 +94,22 @@ def _forest(left: np.ndarray, right: np.ndarray, link: np.ndarray) -> pa.Table:
     return pa.table({"a": ids[tied], "b": ids[label[tied]]})
 
 
+def set_share(shingles: str) -> Column:
+    """The part of one task's room that a document's whole set takes."""
+    return F.greatest(F.col(shingles) / TASK_SHINGLES, F.lit(1 / TASK_SETS)).alias("share")
+
+
+def with_sets(texts: DataFrame, width: int) -> Callable[[DataFrame], DataFrame]:
+    """Attach to rows the whole shingle sets of their documents, made from ``texts`` again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.select(["cluster", "doc_id", "seats"]).columns, found], names=["cluster", "doc_id", "seats", "content"])
+
+    return lambda rows: rows.join(texts, "doc_id").mapInArrow(run, f"cluster long, doc_id long, seats {SEATS}, content binary")
+
+
 def linked_sets(percent: int) -> Callable:
     """Link sets (sorted 64-bit values as bytes) that share ``percent`` of their union; empty ones link with nothing."""
 

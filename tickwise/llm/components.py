@@ -18,9 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on a node with very many neighbours can be split by adaptive execution.
     """
     edges = written(_distinct(edges.select("a", "b")), "components")
-    seen = None
-    while (state := _fingerprint(edges)) != seen:
-        seen = state
+    while not _are_stars(edges):
         edges = written(_small_star(_large_star(edges)), "components")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
@@ -34,8 +32,11 @@ def _distinct(edges: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs under one other, which itself hangs under none."""
+    ends = edges.selectExpr("a AS node", "1 AS above", "0 AS below").union(edges.selectExpr("b", "0", "1"))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return not nodes.agg(F.max(F.expr("above > 1 OR above = 1 AND below = 1"))).first()[0]
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

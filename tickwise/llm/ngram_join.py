@@ -29,9 +29,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.cluster_links import linked_sets, links_in_clusters, set_share, with_sets
 from tickwise.llm.components import connected_components
 from tickwise.llm.shingles import U64, mix, shingle_sets
 from tickwise.llm.storage import written
@@ -46,12 +48,8 @@ BAND_RATIO = 1.25
 PAIRED_LIST = 32
 #: Hash buckets of the profile that rules out candidates.
 BUCKETS = 256
-#: Documents in one block when profiles of a cluster are compared.
-BLOCK_PROFILES = 1024
-#: Shingles in one block of a cluster; two blocks meet in one task.
-BLOCK_SHINGLES = 500_000
-#: Documents in such a block, however short: a task holds a matrix over the documents of two.
-BLOCK_SETS = 1500
+#: Profiles that one task compares.
+TASK_PROFILES = 1024
 
 
 def most_different(total: int, percent: int) -> int:
@@ -226,79 +224,25 @@ def _possible(percent: int):
     return run
 
 
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(x) for x in ("cluster", "blocks", "doc_id")] + [found], names=["cluster", "blocks", "doc_id", "found"]
-            )
-
-    return run
-
-
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the position of the first one it is connected to by links."""
-    sizes = np.array([len(x) for x in sets], dtype=np.int64)
-    owners = np.repeat(np.arange(len(sets)), sizes)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times > 1
-    owners = owners[shared[column]]
-    column = (np.cumsum(shared) - 1)[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    column, owners = column[order], owners[order]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    width = 4096
-    for start in range(0, int(shared.sum()), width):
-        a, b = np.searchsorted(column, (start, start + width))
-        holds = np.zeros((len(sets), width), dtype=np.float32)
-        holds[owners[a:b], column[a:b] - start] = 1
-        both += holds @ holds.T
-    both = both.astype(np.int64)
-    link = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))  # empty sets link with nothing
-    return _first_reached(link)
-
-
-def _first_reached(link: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links the first row it is connected to."""
-    label = np.arange(len(link))
-    while True:
-        least = np.where(link, label[None, :], len(link)).min(axis=1)
-        least = np.minimum(least, label)
-        if (least == label).all():
-            return label
-        label = least
-
-
 def _plausible(percent: int):
-    """Edges that connect what sizes and bucket counts allow to be linked in a group."""
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("n", "ascending"), ("doc_id", "ascending")])
-        docs, sizes = table.column("doc_id").to_numpy(), table.column("n").to_numpy()
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint8).reshape(-1, BUCKETS)
-        link = np.zeros((len(docs), len(docs)), dtype=bool)
-        for at in range(0, len(docs), 32):
-            own = slice(at, at + 32)
-            to = int(np.searchsorted(sizes, 100 * sizes[own][-1] // percent, side="right"))
-            gap = counts[own, None, :] - counts[None, at:to, :]
+    """Which pairs of profiles (sizes and bucket counts) allow a link, as a matrix."""
+
+    def parts(profiles: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        counts = b"".join(pc.struct_field(profiles, "counts").to_pylist())
+        return pc.struct_field(profiles, "n").to_numpy(), np.frombuffer(counts, dtype=np.uint8).reshape(-1, BUCKETS)
+
+    def run(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+        (n, one), (m, two) = parts(left), parts(right)
+        link = np.zeros((len(n), len(m)), dtype=bool)
+        rows, columns = np.argsort(n), np.argsort(m)
+        for at in range(0, len(rows), 32):
+            own = rows[at : at + 32]
+            start = np.searchsorted(m[columns], -(-percent * n[own[0]] // 100))
+            near = columns[start : np.searchsorted(m[columns], 100 * n[own[-1]] // percent, side="right")]
+            gap = one[own][:, None, :] - two[near][None, :, :]
             apart = np.minimum(gap, -gap).sum(axis=2, dtype=np.int64)
-            link[own, at:to] = apart <= (100 - percent) * (sizes[own, None] + sizes[None, at:to]) // (100 + percent)
-        root = _first_reached(link | link.T)
-        tied = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": docs[tied], "b": docs[root[tied]]})
-
-    return run
-
-
-def _verified(percent: int):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        docs = table.column("doc_id").to_numpy()
-        sets = [np.frombuffer(x, dtype=U64) for x in table.column("found").to_pylist()]
-        root = linked_groups(sets, percent)
-        tied = np.flatnonzero(root != np.arange(len(root)))
-        return pa.table({"a": docs[tied], "b": docs[root[tied]]})
+            link[np.ix_(own, near)] = apart <= (100 - percent) * (n[own][:, None] + m[near][None, :]) // (100 + percent)
+        return link
 
     return run
 
@@ -332,13 +276,11 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     clusters = _clusters(pairs.mapInArrow(_possible(percent), "a long, b long"))
     # Long lists tied members that were not compared: compare their profiles
     # before any whole set is sent.
-    profiled = _cut(clusters, members, F.count("*") / BLOCK_PROFILES).join(members.select("doc_id", "n", "counts"), "doc_id")
-    clusters = _clusters(_met_in_blocks(profiled).applyInArrow(_plausible(percent), "a long, b long"))
-    blocks = F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)
-    sets = _cut(clusters, members, blocks).join(texts, "doc_id")
-    sets = sets.mapInArrow(_sets(width), "cluster long, blocks int, doc_id long, found binary")
-    links = _met_in_blocks(sets).applyInArrow(_verified(percent), "a long, b long")
-    roots = connected_components(links)
+    profiles_of = members.select("doc_id", F.struct("n", "counts").alias("content"))
+    placed = clusters.select("cluster", "doc_id", F.lit(1 / TASK_PROFILES).alias("share"))
+    clusters = _clusters(links_in_clusters(placed, lambda rows: rows.join(profiles_of, "doc_id"), _plausible(percent)))
+    sized = clusters.join(members.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id").select("cluster", "doc_id", set_share("n"))
+    roots = connected_components(links_in_clusters(sized, with_sets(texts, width), linked_sets(percent)))
 
     found = (
         members.select("doc_id", "rep")
@@ -356,29 +298,3 @@ def _clusters(edges: DataFrame) -> DataFrame:
     """``doc_id, cluster`` of every document that an edge connects to another."""
     found = connected_components(edges)
     return written(found.union(found.select("root", "root").distinct()).toDF("doc_id", "cluster"), "shingle-clusters")
-
-
-def _cut(clusters: DataFrame, members: DataFrame, blocks: Column) -> DataFrame:
-    """``clusters`` with the number of ``blocks`` each is cut into, an aggregate over its members."""
-    counted = clusters.join(members, "doc_id").groupBy("cluster").agg(F.ceil(blocks).cast("int").alias("blocks"))
-    return clusters.join(counted, "cluster")
-
-
-def _met_in_blocks(rows: DataFrame) -> GroupedData:
-    """Rows of each cluster grouped so that every two of its blocks meet once; one block meets itself.
-
-    The rows are dealt by the pair of blocks: Spark would else leave a cluster
-    that it has joined by its id in one task.
-    """
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    met = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: x != F.col("own"))
-    )
-    return (
-        rows.withColumn("own", own)
-        .withColumn("met", F.explode(met))
-        .withColumns({"i": F.least("own", "met"), "j": F.greatest("own", "met")})
-        .drop("own", "met", "blocks")
-        .repartition("cluster", "i", "j")
-        .groupBy("cluster", "i", "j")
-    )

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.cluster_links import SEATS, linked_sets, links_in_clusters
+from tickwise.llm.cluster_links import linked_sets, links_in_clusters, set_share, with_sets
 from tickwise.llm.components import connected_components
 from tickwise.llm.shingles import U64, shingle_sets
 from tickwise.llm.storage import written
@@ -39,8 +39,8 @@ COORDINATES = 48
 MISSED = 5e-4
 #: Lists up to this length are merged pair by pair.
 SHORT_LIST = 32
-#: Signatures, and shingles or documents with whole sets, that one task compares.
-TASK_SIGNATURES, TASK_SHINGLES, TASK_SETS = 1024, 500_000, 1500
+#: Signatures that one task compares.
+TASK_SIGNATURES = 1024
 
 _rng = np.random.default_rng(48)
 _TURNS = _rng.integers(0, 1 << 63, (COORDINATES, 1), dtype=U64)
@@ -145,15 +145,6 @@ def _candidates(signed: DataFrame, matches: int) -> DataFrame:
     return edges.union(links_in_clusters(long, lambda rows: rows.join(signed.withColumnRenamed("signature", "content"), "doc_id"), _alike(matches)))
 
 
-def _with_sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.select(["cluster", "doc_id", "seats"]).columns, found], names=["cluster", "doc_id", "seats", "content"])
-
-    return run
-
-
 def signature_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents`` (``doc_id, text``).
 
@@ -175,13 +166,9 @@ def signature_near_copies(documents: DataFrame, width: int = 5, percent: int = 8
 
     clusters = connected_components(_candidates(first.select("doc_id", "signature"), least_matches(percent))).toDF("doc_id", "cluster")
     clusters = clusters.union(clusters.select("cluster", "cluster").distinct())
-    share = F.greatest(F.max("n_shingles") / TASK_SHINGLES, F.lit(1 / TASK_SETS)).alias("share")
-    sized = clusters.join(first.groupBy("doc_id").agg(share), "doc_id").select("cluster", "doc_id", "share")
-
-    def attach(rows: DataFrame) -> DataFrame:
-        return rows.join(texts, "doc_id").mapInArrow(_with_sets(width), f"cluster long, doc_id long, seats {SEATS}, content binary")
-
-    roots = connected_components(links_in_clusters(sized, attach, linked_sets(percent))).toDF("rep", "root")
+    sized = clusters.join(first.groupBy("doc_id").agg(F.max("n_shingles").alias("n")), "doc_id")
+    links = links_in_clusters(sized.select("cluster", "doc_id", set_share("n")), with_sets(texts, width), linked_sets(percent))
+    roots = connected_components(links).toDF("rep", "root")
     found = members.select("doc_id", "rep").distinct().join(roots, "rep", "left").groupBy("doc_id").agg(F.min(F.coalesce("root", "rep")).alias("component_id"))
     return signed.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
         "doc_id",
