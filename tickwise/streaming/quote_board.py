@@ -25,11 +25,13 @@ def latest_prices(messages: DataFrame) -> DataFrame:
     """``asset, last_price, last_event_time`` of each asset's newest message.
 
     Messages without asset, price or event time are ignored; zero and negative
-    prices count.
+    prices count.  They are left out within the aggregate: a filter before it
+    would decode every message once more.
     """
-    newest = F.max(F.struct("event_time", *_ENVELOPE, "price")).alias("newest")
-    usable = decode_prices(messages, keep=_ENVELOPE).where("asset IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL")
-    return usable.groupBy("asset").agg(newest).selectExpr("asset", "newest.price AS last_price", "newest.event_time AS last_event_time")
+    usable = F.expr("asset IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL")
+    newest = F.max(F.when(usable, F.struct("event_time", *_ENVELOPE, "price"))).alias("newest")
+    latest = decode_prices(messages, keep=_ENVELOPE).groupBy("asset").agg(newest).where("newest IS NOT NULL")
+    return latest.selectExpr("asset", "newest.price AS last_price", "newest.event_time AS last_event_time")
 
 
 def start_quote_board(
