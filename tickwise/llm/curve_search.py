@@ -15,6 +15,7 @@ of the table finds nine in ten, and the defaults are set for that case.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,16 +56,22 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+@lru_cache(maxsize=64)
+def curve_axes(length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Directions at right angles, and the shift along them, of each curve."""
+    drawn = np.random.default_rng(length)
+    count = min(_AXES, length)
+    return [(np.linalg.qr(drawn.normal(size=(length, count)))[0], drawn.uniform(-0.1, 0.1, count)) for _ in range(CURVES)]
+
+
 def curve_keys(vectors: np.ndarray) -> np.ndarray:
     """Key of every vector on each curve, one column per curve."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     length = vectors.shape[1]
-    drawn = np.random.default_rng(length)
     keys = []
-    for _ in range(CURVES):
-        axes = np.linalg.qr(drawn.normal(size=(length, max(length, 1))))[0][:, :_AXES]
+    for axes, shift in curve_axes(length):
         # Unit vectors project to a bell of this width: four widths fill the grid.
-        place = unit @ axes * np.sqrt(length) / 8 + 0.5 + drawn.uniform(-0.1, 0.1, axes.shape[1])
+        place = unit @ axes * np.sqrt(length) / 8 + 0.5 + shift
         keys.append(hilbert_keys((np.clip(place, 0, 1 - 1e-9) * (1 << _BITS)).astype(np.int64), _BITS))
     return np.stack(keys, axis=1)
 
