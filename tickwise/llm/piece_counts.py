@@ -11,6 +11,7 @@ characters are one piece.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 from math import log
@@ -25,8 +26,10 @@ from tickwise.session import spread
 
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
-#: Distinct words whose counts one Python worker keeps.
-KEPT_WORDS = 500_000
+#: Distinct words whose counts one Python worker keeps, each of at most `KEPT_LENGTH` characters.
+KEPT_WORDS, KEPT_LENGTH = 500_000, 48
+#: A text is split into words about so many characters at a time.
+_STRETCH = 1_000_000
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -60,41 +63,61 @@ class PieceCounter(dict):
             self._matches.add_word(piece, (len(piece), score))
         self._matches.make_automaton()
         self._unknown = min(score for _, score in vocabulary) - _UNKNOWN_PENALTY
+        self._longest = max(len(piece) for piece, _ in vocabulary)
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = count = self.count(_SPACE + word)
+        count = self.count(_SPACE + word)
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = count
         return count
 
     def count(self, text: str) -> int:
-        """Pieces of the best segmentation of one pre-token."""
-        ends: list[list] = [[] for _ in text]
-        for end, match in self._matches.iter(text):  # for each end, the longest piece first
-            ends[end].append(match)
-        best, count, unknown = [0.0], [0], [False]
-        for end, found in enumerate(ends, 1):
-            top = None
-            for length, score in found:
-                score += best[end - length]
-                if top is None or score > top:
-                    top, pieces, strange = score, count[end - length] + 1, False
-            if not found or found[-1][0] > 1:
-                score = self._unknown + best[end - 1]
-                if top is None or score > top:
-                    own = len(text[end - 1].encode()) if self._byte_pieces else not unknown[end - 1]
-                    top, pieces, strange = score, count[end - 1] + own, True
-            best.append(top)
-            count.append(pieces)
-            unknown.append(strange)
-        return count[-1]
+        """Pieces of the best segmentation of one pre-token.
+
+        Only the places that the longest piece can reach back to are kept.
+        """
+        # (best score, pieces, ends in an unknown character) of the text up to each place, the latest first.
+        places = deque([(0.0, 0, False)], maxlen=self._longest)
+        matches = self._matches.iter(text)  # by end, the longest piece first
+        match = next(matches, None)
+        for at, character in enumerate(text):
+            top, own = None, False
+            while match and match[0] == at:
+                length, score = match[1]
+                before = places[length - 1]
+                score += before[0]
+                if top is None or score > top[0]:
+                    top = score, before[1] + 1, False
+                own = length == 1
+                match = next(matches, None)
+            if not own:
+                before = places[0]
+                score = self._unknown + before[0]
+                if top is None or score > top[0]:
+                    pieces = len(character.encode()) if self._byte_pieces else not before[2]
+                    top = score, before[1] + pieces, True
+            places.appendleft(top)
+        return places[0][1]
 
     def total(self, text: str | None) -> int:
         """Pieces of a whole text; every space starts a new pre-token."""
         if not text:
             return 0
-        text = text.replace(" ", _SPACE)
-        return sum(map(self.__getitem__, text.removeprefix(_SPACE).split(_SPACE)))
+        return sum(map(self.__getitem__, _words(text)))
+
+
+def _words(text: str) -> Iterator[str]:
+    """What lies between the spaces of a text, less one space before it all."""
+    start = int(text[0] in (" ", _SPACE))
+    while True:
+        stop = text.find(" ", start + _STRETCH)
+        part = text[start:stop] if stop >= 0 else text[start:]
+        yield from part.replace(" ", _SPACE).split(_SPACE)
+        if stop < 0:
+            return
+        start = stop + 1
 
 
 @lru_cache(maxsize=1)
