@@ -2,9 +2,10 @@
 
 Documents keep their order and are laid end to end.  A dynamic programme picks
 the cuts: a window between two cuts holds at most ``window`` tokens and costs
-its padding (none at ``window`` tokens or at a power of two), and a cut costs
-more the worse the place: nothing at a document's end, a little at a
-sentence's end, more between words, most inside a word.  The best start for
+a fixed amount, so that few are made, and its padding (none at ``window``
+tokens or at a power of two).  A cut costs more the worse the place: nothing at
+a document's end, a little at a sentence's end, more between words, most inside
+a word.  The best start for
 each possible end is the least entry of a monotone queue over the window.
 """
 
@@ -20,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.encoding import TextEncoder, encoder
-from tickwise.session import spread_in_order
 
 #: What a cut costs, in padding tokens.
 SENTENCE_CUT, WORD_CUT, INNER_CUT = 1.0, 3.0, 6.0
+#: What each window costs, whatever it holds.
+WINDOW_COST = 64.0
 #: A stretch without a sentence's end offers a cut about every so many tokens.
-CUT_EVERY = 32
+CUT_EVERY = 16
 
 #: Tokens whose cuts are planned at once.
 PLANNED_TOKENS = 2_000_000
@@ -84,7 +86,7 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, window: int) -> np.ndarray:
         for i in exact[bounds[j] : bounds[j + 1]]:
             if best[i] < value:
                 value, origin = best[i], i
-        value += cost[j]
+        value += cost[j] + WINDOW_COST
         best[j], came[j] = value, origin
         value += here
         while queue and queue[-1][0] >= value:
@@ -150,6 +152,15 @@ def _cut(docs: list[tuple], encode: TextEncoder, window: int, sequence: int, las
     return found, rest, sequence + len(cuts) - 1
 
 
+def _spread_in_order(df: DataFrame) -> DataFrame:
+    """At least one partition per task slot, each with one stretch of the table."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartitionByRange(slots, "_place").sortWithinPartitions("_place").drop("_place")
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, window: int = 1024) -> DataFrame:
     """Pieces of ``documents`` (``doc_id, text``) placed in sequences of at most ``window`` tokens.
 
@@ -167,4 +178,4 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, window
     they come.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return spread_in_order(texts).mapInArrow(_packed(tokenizer, end_id, window), PACKED)
+    return _spread_in_order(texts).mapInArrow(_packed(tokenizer, end_id, window), PACKED)
