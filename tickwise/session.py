@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings a job relies on: UTC rendering of times, adaptive execution for
 # partition coalescing and skewed joins (set spark.sql.shuffle.partitions for
@@ -93,12 +92,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
-
-
-def spread_in_order(df: DataFrame) -> DataFrame:
-    """Like `spread`, but rows keep their order: each partition gets one stretch of the table."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        placed = df.withColumn("_place", F.monotonically_increasing_id())
-        return placed.repartitionByRange(slots, "_place").sortWithinPartitions("_place").drop("_place")
-    return df
