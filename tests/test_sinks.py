@@ -140,14 +140,14 @@ def test_warehouse_sql_runs_on_spark(spark, scratch):
 
     url = f"jdbc:derby:{scratch}/derby-sql;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "pushDownPredicate": "false"}
-    overwrite_warehouse_table(_summary(spark), url, "market_batch_summary", props)
+    overwrite_warehouse_table(_summary(spark), url, "daily_summary", props)
     rows = query_warehouse_table(
         spark,
         url,
-        "market_batch_summary",
+        "daily_summary",
         """
         SELECT asset, COUNT(*) AS days, MAX(avg_price) AS highest
-        FROM market_batch_summary GROUP BY asset HAVING MAX(avg_price) > 0 ORDER BY asset
+        FROM daily_summary GROUP BY asset HAVING MAX(avg_price) > 0 ORDER BY asset
         """,
         props,
     ).collect()

@@ -1,5 +1,6 @@
 """Streaming jobs: exactly-once landing across restarts, and stream == batch."""
 
+import datetime as dt
 import os
 import shutil
 import uuid
@@ -7,10 +8,12 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.operators.feeds import decode_news, decode_prices
 from tickwise.operators.monitoring import headline_sightings
 from tickwise.operators.sentiment import Lexicon, score_headlines
+from tickwise.plans.compaction import compact_layer
 from tickwise.plans.quarantine import run_quarantine
 from tickwise.sources.lake import read_layer
 from tickwise.sources.topics import TopicSource, read_topic, read_topic_stream
@@ -24,7 +27,7 @@ from tickwise.streaming.ingest import (
     start_price_ingest,
 )
 from tickwise.streaming.keyed_table import KeyedTable
-from tickwise.streaming.landing import land_batch
+from tickwise.streaming.landing import land_batch, land_by_day, read_days
 from tickwise.functions.timefmt import event_date
 
 
@@ -141,6 +144,22 @@ def test_headline_dedup_lands_each_headline_once(spark, data_dir, run_dir):
     assert _bag(landed.select(keys)) == _bag(sightings.select(keys))
 
 
+def test_days_of_a_layer_are_found_and_replays_replace_themselves(spark, run_dir):
+    schema = "title string, event_day date"
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    layer, kept = f"{run_dir}/by-day", T.StructType([T.StructField("title", T.StringType())])
+    assert read_days(spark, layer, kept, [first, None], but="x").count() == 0
+    rows = spark.createDataFrame([("a", first), ("b", second), ("c", None)], schema)
+    for _ in range(2):
+        land_by_day(rows, layer, "one-0")
+    land_by_day(spark.createDataFrame([("d", first)], schema), layer, "one-1")
+    found = {days: sorted(r.title for r in read_days(spark, layer, kept, days, but="one-2").collect()) for days in ((first,), (None, second), ())}
+    assert found == {(first,): ["a", "d"], (None, second): ["b", "c"], (): []}
+    assert [r.title for r in read_days(spark, layer, kept, [first], but="one-0").collect()] == ["d"]
+    with pytest.raises(ValueError, match="event day"):
+        compact_layer(spark, layer)
+
+
 def test_keyed_table_latest_row_and_compaction(spark, run_dir):
     table = KeyedTable(f"{run_dir}/keyed", ["k"])
     schema = "k string, v long"

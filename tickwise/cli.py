@@ -126,10 +126,10 @@ def parser() -> argparse.ArgumentParser:
     layer_args(daily)
     daily.add_argument("--summary", required=True, help="Parquet folder replaced by the summary")
     daily.add_argument("--jdbc-url")
-    daily.add_argument("--jdbc-table", default="market_batch_summary")
+    daily.add_argument("--jdbc-table", help="warehouse table that the summary replaces")
     daily.add_argument("--jdbc-properties", help="file of key=value JDBC properties")
     daily.add_argument("--search-endpoint")
-    daily.add_argument("--search-index", default="market-analytics")
+    daily.add_argument("--search-index", help="alias of the index that the summary goes to")
     daily.set_defaults(run=_daily_summary)
 
     inc = commands.add_parser("incremental-summary", help="apply newly landed rows to the summary")

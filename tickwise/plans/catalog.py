@@ -29,7 +29,7 @@ from tickwise.streaming.landing import read_landed
 
 REPORT_ASSET = "QVX-USD"
 BACKFILL_AS_OF = dt.date(2024, 4, 1)
-SEARCH_INDEX = "market-analytics"
+SUMMARY_TABLE, SEARCH_INDEX = "daily_summary", "daily-summary"
 FORECAST_SPLIT = dt.date(2024, 3, 1)
 
 
@@ -74,8 +74,10 @@ def daily_summary_batch(spark: SparkSession, folder: str) -> DataFrame:
     sinks = SummarySinks(
         parquet_path=f"{run_dir}/summary",
         jdbc_url=url,
+        jdbc_table=SUMMARY_TABLE,
         jdbc_properties=props,
         search_endpoint=f"file://{_local_path(run_dir)}/search",
+        search_index=SEARCH_INDEX,
     )
     published = run_daily_summary(spark, LakeLayers.in_folder(folder), sinks)
     if published is None:
@@ -93,7 +95,7 @@ def summary_without_news(spark: SparkSession, folder: str) -> DataFrame:
     )
     run_dir = new_run_dir(spark, "summary_without_news")
     url, props = _derby(run_dir)
-    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
+    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_table=SUMMARY_TABLE, jdbc_properties=props)
     published = run_daily_summary(spark, layers, sinks)
     if published is None:
         return spark.createDataFrame([], DAILY_SUMMARY)
@@ -122,7 +124,7 @@ def asset_corr_report(spark: SparkSession, folder: str, asset: str = REPORT_ASSE
     """One asset's daily report, read back from the published warehouse table."""
     run_dir = new_run_dir(spark, "asset_corr_report")
     url, props = _derby(run_dir)
-    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
+    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_table=SUMMARY_TABLE, jdbc_properties=props)
     if run_daily_summary(spark, LakeLayers.in_folder(folder), sinks) is None:
         raise RuntimeError(f"no price rows in {folder}")
     warehouse = read_warehouse_table(spark, url, sinks.jdbc_table, props, split_by="execution_date")
@@ -170,7 +172,7 @@ def _warehouse_summary(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """The daily summary, published and read back from the warehouse table."""
     run_dir = new_run_dir(spark, job)
     url, props = _derby(run_dir)
-    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_properties=props)
+    sinks = SummarySinks(parquet_path=f"{run_dir}/summary", jdbc_url=url, jdbc_table=SUMMARY_TABLE, jdbc_properties=props)
     if run_daily_summary(spark, LakeLayers.in_folder(folder), sinks) is None:
         return spark.createDataFrame([], DAILY_SUMMARY)
     return read_warehouse_table(spark, url, sinks.jdbc_table, props, split_by="execution_date")
@@ -550,8 +552,10 @@ def end_to_end_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     sinks = SummarySinks(
         parquet_path=f"{run_dir}/summary",
         jdbc_url=url,
+        jdbc_table=SUMMARY_TABLE,
         jdbc_properties=props,
         search_endpoint=f"file://{_local_path(run_dir)}/search",
+        search_index=SEARCH_INDEX,
     )
     return run_daily_refresh(
         spark,

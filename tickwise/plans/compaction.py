@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timefmt import event_date
 from tickwise.sources.compacted import Day, Manifest, landed_batch, publish_manifest, read_manifest, uncovered
-from tickwise.sources.lake import STORE, path_exists
+from tickwise.sources.lake import EVENT_DAY, STORE, path_exists
 
 TARGET_BYTES = 128 << 20
 DAY = "execution_date"
@@ -46,6 +46,8 @@ def compact_layer(spark: SparkSession, layer: str, store: str | None = None, tar
     about every ``target_bytes``.
     """
     layer = layer.rstrip("/")
+    if any(x.rpartition("/")[2].startswith(f"{EVENT_DAY}=") for x in uncovered(spark, layer, Manifest())):
+        raise ValueError(f"{layer} is divided by event day already; its folders go on growing, so a store cannot tell what it holds")
     store = (store or f"{layer}/{STORE}").rstrip("/")
     before = read_manifest(spark, store)
     # A batch that is still being written, or whose writer failed, waits for a later run.

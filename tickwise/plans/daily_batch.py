@@ -23,22 +23,29 @@ from tickwise.sinks.search import deliver_bulk, search_documents, switch_alias
 from tickwise.sinks.warehouse import overwrite_warehouse_table
 from tickwise.sources.lake import LakeLayers, read_layers
 
-DEFAULT_TABLE = "market_batch_summary"
-DEFAULT_INDEX = "market-analytics"
-
 
 @dataclass(frozen=True)
 class SummarySinks:
-    """Where the summary is published.  Only ``parquet_path`` is required."""
+    """Where the summary is published.
+
+    Only ``parquet_path`` is required; a warehouse also needs the name of its
+    table, and a search endpoint that of its index.
+    """
 
     parquet_path: str
     jdbc_url: str | None = None
-    jdbc_table: str = DEFAULT_TABLE
+    jdbc_table: str | None = None
     jdbc_properties: dict = field(default_factory=dict)
     search_endpoint: str | None = None
-    search_index: str = DEFAULT_INDEX
+    search_index: str | None = None
     search_batch_documents: int = 1000
 
+    def __post_init__(self) -> None:
+        if self.jdbc_url and not self.jdbc_table:
+            raise ValueError("jdbc_table is missing: name the warehouse table that the summary replaces")
+        if self.search_endpoint and not self.search_index:
+            raise ValueError("search_index is missing: name the index that the summary goes to")
+
 
 def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)

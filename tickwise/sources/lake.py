@@ -18,6 +18,9 @@ _ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 # Partition column of layers that live feeds write: which micro-batch landed a row.
 LANDED = "landed"
 
+# First partition column of layers that are looked up by event day.
+EVENT_DAY = "event_day"
+
 # Folder inside a layer that holds its rows by event day once it was compacted.
 STORE = "_days"
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.timefmt import event_date
@@ -20,9 +19,10 @@ from tickwise.operators.feeds import decode_news, decode_prices
 from tickwise.operators.monitoring import HEADLINE_KEY
 from tickwise.operators.sentiment import Lexicon, score_headlines
 from tickwise.schemas import STREAM_NEWS
+from tickwise.sources.lake import EVENT_DAY
 from tickwise.sources.topics import TopicSource, read_topic_stream
 from tickwise.streaming.keyed_table import KeyedTable
-from tickwise.streaming.landing import batch_name, land_batch, read_landed
+from tickwise.streaming.landing import batch_name, land_batch, land_by_day, read_days
 from tickwise.streaming.runner import await_all, start_batches, with_trigger
 
 DAY_KEYS = ["execution_date", "asset"]
@@ -111,24 +111,22 @@ def start_headline_dedup(
     A headline is the exact (asset, title, publisher, timestamp), NULL matching
     NULL; messages without a title are left out.  Each micro-batch drops its
     own repeats first and then the headlines that the layer already holds.
-    The timestamp fixes a headline's event day, and the layer is partitioned
-    by it, so only the days of the batch are read and no state is kept.
+    The timestamp fixes a headline's event day, and the layer is divided by it
+    first, so only the days of the batch are listed and read, and no state is kept.
     """
-    keyed = T.StructType([*STREAM_NEWS.fields, T.StructField("event_day", T.DateType())])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(spark, checkpoint, batch_id)
         sighted = decode_news(batch).where("title IS NOT NULL").dropDuplicates(HEADLINE_KEY)
-        sighted = sighted.withColumn("event_day", event_date("timestamp")).persist()
-        days = [row.event_day for row in sighted.select("event_day").distinct().collect()]
-        in_days = F.col("event_day").isin([d for d in days if d]) | (F.col("event_day").isNull() & F.lit(None in days))
-        landed = read_landed(batch.sparkSession, layer_path, keyed, but=name).where(in_days)
+        sighted = sighted.withColumn(EVENT_DAY, event_date("timestamp")).persist()
+        days = [row[0] for row in sighted.select(EVENT_DAY).distinct().collect()]
+        landed = read_days(batch.sparkSession, layer_path, STREAM_NEWS, days, but=name)
         landed = landed.select([F.col(k).alias(f"landed_{k}") for k in HEADLINE_KEY])
         same = [F.col(k).eqNullSafe(F.col(f"landed_{k}")) for k in HEADLINE_KEY]
         fresh = score_headlines(sighted.join(landed, same, "left_anti"), lexicon)
         # A few files a day, whatever the number of tasks.
-        fresh = fresh.repartition("event_day", F.pmod(F.xxhash64("title"), F.lit(4)))
-        land_batch(fresh, layer_path, name, partition_by=("event_day",))
+        fresh = fresh.repartition(EVENT_DAY, F.pmod(F.xxhash64("title"), F.lit(4)))
+        land_by_day(fresh, layer_path, name)
         sighted.unpersist()
 
     return start_batches(read_topic_stream(spark, source), land, checkpoint, available_now, interval)
