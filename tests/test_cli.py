@@ -16,6 +16,7 @@ def test_daily_summary_and_backfill_commands(spark, data_dir, scratch):
             "--stream-news", f"{tables}/stream_news.parquet",
             "--summary", f"{out}/summary",
             "--search-endpoint", f"file://{out}/search",
+            "--search-index", "daily-summary",
         ]
     )
     assert code == 0

@@ -5,9 +5,9 @@ scheduler can call ``python -m tickwise <command> ...`` or submit this file
 with the package shipped alongside, for example::
 
     spark-submit --py-files tickwise.zip tickwise/cli.py daily-summary \\
-        --history-prices s3a://lake/market_prices/ --stream-prices s3a://lake/raw_stream_prices/ \\
-        --history-news s3a://lake/market_news/ --stream-news s3a://lake/raw_stream_news/ \\
-        --summary s3a://lake/batch_summary/ --search-endpoint http://search:9200
+        --history-prices s3a://lake/prices/history/ --stream-prices s3a://lake/prices/live/ \\
+        --history-news s3a://lake/headlines/history/ --stream-news s3a://lake/headlines/live/ \\
+        --summary s3a://lake/daily_summary/ --search-endpoint http://search:9200 --search-index daily-summary
 
 JDBC credentials are read from a properties file (``--jdbc-properties``),
 never from the command line.
