@@ -25,4 +25,4 @@ def test_a_title_with_different_outcomes_tells_nothing(spark, scratch):
     spark.createDataFrame([(0, 1, 0), (1, 0, 0), (2, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     pages = [(i, f"http://h{i}.org/", f"<title>{x.splitlines()[0]}</title>") for i, x in enumerate(texts)]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
-    assert [tuple(r) for r in page_outcomes(spark, folder).collect()] == [("h2.org", 1)]
+    assert [tuple(r) for r in page_outcomes(spark, folder).collect()] == [(2, "http://h2.org/", "h2.org", 1)]

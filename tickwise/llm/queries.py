@@ -80,7 +80,7 @@ def page_title(text: Column) -> Column:
 
 
 def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """``host, bad`` for pages whose article is a labelled document: bad if junk or toxic.
+    """``page_id, url, host, bad`` for pages whose article is a labelled document: bad if junk or toxic.
 
     Pages and articles meet by `page_title`.  A title whose articles have
     different outcomes tells nothing about its pages.
@@ -88,8 +88,8 @@ def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     labels = _table(spark, folder, "labels").select("doc_id", F.expr("int(coalesce(quality = 0, false) OR coalesce(toxic = 1, false))").alias("bad"))
     heads = _table(spark, folder, "documents").select("doc_id", page_title(F.col("text")).alias("title")).where("title <> ''")
     known = heads.join(labels, "doc_id").groupBy("title").agg(F.max("bad").alias("bad"), F.min("bad").alias("least")).where("bad = least")
-    pages = _table(spark, folder, "pages").select(url_host(F.col("url")).alias("host"), F.regexp_extract("html", "<title>([^<]*)</title>", 1).alias("title"))
-    return pages.join(known, "title").select("host", "bad")
+    pages = _table(spark, folder, "pages").select("page_id", "url", url_host(F.col("url")).alias("host"), F.regexp_extract("html", "<title>([^<]*)</title>", 1).alias("title"))
+    return pages.join(known, "title").select("page_id", "url", "host", "bad")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
