@@ -44,7 +44,7 @@ def _messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def _topic(folder: str, name: str, spark: SparkSession | None = None) -> TopicSource:
     """The archived topic ``<folder>/<name>.parquet``; with ``spark``, spread over its slots."""
     slots = spark.sparkContext.defaultParallelism if spark is not None else None
-    return TopicSource(path=folder.rstrip("/"), glob=f"{name}.parquet", min_partitions=slots)
+    return TopicSource(path=f"{folder.rstrip('/')}/{name}.parquet", min_partitions=slots)
 
 
 def _local_path(uri: str) -> str:

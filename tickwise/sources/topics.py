@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.schemas import TOPIC_ENVELOPE
+from tickwise.sources.lake import is_file
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,8 @@ class TopicSource:
     """Where a topic's messages come from.
 
     For Kafka, ``topic`` and ``bootstrap_servers`` are set.  For an archived
-    topic, ``path`` is a folder of Parquet files, optionally narrowed with
-    ``glob`` (a file-name pattern).  ``min_partitions`` spreads the messages
+    topic, ``path`` is a Parquet file or a folder of them, optionally narrowed
+    with ``glob`` (a file-name pattern).  ``min_partitions`` spreads the messages
     over at least that many tasks, so a topic with few partitions (or an
     archive of few files) still decodes in parallel: Kafka splits offset
     ranges; an archive that Spark splits into fewer parts is spread
@@ -70,11 +71,14 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             raw = raw.option("minPartitions", source.min_partitions)
         return _from_kafka(raw.load())
     reader = spark.readStream.schema(TOPIC_ENVELOPE).option("maxFileAge", KEEP_ALL_FILES)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
+    folder, names = source.path, source.glob
+    if is_file(spark, folder):  # a stream reads folders: this one's, narrowed to the file
+        folder, _, names = folder.rpartition("/")
+    if names:
+        reader = reader.option("pathGlobFilter", names)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
-    stream = reader.parquet(source.path)
+    stream = reader.parquet(folder)
     if source.min_partitions and read_topic(spark, source).rdd.getNumPartitions() < source.min_partitions:
         stream = stream.repartition(source.min_partitions)
     return stream
