@@ -38,3 +38,7 @@ def test_price_stats(spark, folders):
 
 def test_landed_prices(spark, folders):
     _same_rows(spark, folders, catalog.live_price_ingest)
+
+
+def test_daily_sentiment(spark, folders):
+    _same_rows(spark, folders, catalog.live_daily_sentiment)
