@@ -42,3 +42,7 @@ def test_landed_prices(spark, folders):
 
 def test_daily_sentiment(spark, folders):
     _same_rows(spark, folders, catalog.live_daily_sentiment)
+
+
+def test_quote_board(spark, folders):
+    _same_rows(spark, folders, catalog.live_quote_board)
