@@ -46,3 +46,7 @@ def test_daily_sentiment(spark, folders):
 
 def test_quote_board(spark, folders):
     _same_rows(spark, folders, catalog.live_quote_board)
+
+
+def test_quarantine(spark, folders):
+    _same_rows(spark, folders, catalog.message_quarantine)
