@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
 from tickwise.llm.shingles import U64, shingle_sets
-from tickwise.llm.storage import written
+from tickwise.llm.storage import dealt, written
 
 HUBS = 4
 #: Where a row is compared: the group ``i, j`` of its cluster, on one side or on both.
@@ -40,7 +40,7 @@ def links_in_clusters(members: DataFrame, attach: Callable[[DataFrame], DataFram
     """
     hubs = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(HUBS)]))
     sizes = members.groupBy("cluster").agg(F.ceil(F.sum("share")).cast("int").alias("blocks"), hubs.alias("hubs"))
-    placed = written(members.join(sizes, "cluster").withColumn("own", F.expr("int(pmod(xxhash64(doc_id), blocks))")), "cluster-members")
+    placed = written(members.join(dealt(sizes), "cluster").withColumn("own", F.expr("int(pmod(xxhash64(doc_id), blocks))")), "cluster-members")
     whole = "array(struct(0 AS i, 0 AS j, true AS left, true AS right))"
     in_own = "array(struct(0 AS i, own AS j, false AS left, true AS right))"
     as_hub = "transform(sequence(0, blocks - 1), b -> struct(0 AS i, b AS j, true AS left, false AS right))"
@@ -51,12 +51,12 @@ def links_in_clusters(members: DataFrame, attach: Callable[[DataFrame], DataFram
         return edges
 
     roots = connected_components(edges).toDF("doc_id", "root")
-    parts = written(large.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")), "cluster-parts")
+    parts = written(large.join(dealt(roots), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")), "cluster-parts")
     totals = parts.groupBy("cluster", "root").agg(F.sum("share").alias("share"))
     rest = totals.groupBy("cluster").agg(
         F.max_by("root", "share").alias("largest"), F.ceil(F.sum("share") - F.max("share")).cast("int").alias("rest"), F.count("*").alias("parts")
     )
-    unlike = parts.join(rest.where("parts > 1").withColumn("rest", F.greatest("rest", F.lit(1))), "cluster")
+    unlike = parts.join(dealt(rest.where("parts > 1").withColumn("rest", F.greatest("rest", F.lit(1)))), "cluster")
     with_rest = "transform(sequence(0, rest - 1), r -> struct(r AS i, own AS j, false AS left, true AS right))"
     left_over = "transform(sequence(0, blocks - 1), b -> struct(int(pmod(xxhash64(doc_id, 1), rest)) AS i, b AS j, true AS left, false AS right))"
     seats = f"CASE WHEN root = largest THEN {with_rest} ELSE concat({with_rest}, {left_over}) END AS seats"

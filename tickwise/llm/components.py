@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.storage import written
+from tickwise.llm.storage import dealt, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    return _distinct(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return _distinct(both.join(dealt(least), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    hung = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    hung = edges.join(dealt(least), "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _distinct(hung.union(least))

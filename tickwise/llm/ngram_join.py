@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.cluster_links import linked_sets, links_in_clusters, set_share, with_sets
 from tickwise.llm.components import connected_components
 from tickwise.llm.shingles import U64, mix, shingle_sets
-from tickwise.llm.storage import written
+from tickwise.llm.storage import dealt, written
 from tickwise.session import spread
 
 #: Writing, sorting and scanning one entry of an inverted list, and comparing
@@ -262,14 +262,14 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     )
     filled = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    members = written(filled.join(classes, "digest").select("doc_id", "rep", F.col("n_shingles").alias("n"), "counts"), "shingle-classes")
+    members = written(filled.join(dealt(classes), "digest").select("doc_id", "rep", F.col("n_shingles").alias("n"), "counts"), "shingle-classes")
 
     entries = texts.mapInArrow(_entries(percent, width), "key long, doc_id long")
     lists = entries.repartition("key").sortWithinPartitions("key")
     pairs = lists.mapInArrow(_pairs, "a long, b long, kept boolean").groupBy("a", "b").agg(F.max("kept").alias("kept"))
     for side in ("a", "b"):
         ends = members.select(F.col("doc_id").alias(side), F.col("rep").alias(f"rep_{side}"), F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}"))
-        pairs = pairs.join(ends, side)
+        pairs = pairs.join(dealt(ends), side)
     pairs = pairs.where("rep_a <> rep_b").select(
         F.col("rep_a").alias("a"), F.col("rep_b").alias("b"), "kept", "n_a", "n_b", "counts_a", "counts_b"
     )
@@ -278,18 +278,18 @@ def ngram_jaccard_join(documents: DataFrame, width: int = 5, percent: int = 80)
     # before any whole set is sent.
     profiles_of = members.select("doc_id", F.struct("n", "counts").alias("content"))
     placed = clusters.select("cluster", "doc_id", F.lit(1 / TASK_PROFILES).alias("share"))
-    clusters = _clusters(links_in_clusters(placed, lambda rows: rows.join(profiles_of, "doc_id"), _plausible(percent)))
-    sized = clusters.join(members.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id").select("cluster", "doc_id", set_share("n"))
+    clusters = _clusters(links_in_clusters(placed, lambda rows: rows.join(dealt(profiles_of), "doc_id"), _plausible(percent)))
+    sized = clusters.join(dealt(members.groupBy("doc_id").agg(F.max("n").alias("n"))), "doc_id").select("cluster", "doc_id", set_share("n"))
     roots = connected_components(links_in_clusters(sized, with_sets(texts, width), linked_sets(percent)))
 
     found = (
         members.select("doc_id", "rep")
         .distinct()
-        .join(roots.withColumnRenamed("node", "rep"), "rep", "left")
+        .join(dealt(roots.withColumnRenamed("node", "rep")), "rep", "left")
         .groupBy("doc_id")
         .agg(F.min(F.coalesce("root", "rep")).alias("component_id"))
     )
-    return profiles.select("doc_id", "n_shingles").join(found, "doc_id", "left").select(
+    return profiles.select("doc_id", "n_shingles").join(dealt(found), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

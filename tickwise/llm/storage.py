@@ -12,3 +12,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     folder = new_run_dir(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def dealt(df: DataFrame) -> DataFrame:
+    """``df`` to be joined by shuffling, however small its files look.
+
+    Spark judges a stored table by its compressed size, and would collect
+    millions of narrow rows on the driver to send them to every executor.
+    """
+    return df.hint("merge")
