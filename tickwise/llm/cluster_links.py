@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.shingles import U64, shingle_sets
+from tickwise.llm.shingles import U64, shingle_sets, short_batches
 from tickwise.llm.storage import dealt, written
 
 HUBS = 4
@@ -103,7 +103,7 @@ def with_sets(texts: DataFrame, width: int) -> Callable[[DataFrame], DataFrame]:
     """Attach to rows the whole shingle sets of their documents, made from ``texts`` again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             found = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), width)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.select(["cluster", "doc_id", "seats"]).columns, found], names=["cluster", "doc_id", "seats", "content"])
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.cluster_links import linked_sets, links_in_clusters, set_share, with_sets
 from tickwise.llm.components import connected_components
-from tickwise.llm.shingles import U64, mix, shingle_sets
+from tickwise.llm.shingles import U64, mix, shingle_sets, short_batches
 from tickwise.llm.storage import dealt, written
 from tickwise.session import spread
 
@@ -138,7 +138,7 @@ def _profiles(percent: int, width: int):
 def _entries(percent: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # equal sets have equal keys: once a task is enough
-        for batch in batches:
+        for batch in short_batches(batches):
             keys, owners = [], []
             for doc, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), width)):
                 digest = hashlib.blake2b(found, digest_size=16).digest()

@@ -101,6 +101,16 @@ def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         at = to
 
 
+def short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about `CHUNK_BYTES` of ``text`` in each batch.
+
+    What is made of a batch can be many times its text, and is held whole.
+    """
+    for batch in batches:
+        for at, to, _, _ in text_chunks(batch.column("text")):
+            yield batch.slice(at, to - at)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order."""
     for _, _, data, offsets in text_chunks(texts):
