@@ -122,3 +122,10 @@ def test_asset_pivot_matches_the_summary_cell_by_cell(spark):
         if asset in ("A", "B", "Z"):
             cells[asset] = price
     assert got == {day: (cells.get("A"), cells.get("B"), cells.get("Z")) for day, cells in expected.items()}
+
+
+def test_pairs_of_points_are_not_shuffled(spark):
+    points = spark.range(600).selectExpr("date_add(date'2024-01-01', int(id % 20)) AS execution_date", "concat('A', id div 20) AS asset", "double(id * id % 17) AS avg_price")
+    found = cross_asset_correlation(points)
+    assert found.count() == 30 * 31 // 2
+    assert "hashpartitioning(asset_a" not in found._jdf.queryExecution().executedPlan().toString()

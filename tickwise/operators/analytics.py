@@ -71,15 +71,12 @@ def price_sentiment_trend(summary: DataFrame, asset: str) -> DataFrame:
     )
 
 
-MAX_BLOCK_ASSETS = 2_000
+MAX_BLOCK_ASSETS = 500
 
 
-def _block_count(n_assets: int, n_days: int, slots: int) -> int:
-    """Blocks for the pair join: ~2 keys per slot, at most MAX_BLOCK_ASSETS per block."""
-    if n_assets == 0:
-        return 1
-    block_pairs_needed = 2 * slots / max(n_days, 1)
-    for_parallelism = math.ceil(math.sqrt(2 * block_pairs_needed)) if block_pairs_needed > 1 else 1
+def _block_count(n_assets: int, slots: int) -> int:
+    """Blocks for the pairs: ~2 pairs of blocks per slot, about MAX_BLOCK_ASSETS per block at most."""
+    for_parallelism = math.ceil(math.sqrt(4 * slots))
     for_size = math.ceil(n_assets / MAX_BLOCK_ASSETS)
     return max(1, min(n_assets, max(for_parallelism, for_size)))
 
@@ -96,16 +93,14 @@ def cross_asset_correlation(
     one day, the pair of an asset with itself included.
 
     The daily points are checkpointed once, so the summary behind them is
-    computed a single time.  The pairs of one day are produced blockwise:
-    assets are hashed into blocks and every day-row is sent to the block
-    pairs it belongs to, so the join key is (day, block, block) rather than
-    the day alone, and no single task holds all the pairs of a day.  Each
-    pair is emitted once per shared day and reduced with a map-side partial
-    aggregate.
-
-    Without ``block_size`` the number of blocks is chosen so that there are
-    about two join keys per task slot (more blocks replicate more rows, so
-    no more than needed) and no block holds more than ``MAX_BLOCK_ASSETS``.
+    computed a single time.  Assets are hashed into blocks, and every point is
+    sent once to each pair of blocks that its own belongs to.  There the pairs
+    of each day are made and reduced in the same task, so no pair of points is
+    ever shuffled: the shuffle holds one row per point and block.
+
+    Without ``block_size`` there are about two pairs of blocks per task slot
+    (more blocks replicate more rows, so no more than needed), and no block
+    holds more than about ``MAX_BLOCK_ASSETS``.
     """
     if metric not in ("avg_price", "avg_sentiment"):
         raise ValueError(f"metric must be avg_price or avg_sentiment, not {metric!r}")
@@ -122,42 +117,42 @@ def cross_asset_correlation(
 
     sizes = points.agg(
         F.count_distinct("asset").alias("assets"),
-        F.count_distinct("execution_date").alias("days"),
     ).first()
     if block_size is not None:
         blocks = max(1, math.ceil(sizes.assets / block_size))
     else:
         slots = summary.sparkSession.sparkContext.defaultParallelism
-        blocks = _block_count(sizes.assets, sizes.days, slots)
+        blocks = _block_count(sizes.assets, slots)
     points = points.withColumn("blk", F.pmod(F.xxhash64("asset"), F.lit(blocks)).cast("int"))
 
-    left = points.select(
-        "execution_date",
-        F.col("asset").alias("asset_l"),
-        F.col("v").alias("v_l"),
-        F.col("blk").alias("blk_l"),
-        F.explode(F.sequence(F.col("blk"), F.lit(blocks - 1))).alias("blk_r"),
-    )
-    right = points.select(
-        "execution_date",
-        F.col("asset").alias("asset_r"),
-        F.col("v").alias("v_r"),
-        F.col("blk").alias("blk_r"),
+    other = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    seated = other.select("*", F.least("blk", "other").alias("i"), F.greatest("blk", "other").alias("j"))
+    point = F.struct("asset", "v")
+    # Both groupings below keep to this division, as their keys contain (i, j).
+    days = seated.repartition(blocks * (blocks + 1) // 2, "i", "j").groupBy("i", "j", "execution_date").agg(
+        F.collect_list(F.when(F.col("blk") == F.col("i"), point)).alias("left"),
+        F.collect_list(F.when(F.col("blk") == F.col("j"), point)).alias("right"),
     )
-    pairs = left.join(right, on=["execution_date", "blk_r"], how="inner").where(
-        (F.col("blk_l") < F.col("blk_r")) | (F.col("asset_l") <= F.col("asset_r"))
+    pairs = (
+        days.select("i", "j", F.explode("left").alias("l"), "right")
+        .select("i", "j", "l", F.explode("right").alias("r"))
+        .where("i < j OR l.asset <= r.asset")
+        .selectExpr("i", "j", "l.asset AS asset_l", "l.v AS v_l", "r.asset AS asset_r", "r.v AS v_r")
     )
     swap = F.col("asset_l") > F.col("asset_r")
     oriented = pairs.select(
+        "i",
+        "j",
         F.when(swap, F.col("asset_r")).otherwise(F.col("asset_l")).alias("asset_a"),
         F.when(swap, F.col("asset_l")).otherwise(F.col("asset_r")).alias("asset_b"),
         F.when(swap, F.col("v_r")).otherwise(F.col("v_l")).alias("x"),
         F.when(swap, F.col("v_l")).otherwise(F.col("v_r")).alias("y"),
     )
-    return oriented.groupBy("asset_a", "asset_b").agg(
+    found = oriented.groupBy("i", "j", "asset_a", "asset_b").agg(
         F.count(F.lit(1)).alias("n_days"),
         pearson("x", "y").alias("corr"),
     )
+    return found.drop("i", "j")
 
 
 def sentiment_by_period(summary: DataFrame, period: str = "week") -> DataFrame:
